@@ -32,7 +32,7 @@ def _clean(col: Column | str) -> Column:
 
 def _attempts(text: Column) -> list[tuple[str, Column]]:
     return [
-        (pattern, F.when(text.rlike(shape), F.try_to_date(text, F.lit(pattern))))
+        (pattern, F.when(text.rlike(shape), F.try_to_date(text, pattern)))
         for pattern, shape in DATE_FORMATS
     ]
 

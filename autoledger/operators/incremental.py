@@ -15,6 +15,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from autoledger.functions.numbers import safe_timestamp
 from autoledger.schemas import FACT_COLUMNS
 
 
@@ -114,3 +115,63 @@ def replay_loads(fact: DataFrame, keyed: DataFrame, plan: DataFrame) -> DataFram
         applied.withColumn("_rank", F.row_number().over(latest)).where(F.col("_rank") == 1).drop("_rank")
     )
     return upsert_by_key(fact, winners)
+
+
+CORRECTED_COLUMNS: tuple[str, ...] = (
+    "car_id",
+    "sales_person_id",
+    "sale_date",
+    "customer_name",
+    "sale_price",
+    "comm_rate",
+    "comm_earned",
+)
+
+
+def upsert_corrections(fact: DataFrame, delta: DataFrame) -> DataFrame:
+    """Published rows that the delta would replace, paired with their replacements by ``sale_id``.
+
+    ``changed`` names the columns that differ (NULL equal to NULL), in a fixed
+    order; it is empty when only the load time differs. Only keys present on
+    both sides meet in this equi-join.
+    """
+    old = fact.select("sale_id", *[F.col(c).alias(f"old_{c}") for c in CORRECTED_COLUMNS + ("loaded_at",)])
+    new = delta.select("sale_id", *[F.col(c).alias(f"new_{c}") for c in CORRECTED_COLUMNS + ("loaded_at",)])
+    pairs = old.where(F.col("sale_id").isNotNull()).join(new, on="sale_id", how="inner")
+    changed = F.array_compact(
+        F.array(*[F.when(~F.col(f"old_{c}").eqNullSafe(F.col(f"new_{c}")), F.lit(c)) for c in CORRECTED_COLUMNS])
+    )
+    return pairs.select(
+        "sale_id",
+        "old_car_id",
+        "new_car_id",
+        "old_comm_rate",
+        "new_comm_rate",
+        "old_comm_earned",
+        "new_comm_earned",
+        "old_loaded_at",
+        "new_loaded_at",
+        changed.alias("changed"),
+    )
+
+
+def stale_loads(raw: DataFrame, mark: dt.datetime | None) -> DataFrame:
+    """Raw loads that the next incremental load skips: load time at or before the mark, or unparseable."""
+    loads = raw.groupBy(F.col("file_name").alias("source_file"), "load_time").agg(
+        F.count(F.lit(1)).cast("bigint").alias("raw_rows")
+    )
+    if mark is None:
+        return loads.where(F.lit(False)).select(
+            "source_file",
+            safe_timestamp("load_time").alias("loaded_at"),
+            "raw_rows",
+            F.lit(False).alias("equal_to_mark"),
+        )
+    typed = loads.withColumn("loaded_at", safe_timestamp("load_time"))
+    stale = typed.where(F.col("loaded_at").isNull() | (F.col("loaded_at") <= F.lit(mark)))
+    return stale.select(
+        "source_file",
+        "loaded_at",
+        "raw_rows",
+        F.coalesce(F.col("loaded_at") == F.lit(mark), F.lit(False)).alias("equal_to_mark"),
+    )
