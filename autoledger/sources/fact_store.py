@@ -98,11 +98,12 @@ class FactStore:
         remove_own_path(self.spark, self._swap_marker)
         remove_own_path(self.spark, staging)
 
-    def upsert(self, delta: DataFrame) -> int:
-        """Replace the fact rows whose ``sale_id`` is in ``delta`` and add the delta rows.
+    def stage_upsert(self, delta: DataFrame) -> str | None:
+        """Write the new contents of the delta's months to a staging copy and mark it complete.
 
-        Raises ``DuplicateDeltaKeys`` (leaving the fact unchanged) when the delta
-        repeats a key. Returns the number of rows written to the touched months.
+        Raises ``DuplicateDeltaKeys`` (writing nothing) when the delta repeats a
+        key. Returns the staging folder, or None for an empty delta. The fact
+        itself is not touched until ``recover`` swaps the copy in.
         """
         delta = with_sale_month(delta)
         if has_repeated_keys(delta):
@@ -110,18 +111,24 @@ class FactStore:
         # One value per calendar month present in the delta: a small, bounded list.
         months = sorted(r[PARTITION] for r in delta.select(PARTITION).distinct().collect())
         if not months:
-            return 0
-        touched = self.read_months(months)
-        merged = with_sale_month(upsert_by_key(touched, delta))
+            return None
+        merged = with_sale_month(upsert_by_key(self.read_months(months), delta))
         staging = f"{self.path}_staging/{uuid.uuid4().hex}"
-        applied = counted_write(
-            merged, lambda d: d.write.mode("overwrite").partitionBy(PARTITION).parquet(staging)
-        )
-        write_text_file(self.spark, self._swap_marker, json.dumps({"staging": staging}))
-        self._swap_in(staging)
-        return applied
+        merged.write.mode("overwrite").partitionBy(PARTITION).parquet(staging)
+        write_text_file(self.spark, self._swap_marker, json.dumps({"staging": staging, "months": months}))
+        return staging
+
+    def upsert(self, delta: DataFrame) -> bool:
+        """Replace the fact rows whose ``sale_id`` is in ``delta`` and add the delta rows.
+
+        Raises ``DuplicateDeltaKeys`` (leaving the fact unchanged) when the delta
+        repeats a key. Returns whether any month was rewritten.
+        """
+        if self.stage_upsert(delta) is None:
+            return False
+        return self.recover()
 
-    def load_incremental(self, keyed: DataFrame) -> int:
+    def load_incremental(self, keyed: DataFrame) -> bool:
         """Apply the keyed rows loaded after the current mark (all rows for an empty fact)."""
         if self.swap_pending():
             self.recover()
