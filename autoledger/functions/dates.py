@@ -31,10 +31,12 @@ def _clean(col: Column | str) -> Column:
 
 
 def _attempts(text: Column) -> list[tuple[str, Column]]:
-    return [
-        (pattern, F.when(text.rlike(shape), F.try_to_date(text, pattern)))
-        for pattern, shape in DATE_FORMATS
-    ]
+    attempts = []
+    for pattern, shape in DATE_FORMATS:
+        parsed = F.try_to_date(text, pattern)
+        # Year 0000 parses in Spark's proleptic calendar but is not a calendar year.
+        attempts.append((pattern, F.when(text.rlike(shape) & (F.year(parsed) >= 1), parsed)))
+    return attempts
 
 
 def parse_sale_date(col: Column | str) -> Column:

@@ -115,3 +115,96 @@ def commission_by_seller(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def seller_monthly_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.seller_monthly_rank(inputs.wide(spark, tables_dir))
+
+
+# Reference SQL (DuckDB) stating what each dashboard job returns with default parameters.
+KPI_SELECT = """
+    coalesce(sum(sale_price), 0)::DECIMAL(22,2) AS total_sales,
+    coalesce(sum(comm_earned), 0)::DECIMAL(20,2) AS total_commission,
+    sum(sale_price)::DOUBLE / nullif(count(sale_price), 0) AS avg_price,
+    count(*)::BIGINT AS units
+"""
+SALES_KPIS_SQL = inputs.WIDE_SQL + "SELECT" + KPI_SELECT + "FROM w"
+FILTERED_SALES_KPIS_SQL = inputs.WIDE_SQL + "SELECT" + KPI_SELECT + "FROM w WHERE sale_date IS NOT NULL"
+DISTINCT_MAKES_SQL = inputs.WIDE_SQL + "SELECT DISTINCT car_make FROM w ORDER BY car_make NULLS FIRST"
+SALE_YEAR_BOUNDS_SQL = inputs.WIDE_SQL + """
+SELECT year(min(sale_date))::INTEGER AS min_year, year(max(sale_date))::INTEGER AS max_year FROM w
+"""
+MONTHLY_SALES_TREND_SQL = inputs.WIDE_SQL + """
+SELECT date_trunc('month', sale_date)::DATE AS month, coalesce(sum(sale_price), 0)::DECIMAL(22,2) AS total
+FROM w GROUP BY 1 ORDER BY 1
+"""
+SELLER_TOTALS_SQL = inputs.WIDE_SQL + """
+SELECT sales_person_name, coalesce(sum(sale_price), 0)::DECIMAL(22,2) AS total FROM w GROUP BY 1
+"""
+TOP_SELLERS_SQL = inputs.WIDE_SQL + """
+, t AS (SELECT sales_person_name, coalesce(sum(sale_price), 0)::DECIMAL(22,2) AS total FROM w GROUP BY 1)
+SELECT (row_number() OVER (ORDER BY total DESC, sales_person_name ASC NULLS FIRST))::INTEGER AS rank,
+       sales_person_name, total
+FROM t ORDER BY rank LIMIT 10
+"""
+SCALED_TOP_SELLERS_SQL = inputs.WIDE_SQL + """
+, t AS (SELECT sales_person_name, coalesce(sum(sale_price), 0)::DECIMAL(22,2) AS total FROM w GROUP BY 1),
+r AS (SELECT (row_number() OVER (ORDER BY total DESC, sales_person_name ASC NULLS FIRST))::INTEGER AS rank,
+             sales_person_name, total FROM t)
+SELECT rank, sales_person_name, total, total::DOUBLE / 1000000 AS total_millions,
+       round_even(total / 1000000, 1)::DECIMAL(38,1)::VARCHAR AS label
+FROM r WHERE rank <= 10 ORDER BY rank
+"""
+SCALED_MONTHLY_TREND_SQL = inputs.WIDE_SQL + """
+, t AS (SELECT date_trunc('month', sale_date)::DATE AS month, coalesce(sum(sale_price), 0)::DECIMAL(22,2) AS total
+        FROM w GROUP BY 1),
+u AS (SELECT CASE WHEN max(total) > 1000000000 THEN 'B' ELSE 'M' END AS unit FROM t)
+SELECT month, total,
+       total::DOUBLE / CASE WHEN unit = 'B' THEN 1e9 ELSE 1e6 END AS total_scaled,
+       unit, strftime(month, '%B %Y') AS label
+FROM t, u ORDER BY month
+"""
+KPIS_BY_YEAR_AND_MAKE_SQL = inputs.WIDE_SQL + "SELECT year(sale_date)::INTEGER AS sale_year, car_make," + KPI_SELECT + """
+FROM w GROUP BY 1, 2
+"""
+REVENUE_BY_MAKE_MONTH_SQL = inputs.WIDE_SQL + """
+SELECT date_trunc('month', sale_date)::DATE AS month, car_make, count(*)::BIGINT AS units,
+       coalesce(sum(sale_price), 0)::DECIMAL(22,2) AS revenue
+FROM w GROUP BY 1, 2
+"""
+REVENUE_BY_CAR_SQL = inputs.WIDE_SQL + """
+SELECT car_make, car_model, car_year, count(*)::BIGINT AS units,
+       coalesce(sum(sale_price), 0)::DECIMAL(22,2) AS revenue,
+       coalesce(sum(comm_earned), 0)::DECIMAL(20,2) AS commission,
+       sum(sale_price)::DOUBLE / nullif(count(sale_price), 0) AS avg_price
+FROM w GROUP BY 1, 2, 3
+"""
+COMMISSION_BY_SELLER_SQL = inputs.WIDE_SQL + """
+SELECT sales_person_name, count(*)::BIGINT AS units,
+       coalesce(sum(sale_price), 0)::DECIMAL(22,2) AS revenue,
+       coalesce(sum(comm_earned), 0)::DECIMAL(20,2) AS commission,
+       sum(comm_rate)::DOUBLE / nullif(count(comm_rate), 0) AS mean_rate,
+       sum(comm_earned) FILTER (WHERE comm_earned IS NOT NULL AND sale_price IS NOT NULL)::DOUBLE
+         / nullif(sum(sale_price) FILTER (WHERE comm_earned IS NOT NULL AND sale_price IS NOT NULL), 0)::DOUBLE
+         AS effective_rate
+FROM w GROUP BY 1
+"""
+SELLER_MONTHLY_RANK_SQL = inputs.WIDE_SQL + """
+, t AS (SELECT date_trunc('month', sale_date)::DATE AS month, sales_person_name,
+               coalesce(sum(sale_price), 0)::DECIMAL(22,2) AS total FROM w GROUP BY 1, 2)
+SELECT month, sales_person_name, total,
+       (rank() OVER (PARTITION BY month ORDER BY total DESC))::INTEGER AS rank,
+       (count(*) OVER (PARTITION BY month))::BIGINT AS sellers
+FROM t
+"""
+SELLER_REVENUE_SHARE_SQL = inputs.WIDE_SQL + """
+, t AS (SELECT sales_person_name, coalesce(sum(sale_price), 0)::DECIMAL(22,2) AS total FROM w GROUP BY 1),
+s AS (SELECT *, total::DOUBLE / nullif(sum(total) OVER (), 0)::DOUBLE AS share FROM t)
+SELECT (row_number() OVER o)::BIGINT AS position, sales_person_name, total, share,
+       sum(share) OVER (o ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cumulative_share
+FROM s WINDOW o AS (ORDER BY total DESC, sales_person_name ASC NULLS FIRST)
+ORDER BY position
+"""
+RECENT_SALES_SQL = inputs.WIDE_SQL + """
+SELECT * FROM w
+ORDER BY sale_date DESC, sale_id, customer_name NULLS FIRST, comm_rate NULLS FIRST, comm_earned NULLS FIRST,
+         sale_price NULLS FIRST, car_make NULLS FIRST, car_model NULLS FIRST, car_year NULLS FIRST,
+         sales_person_name NULLS FIRST, loaded_at NULLS FIRST
+LIMIT 1000000
+"""

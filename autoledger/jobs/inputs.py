@@ -45,3 +45,16 @@ def keyed(spark: SparkSession, tables_dir: str) -> DataFrame:
 def wide(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The wide reporting rows over the published fact and dimensions, built lazily."""
     return wide_sales(fact(spark, tables_dir), car_dim(spark, tables_dir), seller_dim(spark, tables_dir))
+
+
+# Reference SQL (DuckDB) for the wide reporting rows, used as the first CTE of the
+# dashboard queries' reference SQL.
+WIDE_SQL = """
+WITH w AS (
+    SELECT f.sale_id, f.sale_date, f.customer_name, f.comm_rate, f.comm_earned, f.sale_price,
+           c.car_make, c.car_model, c.car_year, s.sales_person AS sales_person_name, f.loaded_at
+    FROM car_sales_fact f
+    LEFT JOIN car_dim c ON f.car_id = c.car_id
+    LEFT JOIN seller_dim s ON f.sales_person_id = s.sales_person_id
+)
+"""

@@ -84,3 +84,86 @@ def build_wide_table(spark: SparkSession, tables_dir: str) -> DataFrame:
         warehouse, inputs.fact(spark, tables_dir), inputs.car_dim(spark, tables_dir), inputs.seller_dim(spark, tables_dir)
     )
     return warehouse.read("marts", WIDE_TABLE, WIDE_SCHEMA)
+
+
+# Reference SQL (DuckDB) for staged and keyed rows: the layouts are matched by
+# shape, rebuilt as ISO text and validated by a cast, in the same priority order.
+_TOKENS = "('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '<NA>', '#N/A')"
+KEYED_SQL = f"""
+WITH r AS (
+    SELECT *, CASE WHEN date_text IS NULL OR date_text IN {_TOKENS} THEN NULL ELSE trim(date_text, ' ') END AS t
+    FROM car_sales_raw
+), p AS (
+    SELECT *,
+      CASE WHEN regexp_full_match(t, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') THEN try_cast(
+          split_part(t, '/', 3) || '-' || lpad(split_part(t, '/', 1), 2, '0') || '-' || lpad(split_part(t, '/', 2), 2, '0') AS DATE) END AS f1,
+      CASE WHEN regexp_full_match(t, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}} [0-9]{{1,2}}:[0-9]{{1,2}}:[0-9]{{1,2}}')
+            AND split_part(split_part(t, ' ', 2), ':', 1)::INT < 24
+            AND split_part(split_part(t, ' ', 2), ':', 2)::INT < 60
+            AND split_part(split_part(t, ' ', 2), ':', 3)::INT < 60 THEN try_cast(
+          split_part(split_part(t, ' ', 1), '-', 1) || '-' || lpad(split_part(split_part(t, ' ', 1), '-', 2), 2, '0')
+          || '-' || lpad(split_part(split_part(t, ' ', 1), '-', 3), 2, '0') AS DATE) END AS f2,
+      CASE WHEN regexp_full_match(t, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}') THEN try_cast(
+          split_part(t, '-', 1) || '-' || lpad(split_part(t, '-', 2), 2, '0') || '-' || lpad(split_part(t, '-', 3), 2, '0') AS DATE) END AS f3,
+      CASE WHEN regexp_full_match(t, '[0-9]{{1,2}}-[0-9]{{1,2}}-[0-9]{{4}}') THEN try_cast(
+          split_part(t, '-', 3) || '-' || lpad(split_part(t, '-', 2), 2, '0') || '-' || lpad(split_part(t, '-', 1), 2, '0') AS DATE) END AS f4,
+      CASE WHEN regexp_full_match(t, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') THEN try_cast(
+          split_part(t, '/', 3) || '-' || lpad(split_part(t, '/', 2), 2, '0') || '-' || lpad(split_part(t, '/', 1), 2, '0') AS DATE) END AS f5
+    FROM r
+), staged AS (
+    SELECT
+      coalesce(f1, f2, f3, f4, f5) AS sale_date,
+      trim(CASE WHEN salesperson IN {_TOKENS} THEN NULL ELSE salesperson END, ' ') AS sales_person,
+      trim(CASE WHEN customer_name IN {_TOKENS} THEN NULL ELSE customer_name END, ' ') AS customer_name,
+      trim(CASE WHEN car_make IN {_TOKENS} THEN NULL ELSE car_make END, ' ') AS car_make,
+      trim(CASE WHEN car_model IN {_TOKENS} THEN NULL ELSE car_model END, ' ') AS car_model,
+      try_cast(try_cast(CASE WHEN car_year IN {_TOKENS} THEN NULL ELSE car_year END AS DECIMAL(38,0)) AS INTEGER) AS car_year,
+      try_cast(CASE WHEN sale_price IN {_TOKENS} THEN NULL ELSE sale_price END AS DECIMAL(12,2)) AS sale_price,
+      try_cast(CASE WHEN commission_rate IN {_TOKENS} THEN NULL ELSE commission_rate END AS DECIMAL(10,5)) AS comm_rate,
+      try_cast(CASE WHEN commission_earned IN {_TOKENS} THEN NULL ELSE commission_earned END AS DECIMAL(10,2)) AS comm_earned,
+      try_cast(CASE WHEN load_time IN {_TOKENS} THEN NULL ELSE load_time END AS TIMESTAMP) AS loaded_at,
+      file_name AS source_file
+    FROM p WHERE coalesce(f1, f2, f3, f4, f5) IS NOT NULL
+), keyed AS (
+    SELECT *,
+      md5(concat_ws('-', coalesce(sale_date::VARCHAR, '_dbt_utils_surrogate_key_null_'),
+                         coalesce(customer_name, '_dbt_utils_surrogate_key_null_'),
+                         coalesce(sale_price::VARCHAR, '_dbt_utils_surrogate_key_null_'),
+                         coalesce(sales_person, '_dbt_utils_surrogate_key_null_'))) AS sale_id,
+      md5(coalesce(sales_person, '_dbt_utils_surrogate_key_null_')) AS sales_person_id,
+      md5(concat_ws('-', coalesce(car_make, '_dbt_utils_surrogate_key_null_'),
+                         coalesce(car_model, '_dbt_utils_surrogate_key_null_'),
+                         coalesce(car_year::VARCHAR, '_dbt_utils_surrogate_key_null_'))) AS car_id
+    FROM staged
+)
+"""
+STAGE_SALES_SQL = KEYED_SQL + "SELECT * FROM staged"
+KEY_SALES_SQL = KEYED_SQL + "SELECT * FROM keyed"
+BUILD_CAR_DIM_SQL = KEYED_SQL + "SELECT DISTINCT car_id, car_make, car_model, car_year FROM keyed"
+BUILD_SELLER_DIM_SQL = KEYED_SQL + "SELECT DISTINCT sales_person_id, sales_person FROM keyed"
+FULL_REFRESH_FACT_SQL = KEYED_SQL + """
+SELECT sale_id, sales_person_id, car_id, sale_date, customer_name, sale_price, comm_rate, comm_earned, loaded_at
+FROM keyed
+"""
+BUILD_WIDE_TABLE_SQL = """
+SELECT f.sale_id, f.sale_date, f.customer_name, f.comm_rate, f.comm_earned, f.sale_price,
+       c.car_make, c.car_model, c.car_year, s.sales_person AS sales_person_name, f.loaded_at
+FROM car_sales_fact f
+LEFT JOIN car_dim c ON f.car_id = c.car_id
+LEFT JOIN seller_dim s ON f.sales_person_id = s.sales_person_id
+"""
+INCREMENTAL_FACT_LOAD_SQL = KEYED_SQL + """
+, delta AS (
+    SELECT * FROM keyed
+    WHERE (SELECT max(loaded_at) FROM car_sales_fact) IS NULL OR loaded_at > (SELECT max(loaded_at) FROM car_sales_fact)
+), blocked AS (
+    SELECT count(*) > 0 AS b FROM (SELECT sale_id FROM delta GROUP BY sale_id HAVING count(*) > 1)
+), merged AS (
+    SELECT sale_id, sales_person_id, car_id, sale_date, customer_name, sale_price, comm_rate, comm_earned, loaded_at
+    FROM car_sales_fact f WHERE NOT EXISTS (SELECT 1 FROM delta d WHERE d.sale_id = f.sale_id)
+    UNION ALL
+    SELECT sale_id, sales_person_id, car_id, sale_date, customer_name, sale_price, comm_rate, comm_earned, loaded_at
+    FROM delta
+)
+SELECT * FROM merged WHERE NOT (SELECT b FROM blocked)
+"""
