@@ -89,10 +89,12 @@ def build_wide_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Reference SQL (DuckDB) for staged and keyed rows: the layouts are matched by
 # shape, rebuilt as ISO text and validated by a cast, in the same priority order.
 _TOKENS = "('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '<NA>', '#N/A')"
-KEYED_SQL = f"""
+def keyed_sql(source: str = "car_sales_raw") -> str:
+    """Reference SQL CTEs ``r``, ``p``, ``staged`` and ``keyed`` over a raw relation."""
+    return f"""
 WITH r AS (
     SELECT *, CASE WHEN date_text IS NULL OR date_text IN {_TOKENS} THEN NULL ELSE trim(date_text, ' ') END AS t
-    FROM car_sales_raw
+    FROM {source}
 ), p AS (
     SELECT *,
       CASE WHEN regexp_full_match(t, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') THEN try_cast(
@@ -137,6 +139,9 @@ WITH r AS (
     FROM staged
 )
 """
+
+
+KEYED_SQL = keyed_sql()
 STAGE_SALES_SQL = KEYED_SQL + "SELECT * FROM staged"
 KEY_SALES_SQL = KEYED_SQL + "SELECT * FROM keyed"
 BUILD_CAR_DIM_SQL = KEYED_SQL + "SELECT DISTINCT car_id, car_make, car_model, car_year FROM keyed"
