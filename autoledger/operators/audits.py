@@ -124,8 +124,9 @@ def dimension_changes(keyed: DataFrame, cars: DataFrame, sellers: DataFrame) ->
 def fact_raw_reconciliation(keyed: DataFrame, fact: DataFrame) -> DataFrame:
     """Per sale month: rows and revenue on the raw and fact sides, and keys missing on either side.
 
-    A key's month is fixed by its sale date, so key presence is compared on
-    (month, key) pairs after collapsing each side to distinct pairs.
+    A key counts as missing when the other side lacks it in any month. Each side
+    is first collapsed to distinct (month, key) pairs, then anti-joined against
+    the other side's distinct keys.
     """
 
     def side(df: DataFrame, prefix: str) -> tuple[DataFrame, DataFrame]:
@@ -138,14 +139,16 @@ def fact_raw_reconciliation(keyed: DataFrame, fact: DataFrame) -> DataFrame:
 
     raw_totals, raw_keys = side(keyed, "raw")
     fact_totals, fact_keys = side(fact, "fact")
-    flagged = raw_keys.withColumn("_raw", F.lit(True)).join(
-        fact_keys.withColumn("_fact", F.lit(True)), ["sale_month", "sale_id"], "full_outer"
-    )
-    missing = flagged.groupBy("sale_month").agg(
-        F.count_if(F.col("_fact").isNull()).cast(LongType()).alias("raw_keys_missing"),
-        F.count_if(F.col("_raw").isNull()).cast(LongType()).alias("fact_keys_not_in_raw"),
+
+    def missing(keys: DataFrame, other: DataFrame, name: str) -> DataFrame:
+        absent = keys.join(other.select("sale_id").distinct(), "sale_id", "left_anti")
+        return absent.groupBy("sale_month").agg(F.count(F.lit(1)).cast(LongType()).alias(name))
+
+    months = (
+        raw_totals.join(fact_totals, "sale_month", "full_outer")
+        .join(missing(raw_keys, fact_keys, "raw_keys_missing"), "sale_month", "left")
+        .join(missing(fact_keys, raw_keys, "fact_keys_not_in_raw"), "sale_month", "left")
     )
-    months = raw_totals.join(fact_totals, "sale_month", "full_outer").join(missing, "sale_month", "left")
     return months.select(
         F.col("sale_month").cast(DateType()).alias("sale_month"),
         F.coalesce("raw_rows", F.lit(0)).cast(LongType()).alias("raw_rows"),

@@ -85,12 +85,14 @@ def ambiguous_day_month_dates(raw: DataFrame) -> DataFrame:
     return counts.where((F.col("slash_rows") + F.col("dash_rows")) > 0)
 
 
-NUMERIC_COLUMNS: dict[str, Column] = {
-    "car_year": safe_int("car_year"),
-    "sale_price": safe_decimal("sale_price", 12, 2),
-    "commission_rate": safe_decimal("commission_rate", 10, 5),
-    "commission_earned": safe_decimal("commission_earned", 10, 2),
-}
+def numeric_columns() -> dict[str, Column]:
+    """Raw numeric columns and their staged typing."""
+    return {
+        "car_year": safe_int("car_year"),
+        "sale_price": safe_decimal("sale_price", 12, 2),
+        "commission_rate": safe_decimal("commission_rate", 10, 5),
+        "commission_earned": safe_decimal("commission_earned", 10, 2),
+    }
 
 
 def numeric_cast_failures(raw: DataFrame) -> DataFrame:
@@ -98,7 +100,7 @@ def numeric_cast_failures(raw: DataFrame) -> DataFrame:
     failures = F.array(
         *[
             F.struct(F.lit(name).alias("column_name"), F.col(name).alias("value"), (~is_missing(name) & typed.isNull()).alias("failed"))
-            for name, typed in NUMERIC_COLUMNS.items()
+            for name, typed in numeric_columns().items()
         ]
     )
     long = raw.select(F.col("file_name").alias("source_file"), F.explode(failures).alias("_f")).select(

@@ -98,6 +98,21 @@ class FactStore:
         remove_own_path(self.spark, self._swap_marker)
         remove_own_path(self.spark, staging)
 
+    def _touched_months(self, delta: DataFrame) -> list[str]:
+        """Months holding a delta row or a fact row with one of the delta's keys.
+
+        A key's month normally follows from its sale date, but a matched key must
+        replace every fact row with that key wherever it lies, so the fact's key
+        column (and its partition value; nothing else is read) is semi-joined
+        with the delta's keys. The result has one value per calendar month.
+        """
+        keys = delta.select("sale_id").distinct()
+        stored = self.spark.read.schema(STORED_SCHEMA).parquet(self.path) if path_exists(self.spark, self.path) else None
+        months = delta.select(PARTITION)
+        if stored is not None:
+            months = months.unionByName(stored.select("sale_id", PARTITION).join(keys, "sale_id", "left_semi").select(PARTITION))
+        return sorted(r[PARTITION] for r in months.distinct().collect())
+
     def stage_upsert(self, delta: DataFrame) -> str | None:
         """Write the new contents of the delta's months to a staging copy and mark it complete.
 
@@ -108,8 +123,7 @@ class FactStore:
         delta = with_sale_month(delta)
         if has_repeated_keys(delta):
             raise DuplicateDeltaKeys("the delta holds a sale_id more than once; nothing was written")
-        # One value per calendar month present in the delta: a small, bounded list.
-        months = sorted(r[PARTITION] for r in delta.select(PARTITION).distinct().collect())
+        months = self._touched_months(delta)
         if not months:
             return None
         merged = with_sale_month(upsert_by_key(self.read_months(months), delta))
