@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from autoledger.jobs import inputs
 from autoledger.operators import analytics as A
+from autoledger.operators import approx
 from autoledger.plans.build import publish_wide_table
 from autoledger.session import run_folder
 from autoledger.sources.tables import Warehouse, read_serving
@@ -208,3 +209,15 @@ ORDER BY sale_date DESC, sale_id, customer_name NULLS FIRST, comm_rate NULLS FIR
          sales_person_name NULLS FIRST, loaded_at NULLS FIRST
 LIMIT 1000000
 """
+
+
+def approx_distinct_customers_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_distinct_by_month(inputs.wide(spark, tables_dir))
+
+
+def approx_price_quantiles_by_make(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_price_quantiles_by_make(inputs.wide(spark, tables_dir))
+
+
+def approx_median_price_by_seller(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_median_price_by_seller(inputs.wide(spark, tables_dir))

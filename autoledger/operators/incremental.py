@@ -100,21 +100,22 @@ def replay_plan(keyed: DataFrame, mark: dt.datetime | None) -> DataFrame:
     return plan.withColumn("status", status).orderBy(F.col("loaded_at").asc_nulls_first())
 
 
-def replay_loads(fact: DataFrame, keyed: DataFrame, plan: DataFrame) -> DataFrame:
-    """The fact after applying every ``applied`` load of ``plan`` in order, in one pass.
+def applied_winners(keyed: DataFrame, plan: DataFrame) -> DataFrame:
+    """For each key touched by an ``applied`` load of ``plan``, the row of the latest such load.
 
-    Applying loads one after another leaves, for each key touched by an applied
-    load, the row of the latest such load (each applied load holds a key once);
-    untouched fact rows stay. That is computed directly: a per-key latest row
-    among applied rows, anti-joined against the starting fact.
+    Applying loads one after another leaves exactly these rows for their keys,
+    since each applied load holds a key at most once.
     """
     applied_times = plan.where(F.col("status") == "applied").select("loaded_at")
+    # One row per load: the plan is small by construction.
     applied = keyed.join(F.broadcast(applied_times), on="loaded_at", how="left_semi")
     latest = Window.partitionBy("sale_id").orderBy(F.col("loaded_at").desc())
-    winners = (
-        applied.withColumn("_rank", F.row_number().over(latest)).where(F.col("_rank") == 1).drop("_rank")
-    )
-    return upsert_by_key(fact, winners)
+    return applied.withColumn("_rank", F.row_number().over(latest)).where(F.col("_rank") == 1).drop("_rank")
+
+
+def replay_loads(fact: DataFrame, keyed: DataFrame, plan: DataFrame) -> DataFrame:
+    """The fact after applying every ``applied`` load of ``plan`` in order, in one pass."""
+    return upsert_by_key(fact, applied_winners(keyed, plan))
 
 
 CORRECTED_COLUMNS: tuple[str, ...] = (
