@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from autoledger.jobs import inputs
 from autoledger.operators import analytics as A
-from autoledger.operators import approx
+from autoledger.operators import approx, modeling
 from autoledger.plans.build import publish_wide_table
+from autoledger.plans.dashboard import dashboard_view
 from autoledger.session import run_folder
 from autoledger.sources.tables import Warehouse, read_serving
 from autoledger.schemas import WIDE_TABLE
@@ -221,3 +222,25 @@ def approx_price_quantiles_by_make(spark: SparkSession, tables_dir: str) -> Data
 
 def approx_median_price_by_seller(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.approx_median_price_by_seller(inputs.wide(spark, tables_dir))
+
+
+def dashboard_refresh(
+    spark: SparkSession,
+    tables_dir: str,
+    lo: int | None = None,
+    hi: int | None = None,
+    make: str | None = None,
+    recent_rows: int | None = None,
+) -> DataFrame:
+    """One dashboard view (options, cards, trend, top sellers, detail) as ``panel, position, payload`` rows."""
+    return dashboard_view(inputs.wide(spark, tables_dir), lo, hi, make, recent_rows)
+
+
+def sale_price_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted price of every priced sale from 2023 on, learned from the priced sales before it."""
+    return modeling.sale_price_model(inputs.wide(spark, tables_dir))
+
+
+def monthly_revenue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The next six months' revenue per car make, with a band, from each make's monthly history."""
+    return modeling.monthly_revenue_forecast(inputs.wide(spark, tables_dir))

@@ -120,14 +120,19 @@ def filtered_sales_kpis(wide: DataFrame, lo: int | None = None, hi: int | None =
     return sales_kpis(dashboard_filter(wide, lo, hi, make))
 
 
-def kpi_cards(kpis: DataFrame) -> DataFrame:
-    """The headline figures as display text."""
-    return kpis.select(
+def kpi_card_columns() -> list[Column]:
+    """Display text of the headline figures, as columns over a ``sales_kpis`` row."""
+    return [
         currency_text("total_sales").alias("revenue_label"),
         currency_text("total_commission").alias("commission_label"),
         currency_text("avg_price").alias("avg_price_label"),
         thousands_text("units").alias("units_label"),
-    )
+    ]
+
+
+def kpi_cards(kpis: DataFrame) -> DataFrame:
+    """The headline figures as display text."""
+    return kpis.select(*kpi_card_columns())
 
 
 def monthly_sales_trend(df: DataFrame) -> DataFrame:

@@ -2,10 +2,16 @@
 
 Price follows the car (make and model) and above all its age at sale (sale
 year minus model year): a car loses value every year. The model fits log price
-with a linear regression on one-hot make-model, age bucket and seller
-indicators plus a calendar trend, so one effect per level is learned from all
-rows instead of a separate median per (make, model, year) group. Training and
-scoring are distributed (``pyspark.ml``); no rows pass through the driver.
+with a linear regression on one-hot make-model and age-bucket indicators plus a
+calendar trend, so one effect per level is learned from all rows instead of a
+separate median per (make, model, year) group. Training and scoring are
+distributed (``pyspark.ml``); no rows pass through the driver.
+
+The seller is not a feature: it did not lower the error on held-out sales, and
+its level count grows with the data, while make-model levels are bounded by the
+car catalog and age levels by ``MIN_AGE``..``MAX_AGE``. The feature vector, and
+so the coefficients each iteration ships to the executors, stays small at any
+row count.
 """
 
 from __future__ import annotations
@@ -31,7 +37,7 @@ def _text(col: str) -> Column:
 
 
 def price_features(wide: DataFrame) -> DataFrame:
-    """Model inputs derived from make, model, model year, seller and sale date only."""
+    """Model inputs derived from make, model, model year and sale date only."""
     sale_year = F.year("sale_date")
     age = F.least(F.greatest(sale_year - F.col("car_year"), F.lit(MIN_AGE)), F.lit(MAX_AGE))
     months = F.months_between(F.col("sale_date"), F.lit(dt.date(2000, 1, 1))).cast(DoubleType())
@@ -40,14 +46,13 @@ def price_features(wide: DataFrame) -> DataFrame:
         F.concat_ws("|", _text("car_make"), _text("car_model")).alias("_make_model"),
         _text("car_make").alias("_make"),
         F.coalesce(age.cast("string"), F.lit(UNKNOWN)).alias("_age"),
-        _text("sales_person_name").alias("_seller"),
         (months / F.lit(120.0)).alias("_trend"),
         F.coalesce(age.cast(DoubleType()), F.lit(1.0)).alias("_age_num"),
     )
 
 
 def price_pipeline() -> Pipeline:
-    cats = ["_make_model", "_make", "_age", "_seller"]
+    cats = ["_make_model", "_make", "_age"]
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in cats]
     encoder = OneHotEncoder(inputCols=[f"{c}_i" for c in cats], outputCols=[f"{c}_v" for c in cats], handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[f"{c}_v" for c in cats] + ["_trend", "_age_num"], outputCol="_features")
@@ -67,29 +72,6 @@ def sale_price_model(wide: DataFrame, cutoff: dt.date = PRICE_MODEL_CUTOFF) -> D
     )
 
 
-def baseline_predictions(wide: DataFrame, cutoff: dt.date = PRICE_MODEL_CUTOFF) -> DataFrame:
-    """Median training price of the sale's (make, model, model year), else the overall training median."""
-    priced = wide.where(F.col("sale_price").isNotNull())
-    train = priced.where(F.col("sale_date") < F.lit(cutoff))
-    test = priced.where(F.col("sale_date") >= F.lit(cutoff))
-    keys = ["car_make", "car_model", "car_year"]
-    groups = train.groupBy(*keys).agg(F.median("sale_price").alias("_group_median"))
-    overall = train.agg(F.median("sale_price")).first()[0]
-    joined = test.join(groups, [test[k].eqNullSafe(groups[k]) for k in keys], "left").select(
-        test["*"], "_group_median"
-    )
-    fallback = F.lit(overall).cast(DoubleType())
-    return joined.select(
-        "sale_id", "sale_date", "sale_price", F.coalesce(F.col("_group_median").cast(DoubleType()), fallback).alias("predicted_price")
-    )
-
-
-def mean_absolute_error(predictions: DataFrame) -> float:
-    return predictions.agg(
-        F.avg(F.abs(F.col("sale_price").cast(DoubleType()) - F.col("predicted_price")))
-    ).first()[0]
-
-
 # Months ahead that the revenue forecast covers.
 FORECAST_HORIZON = 6
 FORECAST_SCHEMA = (

@@ -32,17 +32,28 @@ def dashboard_view(
     lo: int | None = None,
     hi: int | None = None,
     make: str | None = None,
-    recent_rows: int = A.RECENT_ROWS,
+    recent_rows: int | None = None,
     top_k: int = A.TOP_SELLERS,
     detail_rows: int = A.DETAIL_ROWS,
 ) -> DataFrame:
-    rows = A.recent_sales(wide, recent_rows).persist(StorageLevel.MEMORY_AND_DISK)
+    """All panels of one view for years ``[lo, hi]`` and one ``make`` (``None`` = no filter).
+
+    By default every sale counts. ``recent_rows`` restricts the view to the
+    newest rows first, as a dashboard with a fixed working set does; that
+    bounded set is then persisted, since all six panels read it. Without the
+    cap the panels scan the wide rows themselves: each keeps only its own
+    columns and the date range reaches the Parquet scan as a pushed filter.
+    """
+    if recent_rows is None:
+        rows = wide
+    else:
+        rows = A.recent_sales(wide, recent_rows).persist(StorageLevel.MEMORY_AND_DISK)
     filtered = A.dashboard_filter(rows, lo, hi, make)
     kpis = A.filtered_sales_kpis(rows, lo, hi, make)
     panels = [
         _panel("make_options", A.distinct_makes(rows), [F.col("car_make").asc_nulls_first()]),
         _panel("year_bounds", A.sale_year_bounds(rows), [F.lit(1)]),
-        _panel("cards", A.kpi_cards(kpis).join(kpis, how="inner"), [F.lit(1)]),
+        _panel("cards", kpis.select("*", *A.kpi_card_columns()), [F.lit(1)]),
         _panel("trend", A.scaled_monthly_trend(A.monthly_sales_trend(filtered)), [F.col("month")]),
         _panel("top_sellers", A.scaled_top_sellers(A.top_sellers(A.seller_totals(filtered), top_k)), [F.col("rank")]),
         _panel("detail", A.sales_detail(filtered, detail_rows), [F.col("Date").desc(), F.col("Sale ID")]),
