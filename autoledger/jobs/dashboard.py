@@ -119,6 +119,10 @@ def seller_monthly_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.seller_monthly_rank(inputs.wide(spark, tables_dir))
 
 
+def seller_yearly_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.seller_yearly_growth(inputs.wide(spark, tables_dir))
+
+
 # Reference SQL (DuckDB) stating what each dashboard job returns with default parameters.
 KPI_SELECT = """
     coalesce(sum(sale_price), 0)::DECIMAL(22,2) AS total_sales,
@@ -203,6 +207,16 @@ SELECT (row_number() OVER o)::BIGINT AS position, sales_person_name, total, shar
 FROM s WINDOW o AS (ORDER BY total DESC, sales_person_name ASC NULLS FIRST)
 ORDER BY position
 """
+SELLER_YEARLY_GROWTH_SQL = inputs.WIDE_SQL + """
+, y AS (SELECT sales_person_name, year(sale_date)::INTEGER AS sale_year, count(*)::BIGINT AS units,
+               coalesce(sum(sale_price), 0)::DECIMAL(22,2) AS revenue
+        FROM w WHERE sale_date IS NOT NULL GROUP BY 1, 2)
+SELECT sales_person_name, sale_year, units, revenue,
+       lag(sale_year) OVER s AS previous_year, lag(revenue) OVER s AS previous_revenue,
+       CASE WHEN lag(revenue) OVER s <> 0
+            THEN (revenue - lag(revenue) OVER s)::DOUBLE / (lag(revenue) OVER s)::DOUBLE END AS growth
+FROM y WINDOW s AS (PARTITION BY sales_person_name ORDER BY sale_year)
+"""
 RECENT_SALES_SQL = inputs.WIDE_SQL + """
 SELECT * FROM w
 ORDER BY sale_date DESC, sale_id, customer_name NULLS FIRST, comm_rate NULLS FIRST, comm_earned NULLS FIRST,

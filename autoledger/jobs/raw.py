@@ -185,3 +185,30 @@ CI_SAMPLE_BUILD_SQL = marts.keyed_sql(
           sale_price NULLS FIRST, commission_rate NULLS FIRST, commission_earned NULLS FIRST,
           file_name NULLS FIRST, load_time NULLS FIRST LIMIT 1000)"""
 ) + "SELECT * FROM staged"
+
+
+def commission_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dated raw sales whose commission is more than a dollar away from price times rate."""
+    return R.commission_mismatches(inputs.raw(spark, tables_dir))
+
+
+# The same sale rows as ``marts.keyed_sql`` builds, with the rate kept at full precision.
+COMMISSION_MISMATCHES_SQL = marts.KEYED_SQL + f"""
+, c AS (
+    SELECT file_name AS source_file,
+           try_cast(CASE WHEN load_time IN {marts._TOKENS} THEN NULL ELSE load_time END AS TIMESTAMP) AS loaded_at,
+           coalesce(f1, f2, f3, f4, f5) AS sale_date,
+           trim(CASE WHEN salesperson IN {marts._TOKENS} THEN NULL ELSE salesperson END, ' ') AS sales_person,
+           trim(CASE WHEN customer_name IN {marts._TOKENS} THEN NULL ELSE customer_name END, ' ') AS customer_name,
+           try_cast(CASE WHEN sale_price IN {marts._TOKENS} THEN NULL ELSE sale_price END AS DECIMAL(12,2)) AS sale_price,
+           try_cast(CASE WHEN commission_rate IN {marts._TOKENS} THEN NULL ELSE commission_rate END AS DOUBLE)
+             AS commission_rate,
+           try_cast(CASE WHEN commission_earned IN {marts._TOKENS} THEN NULL ELSE commission_earned END AS DECIMAL(10,2))
+             AS comm_earned
+    FROM p WHERE coalesce(f1, f2, f3, f4, f5) IS NOT NULL
+)
+SELECT source_file, loaded_at, sale_date, sales_person, customer_name, sale_price, commission_rate, comm_earned,
+       round(sale_price::DOUBLE * commission_rate, 2) AS expected_commission,
+       round(comm_earned::DOUBLE - sale_price::DOUBLE * commission_rate, 2) AS difference
+FROM c WHERE abs(comm_earned::DOUBLE - sale_price::DOUBLE * commission_rate) > 1.0
+"""

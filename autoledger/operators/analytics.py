@@ -247,6 +247,33 @@ def seller_monthly_rank(wide: DataFrame) -> DataFrame:
     )
 
 
+def seller_yearly_growth(wide: DataFrame) -> DataFrame:
+    """Revenue and units per seller and sale year, with the seller's previous sale year and the change.
+
+    The window runs per seller over that seller's yearly totals only (one row
+    per year after the partial aggregate), so even a seller with a third of
+    all sales hands a handful of rows to one task. ``growth`` is the relative
+    change from the previous year that has sales; NULL for a seller's first
+    year or when that year's revenue is 0.
+    """
+    yearly = wide.where(F.col("sale_date").isNotNull()).groupBy(
+        "sales_person_name", F.year("sale_date").cast(IntegerType()).alias("sale_year")
+    ).agg(F.count(F.lit(1)).alias("units"), money_sum("sale_price").alias("revenue"))
+    by_seller = Window.partitionBy("sales_person_name").orderBy("sale_year")
+    previous = F.lag("revenue").over(by_seller)
+    return yearly.select(
+        "sales_person_name",
+        "sale_year",
+        "units",
+        "revenue",
+        F.lag("sale_year").over(by_seller).alias("previous_year"),
+        previous.alias("previous_revenue"),
+        F.when(previous != 0, (F.col("revenue") - previous).cast(DoubleType()) / previous.cast(DoubleType())).alias(
+            "growth"
+        ),
+    )
+
+
 def seller_revenue_share(totals: DataFrame) -> DataFrame:
     """Each seller's share of revenue and the running share from the largest seller down.
 

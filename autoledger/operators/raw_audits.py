@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType
 
 from autoledger.functions.dates import matched_date_format, parse_sale_date
-from autoledger.functions.nulls import is_missing
+from autoledger.functions.nulls import is_missing, null_if_token
 from autoledger.functions.numbers import safe_decimal, safe_int, safe_timestamp
 from autoledger.operators.analytics import money_sum, month_start
 from autoledger.operators.joins import lookup_join
@@ -243,3 +243,42 @@ def late_arriving_sales(staged: DataFrame) -> DataFrame:
     )
     months_late = F.months_between("_file_month", "sale_month").cast(IntegerType())
     return grouped.select("source_file", "loaded_at", "sale_month", months_late.alias("months_late"), "rows", "revenue")
+
+
+# A delivered commission further than this (in dollars) from price times rate is reported.
+COMMISSION_TOLERANCE = 1.0
+
+
+def commission_mismatches(raw: DataFrame, tolerance: float = COMMISSION_TOLERANCE) -> DataFrame:
+    """Dated sales whose delivered commission is more than ``tolerance`` dollars from price times rate.
+
+    Commission is published as delivered and never recomputed; this audit only
+    reports the gap. The expectation uses the rate as the file gives it (often
+    16 or more decimals), not the staged rate rounded to five places, which
+    alone could move a large sale's commission by tens of cents. Rows missing
+    a price, rate or commission are not judged. One narrow pass, no shuffle.
+    """
+    rows = raw.select(
+        parse_sale_date("date_text").alias("sale_date"),
+        F.trim(null_if_token(F.col("salesperson"))).alias("sales_person"),
+        F.trim(null_if_token(F.col("customer_name"))).alias("customer_name"),
+        safe_decimal("sale_price", 12, 2).alias("sale_price"),
+        null_if_token(F.col("commission_rate")).try_cast(DoubleType()).alias("commission_rate"),
+        safe_decimal("commission_earned", 10, 2).alias("comm_earned"),
+        safe_timestamp("load_time").alias("loaded_at"),
+        F.col("file_name").alias("source_file"),
+    ).where(F.col("sale_date").isNotNull())
+    expected = F.col("sale_price").cast(DoubleType()) * F.col("commission_rate")
+    gap = F.col("comm_earned").cast(DoubleType()) - expected
+    return rows.where(F.abs(gap) > F.lit(tolerance)).select(
+        "source_file",
+        "loaded_at",
+        "sale_date",
+        "sales_person",
+        "customer_name",
+        "sale_price",
+        "commission_rate",
+        "comm_earned",
+        F.round(expected, 2).alias("expected_commission"),
+        F.round(gap, 2).alias("difference"),
+    )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import SparkSession
 
 
@@ -28,6 +30,31 @@ def list_file_names(spark: SparkSession, folder: str, pattern: str = "*") -> lis
     return sorted(s.getPath().getName() for s in statuses if s.isFile())
 
 
+def list_partition_values(spark: SparkSession, folder: str, columns: list[str]) -> list[tuple[str, ...]]:
+    """Values of the partition columns of every leaf folder ``c1=v1/c2=v2/...`` (metadata only).
+
+    Folder names carry the values escaped as Spark writes them; they are
+    unescaped here. The cost follows the number of partitions, not of rows.
+    """
+    fs, hpath = _fs_path(spark, folder)
+    if not fs.exists(hpath):
+        return []
+    pattern = "/".join(f"{c}=*" for c in columns)
+    statuses = fs.globStatus(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{pattern}"))
+    if statuses is None:
+        return []
+    found = []
+    for status in statuses:
+        if not status.isDirectory():
+            continue
+        parts, path = [], status.getPath()
+        for _ in columns:
+            parts.append(unquote(path.getName().split("=", 1)[1]))
+            path = path.getParent()
+        found.append(tuple(reversed(parts)))
+    return sorted(found)
+
+
 def remove_own_path(spark: SparkSession, path: str) -> None:
     """Delete a folder that this package created earlier in the same run."""
     fs, hpath = _fs_path(spark, path)

@@ -21,12 +21,14 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from autoledger.functions.nulls import null_if_token
 from autoledger.operators.raw_audits import MONTH_FILE_PATTERN, month_file_name
 from autoledger.schemas import CSV_COLUMNS, CSV_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
-from autoledger.sources.files import list_file_names, path_exists
+from autoledger.sources.files import list_file_names, list_partition_values, path_exists
 from autoledger.sources.tables import append_path
 
 CORRUPT = "_corrupt_record"
 CSV_OPTIONS: dict[str, str] = {"header": "true", "escape": '"', "quote": '"', "encoding": "UTF-8"}
-RAW_PARTITION = "load_time"
+# The raw table is partitioned by load and file, so the loads it holds are known from
+# its folder names alone (see ``raw_loads``).
+RAW_PARTITIONS = ("load_time", "file_name")
 
 
 class LandingFileError(ValueError):
@@ -137,17 +139,29 @@ def validate_landing_files(spark: SparkSession, landing_dir: str, pattern: str =
     return spark.createDataFrame(rows, VALIDATION_SCHEMA)
 
 
+def raw_loads(spark: SparkSession, raw_path: str) -> list[tuple[str, str]]:
+    """``(load_time, file_name)`` of every file load in the raw table, from its folder layout.
+
+    No rows are read, so checking what is loaded costs the same however large
+    the raw table grows; a stream that asks before every file stays linear.
+    """
+    return list_partition_values(spark, raw_path, list(RAW_PARTITIONS))
+
+
 def loaded_file_names(spark: SparkSession, raw_path: str) -> set[str]:
     """File names already present in the raw table (one value per loaded file)."""
-    if not path_exists(spark, raw_path):
-        return set()
-    raw = spark.read.schema(RAW_SCHEMA).parquet(raw_path)
-    return {r["file_name"] for r in raw.select("file_name").distinct().collect()}
+    return {name for _, name in raw_loads(spark, raw_path)}
+
+
+def latest_load_time(spark: SparkSession, raw_path: str) -> dt.datetime | None:
+    """The newest load time in the raw table, or None when it holds no load."""
+    times = [dt.datetime.fromisoformat(t) for t, _ in raw_loads(spark, raw_path)]
+    return max(times, default=None)
 
 
 def append_raw(df: DataFrame, raw_path: str) -> int:
-    """Append landing rows to the raw table (partitioned by load), creating it if absent; no deduplication."""
-    return append_path(df.select(*RAW_COLUMNS), raw_path, partition_by=[RAW_PARTITION])
+    """Append landing rows to the raw table (partitioned by load and file), creating it if absent; no deduplication."""
+    return append_path(df.select(*RAW_COLUMNS), raw_path, partition_by=list(RAW_PARTITIONS))
 
 
 def read_raw(spark: SparkSession, raw_path: str) -> DataFrame:

@@ -13,14 +13,13 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from autoledger.sources.landing import (
     LandingFileError,
+    latest_load_time,
     load_files,
     loaded_file_names,
-    read_raw,
     validate_files,
 )
 from autoledger.sources.tables import append_path
@@ -33,7 +32,7 @@ BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, co
 def _next_load_time(spark: SparkSession, raw_path: str) -> dt.datetime:
     """Now, to the second, but never earlier than one second after the newest load already in raw."""
     now = dt.datetime.now().replace(microsecond=0)
-    latest = read_raw(spark, raw_path).agg(F.max(F.col("load_time").try_cast("timestamp_ntz"))).first()[0]
+    latest = latest_load_time(spark, raw_path)
     if latest is not None and now <= latest:
         return latest + dt.timedelta(seconds=1)
     return now

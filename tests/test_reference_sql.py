@@ -25,6 +25,8 @@ JOBS = [
     (dashboard.seller_monthly_rank, dashboard.SELLER_MONTHLY_RANK_SQL),
     (dashboard.seller_revenue_share, dashboard.SELLER_REVENUE_SHARE_SQL),
     (dashboard.recent_sales, dashboard.RECENT_SALES_SQL),
+    (dashboard.seller_yearly_growth, dashboard.SELLER_YEARLY_GROWTH_SQL),
+    (raw.commission_mismatches, raw.COMMISSION_MISMATCHES_SQL),
     (marts.stage_sales, marts.STAGE_SALES_SQL),
     (marts.key_sales, marts.KEY_SALES_SQL),
     (marts.build_car_dim, marts.BUILD_CAR_DIM_SQL),
