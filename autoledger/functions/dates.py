@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from autoledger.functions.nulls import null_if_token
+from autoledger.functions.nulls import ident, null_if_token_sql, text_literal
 
 # Accepted layouts in priority order: (Spark datetime pattern, whole-text shape).
 DATE_FORMATS: tuple[tuple[str, str], ...] = (
@@ -25,30 +25,23 @@ DATE_FORMATS: tuple[tuple[str, str], ...] = (
 )
 
 
-def _clean(col: Column | str) -> Column:
-    c = F.col(col) if isinstance(col, str) else col
-    return F.trim(null_if_token(c))
-
-
-def _attempts(text: Column) -> list[tuple[str, Column]]:
+def _attempts_sql(name: str) -> list[tuple[str, str]]:
+    """Per layout, SQL for the date it reads from the trimmed, token-cleaned text (else NULL)."""
+    text = f"trim({null_if_token_sql(ident(name))})"
     attempts = []
     for pattern, shape in DATE_FORMATS:
-        parsed = F.try_to_date(text, pattern)
+        parsed = f"try_to_date({text}, {text_literal(pattern)})"
         # Year 0000 parses in Spark's proleptic calendar but is not a calendar year.
-        attempts.append((pattern, F.when(text.rlike(shape) & (F.year(parsed) >= 1), parsed)))
+        attempts.append((pattern, f"CASE WHEN {text} RLIKE {text_literal(shape)} AND year({parsed}) >= 1 THEN {parsed} END"))
     return attempts
 
 
-def parse_sale_date(col: Column | str) -> Column:
+def parse_sale_date(name: str) -> Column:
     """Date of the first accepted layout that reads the trimmed text, else NULL."""
-    return F.coalesce(*[attempt for _, attempt in _attempts(_clean(col))])
+    return F.expr("coalesce(" + ", ".join(sql for _, sql in _attempts_sql(name)) + ")")
 
 
-def matched_date_format(col: Column | str) -> Column:
+def matched_date_format(name: str) -> Column:
     """Pattern (as in ``DATE_FORMATS``) of the layout that ``parse_sale_date`` used, else NULL."""
-    expr = None
-    for pattern, attempt in _attempts(_clean(col)):
-        expr = F.when(attempt.isNotNull(), F.lit(pattern)) if expr is None else expr.when(
-            attempt.isNotNull(), F.lit(pattern)
-        )
-    return expr
+    branches = " ".join(f"WHEN ({sql}) IS NOT NULL THEN {text_literal(p)}" for p, sql in _attempts_sql(name))
+    return F.expr(f"CASE {branches} END")

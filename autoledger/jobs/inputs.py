@@ -18,12 +18,26 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """The rows spread over at least the default parallelism when the scan yields fewer splits.
+
+    A table written as one or a few large Parquet row groups scans in that many
+    tasks, and the row-wise work after it (date parsing, casts, hashing) would
+    run on as many cores. A large table already has far more splits than
+    cores and is returned unchanged, so no shuffle is added at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def raw(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return table(spark, tables_dir, RAW).select(*RAW_COLUMNS)
+    return spread(table(spark, tables_dir, RAW).select(*RAW_COLUMNS))
 
 
 def fact(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return table(spark, tables_dir, FACT)
+    return spread(table(spark, tables_dir, FACT))
 
 
 def car_dim(spark: SparkSession, tables_dir: str) -> DataFrame:

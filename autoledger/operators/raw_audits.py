@@ -15,7 +15,7 @@ from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType
 
 from autoledger.functions.dates import matched_date_format, parse_sale_date
 from autoledger.functions.nulls import is_missing, null_if_token
-from autoledger.functions.numbers import safe_decimal, safe_int, safe_timestamp
+from autoledger.functions.numbers import safe_decimal, safe_double, safe_int, safe_timestamp
 from autoledger.operators.analytics import money_sum, month_start
 from autoledger.operators.joins import lookup_join
 from autoledger.schemas import RAW_COLUMNS
@@ -260,10 +260,10 @@ def commission_mismatches(raw: DataFrame, tolerance: float = COMMISSION_TOLERANC
     """
     rows = raw.select(
         parse_sale_date("date_text").alias("sale_date"),
-        F.trim(null_if_token(F.col("salesperson"))).alias("sales_person"),
-        F.trim(null_if_token(F.col("customer_name"))).alias("customer_name"),
+        F.trim(null_if_token("salesperson")).alias("sales_person"),
+        F.trim(null_if_token("customer_name")).alias("customer_name"),
         safe_decimal("sale_price", 12, 2).alias("sale_price"),
-        null_if_token(F.col("commission_rate")).try_cast(DoubleType()).alias("commission_rate"),
+        safe_double("commission_rate").alias("commission_rate"),
         safe_decimal("commission_earned", 10, 2).alias("comm_earned"),
         safe_timestamp("load_time").alias("loaded_at"),
         F.col("file_name").alias("source_file"),

@@ -18,7 +18,7 @@ from autoledger.schemas import FACT_COLUMNS, KEYED_SCHEMA, STAGED_SCHEMA
 
 
 def _text(name: str):
-    return F.trim(null_if_token(F.col(name)))
+    return F.trim(null_if_token(name))
 
 
 def typed_sales(raw: DataFrame) -> DataFrame:
