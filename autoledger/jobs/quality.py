@@ -3,12 +3,24 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from autoledger.jobs import inputs, marts
 from autoledger.operators import audits
 from autoledger.operators import quality as Q
 from autoledger.schemas import CAR_DIM_TABLE, FACT_TABLE, KEYED_VIEW, SELLER_DIM_TABLE, STAGED_VIEW
 from autoledger.session import run_folder
+
+FAILURES_SCHEMA = StructType(
+    [
+        StructField("relation", StringType()),
+        StructField("column_name", StringType()),
+        StructField("check", StringType()),
+        StructField("value", StringType()),
+        StructField("n_records", LongType()),
+        StructField("check_table", StringType()),
+    ]
+)
 from autoledger.sources.tables import Warehouse
 
 
@@ -29,18 +41,16 @@ def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def store_check_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write each check's failing values to its own table and return them all."""
+    """Write each check's failing values to its own table and return them all.
+
+    All checks are evaluated in one job and written as one folder per check
+    (``audit/check_failures/check_table={relation}__{check}__{column}``), each
+    readable as that check's table; a passing check writes no folder.
+    """
     frames = check_frames(spark, tables_dir)
     warehouse = Warehouse(spark, run_folder(spark, "check-failures"))
-    written = []
-    for check in Q.DEFAULT_CHECKS:
-        name = f"{check.relation}__{check.kind}__{check.column}"
-        warehouse.replace(Q.check_failures(frames, check), "audit", name)
-        written.append(warehouse.read("audit", name))
-    out = written[0]
-    for part in written[1:]:
-        out = out.unionByName(part)
-    return out
+    warehouse.replace(Q.all_check_failures(frames), "audit", "check_failures", partition_by=["check_table"])
+    return warehouse.read("audit", "check_failures", FAILURES_SCHEMA).drop("check_table")
 
 
 def duplicate_sale_ids(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -185,7 +185,35 @@ def check_failures(frames: dict[str, DataFrame], check: Check) -> DataFrame:
 
 
 def all_check_failures(frames: dict[str, DataFrame], checks: tuple[Check, ...] = DEFAULT_CHECKS) -> DataFrame:
-    return reduce(DataFrame.unionByName, [check_failures(frames, c) for c in checks])
+    """The failing values of every check in one relation, with ``check_table`` naming each check.
+
+    The not-null checks of one relation share a single aggregate (one pass
+    computes every column's NULL count), so a relation is scanned once for all
+    of them rather than once per column.
+    """
+    parts: list[DataFrame] = []
+    null_checks: dict[str, list[Check]] = {}
+    for check in checks:
+        if check.kind == "not_null":
+            null_checks.setdefault(check.relation, []).append(check)
+        else:
+            parts.append(check_failures(frames, check))
+    for relation, group in null_checks.items():
+        counts = frames[relation].agg(
+            *[F.count_if(F.col(c.column).isNull()).cast(LongType()).alias(c.column) for c in group]
+        )
+        long = counts.unpivot([], [c.column for c in group], "column_name", "n_records")
+        parts.append(
+            long.where(F.col("n_records") > 0).select(
+                F.lit(relation).alias("relation"),
+                "column_name",
+                F.lit("not_null").alias("check"),
+                F.lit(None).cast(StringType()).alias("value"),
+                "n_records",
+            )
+        )
+    failures = reduce(DataFrame.unionByName, parts)
+    return failures.withColumn("check_table", F.concat_ws("__", "relation", "check", "column_name"))
 
 
 def checks_of_layers(layers: set[str], checks: tuple[Check, ...] = DEFAULT_CHECKS) -> tuple[Check, ...]:
