@@ -65,8 +65,11 @@ def recent_order() -> list[Column]:
 
 
 def recent_sales(wide: DataFrame, n: int = RECENT_ROWS) -> DataFrame:
-    """The newest ``n`` rows by sale date (all rows when fewer), in ``recent_order``."""
-    return first_n_ordered(wide.select(*WIDE_COLUMNS), recent_order(), n)
+    """The newest ``n`` rows by sale date (all rows when fewer), in ``recent_order``.
+
+    Only the sale days that hold the newest ``n`` rows are read and sorted.
+    """
+    return first_n_ordered(wide.select(*WIDE_COLUMNS), recent_order(), n, leading="sale_date")
 
 
 def distinct_makes(wide: DataFrame) -> DataFrame:
@@ -316,4 +319,4 @@ def detail_columns(df: DataFrame, labels: tuple[tuple[str, str], ...] = DETAIL_L
 
 def sales_detail(df: DataFrame, n: int = DETAIL_ROWS) -> DataFrame:
     """The newest ``n`` filtered rows, projected to the detail table's labelled columns."""
-    return detail_columns(first_n_ordered(df.select(*WIDE_COLUMNS), recent_order(), n))
+    return detail_columns(first_n_ordered(df.select(*WIDE_COLUMNS), recent_order(), n, leading="sale_date"))

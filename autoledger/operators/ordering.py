@@ -66,13 +66,36 @@ def ordered_positions(
     return result.drop(part, "_local_pos", "_off_n", *[f"_local_{o}" for o in running], *[f"_off_{o}" for o in running])
 
 
-def first_n_ordered(df: DataFrame, order: list[Column], n: int) -> DataFrame:
+def newest_cutoff(df: DataFrame, col: str, n: int):
+    """The value ``v`` of ``col`` such that the rows with ``col >= v`` are the fewest that hold
+    the ``n`` largest values (NULL counted last); None when every row is needed.
+
+    One aggregation over the single column; its result has one row per
+    distinct value (days of sales, say), so it is small and bounded.
+    """
+    counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
+    running = 0
+    for row in counts.orderBy(F.col(col).desc()).collect():
+        running += row["_n"]
+        if running >= n:
+            return row[col]
+    return None
+
+
+def first_n_ordered(df: DataFrame, order: list[Column], n: int, leading: str | None = None) -> DataFrame:
     """The first ``n`` rows of ``df`` in ``order`` (all rows when fewer), sorted.
 
     Small ``n`` uses a bounded top-n heap per task; large ``n`` numbers the rows
-    with ``ordered_positions`` so no task holds all ``n`` rows.
+    with ``ordered_positions`` so no task holds all ``n`` rows. When ``order``
+    starts with ``leading`` descending (NULL last), the rows are first cut to
+    ``leading >= newest_cutoff(...)``, a filter the Parquet scan receives, so
+    only about ``n`` rows are sorted however large ``df`` is.
     """
     if n <= TAKE_ORDERED_MAX:
         return df.orderBy(*order).limit(n)
+    if leading is not None:
+        cutoff = newest_cutoff(df, leading, n)
+        if cutoff is not None:
+            df = df.where(F.col(leading) >= F.lit(cutoff))
     positioned = ordered_positions(df, order, position_col="_pos")
     return positioned.where(F.col("_pos") <= n).drop("_pos").orderBy(*order)

@@ -256,7 +256,7 @@ def commission_mismatches(raw: DataFrame, tolerance: float = COMMISSION_TOLERANC
     reports the gap. The expectation uses the rate as the file gives it (often
     16 or more decimals), not the staged rate rounded to five places, which
     alone could move a large sale's commission by tens of cents. Rows missing
-    a price, rate or commission are not judged. One narrow pass, no shuffle.
+    a price, rate or commission are skipped. One narrow pass, no shuffle.
     """
     rows = raw.select(
         parse_sale_date("date_text").alias("sale_date"),

@@ -57,14 +57,25 @@ def test_seller_revenue_share_ends_at_one(spark):
     assert sum(r.share for r in rows) == pytest.approx(1.0)
 
 
-def test_first_n_ordered_large_path_equals_the_small_path(spark, small_dir, monkeypatch):
-    wide = inputs.wide(spark, small_dir)
+@pytest.mark.parametrize("leading", [None, "sale_date"])
+@pytest.mark.parametrize("n", [500, 10_000_000])
+def test_first_n_ordered_large_path_equals_the_small_path(spark, odd_dir, monkeypatch, leading, n):
+    wide = inputs.wide(spark, odd_dir).select(*A.WIDE_COLUMNS)
     order = A.recent_order()
-    small = [tuple(r) for r in ordering.first_n_ordered(wide, order, 500).collect()]
+    expected = [tuple(r) for r in wide.orderBy(*order).limit(n).collect()]
     monkeypatch.setattr(ordering, "TAKE_ORDERED_MAX", 10)
-    large = [tuple(r) for r in ordering.first_n_ordered(wide.repartition(5), order, 500).collect()]
-    assert large == small
-    assert len(large) == 500
+    large = [tuple(r) for r in ordering.first_n_ordered(wide.repartition(5), order, n, leading).collect()]
+    assert large == expected
+    assert len(large) == min(n, wide.count())
+
+
+def test_newest_cutoff_keeps_every_row_of_the_boundary_day(spark):
+    # Made-up dates: three rows on the newest day, two on the next, one undated.
+    rows = [(dt.date(2024, 5, 3),)] * 3 + [(dt.date(2024, 5, 2),)] * 2 + [(None,)]
+    df = spark.createDataFrame(rows, "sale_date date")
+    assert ordering.newest_cutoff(df, "sale_date", 3) == dt.date(2024, 5, 3)
+    assert ordering.newest_cutoff(df, "sale_date", 4) == dt.date(2024, 5, 2)
+    assert ordering.newest_cutoff(df, "sale_date", 6) is None
 
 
 def test_salted_lookup_join_equals_the_plain_join(spark, odd_dir):
