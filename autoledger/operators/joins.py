@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Largest dimension (in rows) that is shipped whole to every executor.
-BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_ROWS = 1_000_000
 # Number of sub-keys a hot key is split into when the lookup side is too big to broadcast.
 SALT_BUCKETS = 32
 

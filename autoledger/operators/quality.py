@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
-from autoledger.operators.joins import row_count_at_most
+from autoledger.operators.joins import BROADCAST_MAX_ROWS, row_count_at_most
 from autoledger.schemas import ACCEPTED_MAKES, CAR_DIM_TABLE, FACT_TABLE, KEYED_VIEW, SELLER_DIM_TABLE, STAGED_VIEW
 
 
@@ -82,7 +82,7 @@ def check_unique(df: DataFrame, col: str) -> DataFrame:
 def _parent_keys(parent: DataFrame, field: str, name: str) -> DataFrame:
     keys = parent.select(F.col(field).alias(name)).where(F.col(name).isNotNull()).distinct()
     # Dimension keys are broadcast only when their count is proven small.
-    return F.broadcast(keys) if row_count_at_most(keys, 2_000_000) else keys
+    return F.broadcast(keys) if row_count_at_most(keys, BROADCAST_MAX_ROWS) else keys
 
 
 def check_relationship(child: DataFrame, col: str, parent: DataFrame, field: str) -> DataFrame:
