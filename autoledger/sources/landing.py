@@ -171,12 +171,24 @@ def read_raw(spark: SparkSession, raw_path: str) -> DataFrame:
 
 
 def load_files(
-    spark: SparkSession, landing_dir: str, names: list[str], loaded_at: str, raw_path: str, multi_line: bool = False
+    spark: SparkSession,
+    landing_dir: str,
+    names: list[str],
+    loaded_at: str,
+    raw_path: str,
+    multi_line: bool = False,
+    checks: list[FileCheck] | None = None,
 ) -> int:
-    """Validate, then read and append the named files in one scan; refuses all if any is invalid."""
+    """Validate, then read and append the named files in one scan; refuses all if any is invalid.
+
+    ``checks`` passes results of ``validate_files`` that the caller already has
+    for exactly these files, so they are not validated twice.
+    """
     if not names:
         return 0
-    bad = [c for c in validate_files(spark, landing_dir, names, multi_line) if c.status != "ok"]
+    if checks is None or sorted(c.source_file for c in checks) != sorted(names):
+        checks = validate_files(spark, landing_dir, names, multi_line)
+    bad = [c for c in checks if c.status != "ok"]
     if bad:
         raise LandingFileError(", ".join(f"{c.source_file}: {c.status}" for c in bad))
     paths = [f"{landing_dir.rstrip('/')}/{n}" for n in names]

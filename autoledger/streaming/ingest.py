@@ -56,7 +56,7 @@ def ingest_new_files(spark: SparkSession, files: DataFrame, raw_path: str, rejec
             continue
         loaded_at = _next_load_time(spark, raw_path).strftime(LOAD_TIME_FORMAT)
         try:
-            load_files(spark, folder, [name], loaded_at, raw_path)
+            load_files(spark, folder, [name], loaded_at, raw_path, checks=[check])
         except LandingFileError:
             continue
         done.add(name)
