@@ -123,6 +123,14 @@ def seller_yearly_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.seller_yearly_growth(inputs.wide(spark, tables_dir))
 
 
+def make_share_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.make_share_by_month(inputs.wide(spark, tables_dir))
+
+
+def repeat_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.repeat_customers(inputs.wide(spark, tables_dir))
+
+
 # Reference SQL (DuckDB) stating what each dashboard job returns with default parameters.
 KPI_SELECT = """
     coalesce(sum(sale_price), 0)::DECIMAL(22,2) AS total_sales,
@@ -217,6 +225,21 @@ SELECT sales_person_name, sale_year, units, revenue,
             THEN (revenue - lag(revenue) OVER s)::DOUBLE / (lag(revenue) OVER s)::DOUBLE END AS growth
 FROM y WINDOW s AS (PARTITION BY sales_person_name ORDER BY sale_year)
 """
+MAKE_SHARE_BY_MONTH_SQL = inputs.WIDE_SQL + """
+, m AS (SELECT date_trunc('month', sale_date)::DATE AS month, car_make, count(*)::BIGINT AS units,
+               coalesce(sum(sale_price), 0)::DECIMAL(22,2) AS revenue
+        FROM w WHERE sale_date IS NOT NULL GROUP BY 1, 2)
+SELECT month, car_make, units, revenue,
+       units::DOUBLE / (sum(units) OVER (PARTITION BY month))::DOUBLE AS unit_share,
+       CASE WHEN sum(revenue) OVER (PARTITION BY month) <> 0
+            THEN revenue::DOUBLE / (sum(revenue) OVER (PARTITION BY month))::DOUBLE END AS revenue_share
+FROM m
+"""
+REPEAT_CUSTOMERS_SQL = inputs.WIDE_SQL + """
+SELECT customer_name, count(*)::BIGINT AS purchases, coalesce(sum(sale_price), 0)::DECIMAL(22,2) AS revenue,
+       min(sale_date) AS first_sale, max(sale_date) AS last_sale
+FROM w WHERE customer_name IS NOT NULL GROUP BY 1 HAVING count(*) >= 2
+"""
 RECENT_SALES_SQL = inputs.WIDE_SQL + """
 SELECT * FROM w
 ORDER BY sale_date DESC, sale_id, customer_name NULLS FIRST, comm_rate NULLS FIRST, comm_earned NULLS FIRST,

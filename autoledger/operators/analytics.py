@@ -277,6 +277,45 @@ def seller_yearly_growth(wide: DataFrame) -> DataFrame:
     )
 
 
+def make_share_by_month(wide: DataFrame) -> DataFrame:
+    """Each make's units and revenue per calendar month with its share of the month's units and revenue.
+
+    The month totals come from a window over the per-(month, make) aggregate,
+    i.e. over at most one row per make within a month.
+    """
+    per_make = wide.where(F.col("sale_date").isNotNull()).groupBy(month_start().alias("month"), "car_make").agg(
+        F.count(F.lit(1)).alias("units"), money_sum("sale_price").alias("revenue")
+    )
+    in_month = Window.partitionBy("month")
+    month_units = F.sum("units").over(in_month)
+    month_revenue = F.sum("revenue").over(in_month)
+    return per_make.select(
+        "month",
+        "car_make",
+        "units",
+        "revenue",
+        (F.col("units").cast(DoubleType()) / month_units.cast(DoubleType())).alias("unit_share"),
+        F.when(month_revenue != 0, F.col("revenue").cast(DoubleType()) / month_revenue.cast(DoubleType())).alias(
+            "revenue_share"
+        ),
+    )
+
+
+def repeat_customers(wide: DataFrame) -> DataFrame:
+    """Customers (exact name after trimming) with two or more purchases: count, revenue, first and last sale."""
+    return (
+        wide.where(F.col("customer_name").isNotNull())
+        .groupBy("customer_name")
+        .agg(
+            F.count(F.lit(1)).alias("purchases"),
+            money_sum("sale_price").alias("revenue"),
+            F.min("sale_date").alias("first_sale"),
+            F.max("sale_date").alias("last_sale"),
+        )
+        .where(F.col("purchases") >= 2)
+    )
+
+
 def seller_revenue_share(totals: DataFrame) -> DataFrame:
     """Each seller's share of revenue and the running share from the largest seller down.
 

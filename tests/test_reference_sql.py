@@ -26,6 +26,8 @@ JOBS = [
     (dashboard.seller_revenue_share, dashboard.SELLER_REVENUE_SHARE_SQL),
     (dashboard.recent_sales, dashboard.RECENT_SALES_SQL),
     (dashboard.seller_yearly_growth, dashboard.SELLER_YEARLY_GROWTH_SQL),
+    (dashboard.make_share_by_month, dashboard.MAKE_SHARE_BY_MONTH_SQL),
+    (dashboard.repeat_customers, dashboard.REPEAT_CUSTOMERS_SQL),
     (raw.commission_mismatches, raw.COMMISSION_MISMATCHES_SQL),
     (marts.stage_sales, marts.STAGE_SALES_SQL),
     (marts.key_sales, marts.KEY_SALES_SQL),
@@ -71,7 +73,7 @@ def test_job_matches_reference_sql(spark, small_dir, job, sql):
     assert got == expected
 
 
-ODD_JOBS = [j for j in JOBS if j[0].__module__.endswith(("marts", "raw", "quality", "loads"))]
+ODD_JOBS = JOBS
 
 
 @pytest.mark.parametrize("job,sql", ODD_JOBS, ids=[j.__name__ for j, _ in ODD_JOBS])
