@@ -240,6 +240,29 @@ SELECT customer_name, count(*)::BIGINT AS purchases, coalesce(sum(sale_price), 0
        min(sale_date) AS first_sale, max(sale_date) AS last_sale
 FROM w WHERE customer_name IS NOT NULL GROUP BY 1 HAVING count(*) >= 2
 """
+
+
+def currency_sql(x: str) -> str:
+    """Reference SQL for the short currency text of ``x``: unit chosen before half-even rounding."""
+    exact = f"{x}::DECIMAL(38,10)"
+    return f"""CASE WHEN {x} IS NULL OR {x} = 0 THEN '$0'
+        WHEN {x} >= 1000000000 THEN '$' || (round_even({exact}, -7) / 1000000000)::DECIMAL(38,2)::VARCHAR || 'B'
+        WHEN {x} >= 1000000 THEN '$' || (round_even({exact}, -4) / 1000000)::DECIMAL(38,2)::VARCHAR || 'M'
+        WHEN {x} >= 1000 THEN '$' || (round_even({exact}, -3) / 1000)::DECIMAL(38,0)::VARCHAR || 'k'
+        ELSE '$' || format('{{:,}}', round_even({exact}, 0)::HUGEINT) END"""
+
+
+KPI_CARDS_SQL = inputs.WIDE_SQL + ", k AS (SELECT" + KPI_SELECT + f"""FROM w WHERE sale_date IS NOT NULL)
+SELECT {currency_sql("total_sales")} AS revenue_label, {currency_sql("total_commission")} AS commission_label,
+       {currency_sql("avg_price")} AS avg_price_label, format('{{:,}}', units) AS units_label
+FROM k
+"""
+SELLER_TOTAL_LABELS_SQL = inputs.WIDE_SQL + f"""
+, t AS (SELECT sales_person_name, coalesce(sum(sale_price), 0)::DECIMAL(22,2) AS total FROM w GROUP BY 1)
+SELECT sales_person_name, total, {currency_sql("total")} AS short_label,
+       '$' || format('{{:,}}', round_even(total::DECIMAL(38,10), 0)::HUGEINT) AS full_label
+FROM t
+"""
 RECENT_SALES_SQL = inputs.WIDE_SQL + """
 SELECT * FROM w
 ORDER BY sale_date DESC, sale_id, customer_name NULLS FIRST, comm_rate NULLS FIRST, comm_earned NULLS FIRST,

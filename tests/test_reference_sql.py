@@ -27,6 +27,8 @@ JOBS = [
     (dashboard.recent_sales, dashboard.RECENT_SALES_SQL),
     (dashboard.seller_yearly_growth, dashboard.SELLER_YEARLY_GROWTH_SQL),
     (dashboard.make_share_by_month, dashboard.MAKE_SHARE_BY_MONTH_SQL),
+    (dashboard.kpi_cards, dashboard.KPI_CARDS_SQL),
+    (dashboard.seller_total_labels, dashboard.SELLER_TOTAL_LABELS_SQL),
     (dashboard.repeat_customers, dashboard.REPEAT_CUSTOMERS_SQL),
     (raw.commission_mismatches, raw.COMMISSION_MISMATCHES_SQL),
     (marts.stage_sales, marts.STAGE_SALES_SQL),
