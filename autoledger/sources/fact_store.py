@@ -2,10 +2,12 @@
 
 Only the months present in a delta are read and rewritten: the new contents of
 those months are first written in full to a staging folder, marked complete,
-and then swapped in with a dynamic partition overwrite. A run that stops part
-way is recovered by redoing the swap from the complete staging copy (or, when
-the staging copy is incomplete, by starting the load again; the fact itself is
-untouched until the swap). Months not in the delta are never touched.
+and then swapped in with a dynamic partition overwrite and recorded as done. A
+run that stops part way is recovered by redoing the swap from the complete
+staging copy (or, when the staging copy is incomplete, by starting the load
+again; the fact itself is untouched until the swap). Months not in the delta
+are never touched. Staging copies left by interrupted runs stay under
+``{path}_staging/`` for an operator to clear.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,11 +45,17 @@ def with_sale_month(df: DataFrame) -> DataFrame:
 class FactStore:
     spark: SparkSession
     path: str
+    # Staging copies written by this object, the only ones it may delete once swapped in.
+    _staged_here: set[str] = field(default_factory=set, repr=False)
 
     @property
     def _swap_marker(self) -> str:
         return f"{self.path}/_swap_pending.json"
 
+    @property
+    def _done_marker(self) -> str:
+        return f"{self.path}/_swap_done.json"
+
     def exists(self) -> bool:
         return path_exists(self.spark, f"{self.path}/_SUCCESS") or path_exists(self.spark, self._swap_marker)
 
@@ -74,20 +82,37 @@ class FactStore:
     def mark(self) -> dt.datetime | None:
         return high_water_mark(self.read()) if path_exists(self.spark, self.path) else None
 
+    def _pending_staging(self) -> str | None:
+        """The staging copy of an upsert that was staged but not yet swapped in, if any."""
+        pending = read_text_file(self.spark, self._swap_marker)
+        if pending is None:
+            return None
+        staging = json.loads(pending)["staging"]
+        done = read_text_file(self.spark, self._done_marker)
+        if done is not None and json.loads(done)["staging"] == staging:
+            return None
+        return staging
+
     def swap_pending(self) -> bool:
         """True when a previous upsert staged its months but did not finish swapping them in."""
-        return path_exists(self.spark, self._swap_marker)
+        return self._pending_staging() is not None
 
     def recover(self) -> bool:
         """Finish an interrupted upsert from its complete staging copy; True if one was finished."""
-        text = read_text_file(self.spark, self._swap_marker)
-        if text is None:
+        staging = self._pending_staging()
+        if staging is None:
             return False
-        staging = json.loads(text)["staging"]
         self._swap_in(staging)
         return True
 
     def _swap_in(self, staging: str) -> None:
+        """Swap the staged months in, then record the swap as done.
+
+        Redoing the swap is harmless (it rewrites the same months), so a crash
+        before the done record only repeats it. A staging copy left by an
+        earlier, interrupted process is kept; only this object's own copies are
+        deleted once swapped in.
+        """
         staged = self.spark.read.schema(STORED_SCHEMA).parquet(staging)
         (
             staged.write.mode("overwrite")
@@ -95,8 +120,10 @@ class FactStore:
             .partitionBy(PARTITION)
             .parquet(self.path)
         )
-        remove_own_path(self.spark, self._swap_marker)
-        remove_own_path(self.spark, staging)
+        write_text_file(self.spark, self._done_marker, json.dumps({"staging": staging}))
+        if staging in self._staged_here:
+            remove_own_path(self.spark, staging)
+            self._staged_here.discard(staging)
 
     def _touched_months(self, delta: DataFrame) -> list[str]:
         """Months holding a delta row or a fact row with one of the delta's keys.
@@ -128,6 +155,7 @@ class FactStore:
             return None
         merged = with_sale_month(upsert_by_key(self.read_months(months), delta))
         staging = f"{self.path}_staging/{uuid.uuid4().hex}"
+        self._staged_here.add(staging)
         merged.write.mode("overwrite").partitionBy(PARTITION).parquet(staging)
         write_text_file(self.spark, self._swap_marker, json.dumps({"staging": staging, "months": months}))
         return staging
