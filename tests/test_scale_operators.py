@@ -145,6 +145,8 @@ def test_dashboard_view_panels_agree_with_the_single_queries(spark, small_dir):
     units = A.filtered_sales_kpis(wide, 2019, 2021).first().units
     assert f'"units":{units}' in cards
     # Detail rows are the newest sales inside the range.
-    detail_dates = [dt.date.fromisoformat(json.loads(p)["Date"]) for p in panels[panels.panel == "detail"].payload]
+    detail = panels[panels.panel == "detail"].sort_values("position")
+    assert list(detail.position) == list(range(1, 101))
+    detail_dates = [dt.date.fromisoformat(json.loads(p)["Date"]) for p in detail.payload]
     assert all(dt.date(2019, 1, 1) <= d <= dt.date(2021, 12, 31) for d in detail_dates)
     assert detail_dates == sorted(detail_dates, reverse=True)
