@@ -85,6 +85,22 @@ def read_text_file(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def read_first_line(spark: SparkSession, path: str) -> str | None:
+    """The first line of a text file (without its line break), or None for an empty file.
+
+    Only the start of the file is read, straight from the file system, so a
+    header check costs one small read per file and no Spark job.
+    """
+    fs, hpath = _fs_path(spark, path)
+    jvm = spark.sparkContext._jvm
+    stream = fs.open(hpath)
+    try:
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        return reader.readLine()
+    finally:
+        stream.close()
+
+
 def rename_path(spark: SparkSession, source: str, target: str) -> bool:
     fs, src = _fs_path(spark, source)
     _, dst = _fs_path(spark, target)

@@ -21,7 +21,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from autoledger.functions.nulls import null_if_token
 from autoledger.operators.raw_audits import MONTH_FILE_PATTERN, month_file_name
 from autoledger.schemas import CSV_COLUMNS, CSV_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
-from autoledger.sources.files import list_file_names, list_partition_values, path_exists
+from autoledger.sources.files import list_file_names, list_partition_values, path_exists, read_first_line
 from autoledger.sources.tables import append_path
 
 CORRUPT = "_corrupt_record"
@@ -64,10 +64,10 @@ def add_lineage(df: DataFrame, loaded_at: str) -> DataFrame:
 
 
 def _header_of(spark: SparkSession, path: str) -> list[str] | None:
-    first = spark.read.text(path).first()
+    first = read_first_line(spark, path)
     if first is None:
         return None
-    return next(csv.reader([first["value"].lstrip("﻿")]), [])
+    return next(csv.reader([first.lstrip("﻿")]), [])
 
 
 @dataclass(frozen=True)

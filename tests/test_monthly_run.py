@@ -107,8 +107,12 @@ def test_landing_validation_and_backfill(spark, scratch):
     # Made-up broken files: a reordered header and a record with an extra field.
     write_csv(folder, "car_sales_data_2023_11.csv", FEBRUARY, header=CSV_COLUMNS[1:] + CSV_COLUMNS[:1])
     write_csv(folder, "car_sales_data_2023_12.csv", [FEBRUARY[0] + ("extra",)])
+    # A made-up file saved with a byte-order mark, as some spreadsheet exports do.
+    with open(os.path.join(folder, "car_sales_data_2023_10.csv"), "w", encoding="utf-8-sig", newline="") as out:
+        out.write(",".join(CSV_COLUMNS) + "\r\n" + ",".join(FEBRUARY[0]) + "\r\n")
     checks = {r.source_file: (r.records, r.status) for r in landing.validate_landing_files(spark, folder).collect()}
     assert checks["car_sales_data_2024_1.csv"] == (4, "ok")
+    assert checks["car_sales_data_2023_10.csv"] == (1, "ok")
     assert checks["car_sales_data_2023_11.csv"][1] == "header"
     assert checks["car_sales_data_2023_12.csv"][1] == "malformed"
 
