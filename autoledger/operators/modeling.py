@@ -80,61 +80,71 @@ FORECAST_SCHEMA = (
 )
 
 
-def _forecast_series(pdf):
-    """Forecast one make's monthly revenue: least squares on trend and month-of-year effects.
+def series_forecaster(horizon: int = FORECAST_HORIZON):
+    """The per-make pandas function of ``monthly_revenue_forecast``, forecasting ``horizon`` months.
 
-    The series is made dense (a month without sales has revenue 0). With two
-    years or more of history, month-of-year effects are fitted; with fewer
-    months, a trend only; with one or two months, their mean. The band is the
-    fitted residual spread (1.96 standard deviations).
+    It is built here rather than defined at module level so that it is shipped
+    to the Python workers by value: the executors need numpy and pandas, not
+    this package.
     """
-    import numpy as np
-    import pandas as pd
-
-    make = pdf["car_make"].iloc[0]
-    series = pdf.set_index("month")["revenue"].astype(float).sort_index()
-    first, last = series.index.min(), series.index.max()
-    months = pd.date_range(pd.Timestamp(first), pd.Timestamp(last), freq="MS")
-    y = series.reindex(months.date, fill_value=0.0).to_numpy()
-    n = len(y)
-    t = np.arange(n, dtype=float)
-    future = pd.date_range(months[-1] + pd.offsets.MonthBegin(1), periods=FORECAST_HORIZON, freq="MS")
-    tf = np.arange(n, n + FORECAST_HORIZON, dtype=float)
-    if n >= 24:
-        method = "trend+season"
-
-        def design(tt, dates):
-            season = np.zeros((len(tt), 11))
-            for i, d in enumerate(dates):
-                if d.month > 1:
-                    season[i, d.month - 2] = 1.0
-            return np.column_stack([np.ones_like(tt), tt, season])
-
-        x, xf = design(t, months), design(tf, future)
-    elif n >= 3:
-        method = "trend"
-        x, xf = np.column_stack([np.ones_like(t), t]), np.column_stack([np.ones_like(tf), tf])
-    else:
-        method = "mean"
-        x, xf = np.ones((n, 1)), np.ones((FORECAST_HORIZON, 1))
-    coef, *_ = np.linalg.lstsq(x, y, rcond=None)
-    fitted = x @ coef
-    spread = float(np.std(y - fitted)) if n > x.shape[1] else float(np.std(y))
-    forecast = np.maximum(xf @ coef, 0.0)
-    return pd.DataFrame(
-        {
-            "car_make": make,
-            "month": [d.date() for d in future],
-            "revenue_forecast": forecast,
-            "lower": np.maximum(forecast - 1.96 * spread, 0.0),
-            "upper": forecast + 1.96 * spread,
-            "history_months": n,
-            "method": method,
-        }
-    )
-
 
-def monthly_revenue_forecast(wide: DataFrame) -> DataFrame:
+    def forecast_series(pdf):
+        """Forecast one make's monthly revenue: least squares on trend and month-of-year effects.
+
+        The series is made dense (a month without sales has revenue 0). With two
+        years or more of history, month-of-year effects are fitted; with fewer
+        months, a trend only; with one or two months, their mean. The band is the
+        fitted residual spread (1.96 standard deviations).
+        """
+        import numpy as np
+        import pandas as pd
+
+        make = pdf["car_make"].iloc[0]
+        series = pdf.set_index("month")["revenue"].astype(float).sort_index()
+        first, last = series.index.min(), series.index.max()
+        months = pd.date_range(pd.Timestamp(first), pd.Timestamp(last), freq="MS")
+        y = series.reindex(months.date, fill_value=0.0).to_numpy()
+        n = len(y)
+        t = np.arange(n, dtype=float)
+        future = pd.date_range(months[-1] + pd.offsets.MonthBegin(1), periods=horizon, freq="MS")
+        tf = np.arange(n, n + horizon, dtype=float)
+        if n >= 24:
+            method = "trend+season"
+
+            def design(tt, dates):
+                season = np.zeros((len(tt), 11))
+                for i, d in enumerate(dates):
+                    if d.month > 1:
+                        season[i, d.month - 2] = 1.0
+                return np.column_stack([np.ones_like(tt), tt, season])
+
+            x, xf = design(t, months), design(tf, future)
+        elif n >= 3:
+            method = "trend"
+            x, xf = np.column_stack([np.ones_like(t), t]), np.column_stack([np.ones_like(tf), tf])
+        else:
+            method = "mean"
+            x, xf = np.ones((n, 1)), np.ones((horizon, 1))
+        coef, *_ = np.linalg.lstsq(x, y, rcond=None)
+        fitted = x @ coef
+        spread = float(np.std(y - fitted)) if n > x.shape[1] else float(np.std(y))
+        forecast = np.maximum(xf @ coef, 0.0)
+        return pd.DataFrame(
+            {
+                "car_make": make,
+                "month": [d.date() for d in future],
+                "revenue_forecast": forecast,
+                "lower": np.maximum(forecast - 1.96 * spread, 0.0),
+                "upper": forecast + 1.96 * spread,
+                "history_months": n,
+                "method": method,
+            }
+        )
+
+    return forecast_series
+
+
+def monthly_revenue_forecast(wide: DataFrame, horizon: int = FORECAST_HORIZON) -> DataFrame:
     """Next months' revenue per car make from its monthly history.
 
     Rows are first reduced to one revenue per (make, month) with a partial
@@ -144,4 +154,4 @@ def monthly_revenue_forecast(wide: DataFrame) -> DataFrame:
     monthly = wide.groupBy("car_make", F.trunc("sale_date", "month").alias("month")).agg(
         F.coalesce(F.sum("sale_price"), F.lit(0)).cast(DoubleType()).alias("revenue")
     ).where(F.col("month").isNotNull())
-    return monthly.groupBy("car_make").applyInPandas(_forecast_series, FORECAST_SCHEMA)
+    return monthly.groupBy("car_make").applyInPandas(series_forecaster(horizon), FORECAST_SCHEMA)
