@@ -15,10 +15,12 @@ TABLES = ("car_sales_raw", "car_sales_fact", "car_dim", "seller_dim")
 
 @pytest.fixture(scope="session")
 def spark():
+    # In local mode the driver JVM also runs every task; one session serves the whole suite.
     session = create_session(
         "autoledger-tests",
         master="local[*]",
         spark__sql__shuffle__partitions="8",
+        spark__driver__memory="4g",
     )
     session.sparkContext.setLogLevel("OFF")
     if session.sparkContext.getCheckpointDir() is None:
