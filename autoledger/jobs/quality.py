@@ -73,6 +73,10 @@ def fact_exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.exact_duplicates(inputs.fact(spark, tables_dir))
 
 
+def dimension_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.dimension_history(inputs.keyed(spark, tables_dir))
+
+
 def dimension_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.dimension_changes(
         inputs.keyed(spark, tables_dir), inputs.car_dim(spark, tables_dir), inputs.seller_dim(spark, tables_dir)
@@ -172,6 +176,18 @@ UNION ALL
 SELECT 'seller', o.sales_person_id, 'dropped', coalesce(o.sales_person, 'NULL')
 FROM seller_dim o WHERE o.sales_person_id NOT IN (SELECT sales_person_id FROM new_sellers)
 """
+DIMENSION_HISTORY_SQL = marts.KEYED_SQL + """
+SELECT 'car' AS dimension, car_id AS key,
+       min(concat_ws(' ', coalesce(car_make, 'NULL'), coalesce(car_model, 'NULL'), coalesce(car_year::VARCHAR, 'NULL')))
+         AS label,
+       min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at,
+       count(DISTINCT loaded_at)::BIGINT AS loads, count(*)::BIGINT AS rows
+FROM keyed GROUP BY car_id
+UNION ALL
+SELECT 'seller', sales_person_id, min(coalesce(sales_person, 'NULL')), min(loaded_at), max(loaded_at),
+       count(DISTINCT loaded_at)::BIGINT, count(*)::BIGINT
+FROM keyed GROUP BY sales_person_id
+"""
 FACT_RAW_RECONCILIATION_SQL = marts.KEYED_SQL + """
 , rk AS (SELECT date_trunc('month', sale_date)::DATE AS m, * FROM keyed),
 fk AS (SELECT date_trunc('month', sale_date)::DATE AS m, * FROM car_sales_fact),

@@ -208,3 +208,26 @@ def spelling_variants(staged: DataFrame, columns: tuple[str, ...] = ("sales_pers
     )
 
 
+
+
+def dimension_history(keyed: DataFrame) -> DataFrame:
+    """Per car and seller key of the keyed rows: label, first and last load carrying it, loads and rows.
+
+    Dates when a car or seller entered and last appeared, so a dimension row
+    that a rebuild drops or renames can be traced to its loads. One grouped
+    pass per dimension over the key, label and load columns; the output has one
+    row per distinct car or seller.
+    """
+
+    def history(key: str, dimension: str, label: Column) -> DataFrame:
+        return keyed.groupBy(F.col(key).alias("key")).agg(
+            F.min(label).alias("label"),
+            F.min("loaded_at").alias("first_loaded_at"),
+            F.max("loaded_at").alias("last_loaded_at"),
+            F.countDistinct("loaded_at").cast(LongType()).alias("loads"),
+            F.count(F.lit(1)).cast(LongType()).alias("rows"),
+        ).select(F.lit(dimension).alias("dimension"), "key", "label", "first_loaded_at", "last_loaded_at", "loads", "rows")
+
+    cars = history("car_id", "car", _label(F.col("car_make"), F.col("car_model"), F.col("car_year")))
+    sellers = history("sales_person_id", "seller", _label(F.col("sales_person")))
+    return cars.unionByName(sellers)

@@ -44,6 +44,7 @@ JOBS = [
     (quality.unknown_makes, quality.UNKNOWN_MAKES_SQL),
     (quality.fact_exact_duplicates, quality.FACT_EXACT_DUPLICATES_SQL),
     (quality.dimension_changes, quality.DIMENSION_CHANGES_SQL),
+    (quality.dimension_history, quality.DIMENSION_HISTORY_SQL),
     (quality.fact_raw_reconciliation, quality.FACT_RAW_RECONCILIATION_SQL),
     (quality.fact_load_coverage, quality.FACT_LOAD_COVERAGE_SQL),
     (quality.sale_key_collisions, quality.SALE_KEY_COLLISIONS_SQL),
