@@ -66,6 +66,18 @@ def ordered_positions(
     return result.drop(part, "_local_pos", "_off_n", *[f"_local_{o}" for o in running], *[f"_off_{o}" for o in running])
 
 
+def _cutoff_and_total(df: DataFrame, col: str, n: int):
+    """``newest_cutoff`` and the total row count, from one aggregation over the single column."""
+    counts = df.groupBy(col).agg(F.count(F.lit(1)).alias("_n")).collect()
+    total = sum(row["_n"] for row in counts)
+    running = 0
+    for row in sorted((r for r in counts if r[col] is not None), key=lambda r: r[col], reverse=True):
+        running += row["_n"]
+        if running >= n:
+            return row[col], total
+    return None, total
+
+
 def newest_cutoff(df: DataFrame, col: str, n: int):
     """The value ``v`` of ``col`` such that the rows with ``col >= v`` are the fewest that hold
     the ``n`` largest values (NULL counted last); None when every row is needed.
@@ -73,13 +85,7 @@ def newest_cutoff(df: DataFrame, col: str, n: int):
     One aggregation over the single column; its result has one row per
     distinct value (days of sales, say), so it is small and bounded.
     """
-    counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
-    running = 0
-    for row in counts.orderBy(F.col(col).desc()).collect():
-        running += row["_n"]
-        if running >= n:
-            return row[col]
-    return None
+    return _cutoff_and_total(df, col, n)[0]
 
 
 def first_n_ordered(df: DataFrame, order: list[Column], n: int, leading: str | None = None) -> DataFrame:
@@ -89,12 +95,15 @@ def first_n_ordered(df: DataFrame, order: list[Column], n: int, leading: str | N
     with ``ordered_positions`` so no task holds all ``n`` rows. When ``order``
     starts with ``leading`` descending (NULL last), the rows are first cut to
     ``leading >= newest_cutoff(...)``, a filter the Parquet scan receives, so
-    only about ``n`` rows are sorted however large ``df`` is.
+    only about ``n`` rows are sorted however large ``df`` is; when ``df`` has no
+    more than ``n`` rows it is simply sorted.
     """
     if n <= TAKE_ORDERED_MAX:
         return df.orderBy(*order).limit(n)
     if leading is not None:
-        cutoff = newest_cutoff(df, leading, n)
+        cutoff, total = _cutoff_and_total(df, leading, n)
+        if total <= n:
+            return df.orderBy(*order)  # every row is wanted: a plain distributed sort
         if cutoff is not None:
             df = df.where(F.col(leading) >= F.lit(cutoff))
     positioned = ordered_positions(df, order, position_col="_pos")
