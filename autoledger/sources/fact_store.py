@@ -8,6 +8,12 @@ staging copy (or, when the staging copy is incomplete, by starting the load
 again; the fact itself is untouched until the swap). Months not in the delta
 are never touched. Staging copies left by interrupted runs stay under
 ``{path}_staging/`` for an operator to clear.
+
+The high-water mark is kept as each month's largest ``loaded_at`` in a small
+file beside the data, set in full by a full refresh and updated from the staged
+months by a swap, so finding it reads one file instead of the fact's whole
+``loaded_at`` column. Only a missing file or an unfinished swap falls back to
+that scan.
 """
 
 from __future__ import annotations
@@ -41,6 +47,15 @@ def with_sale_month(df: DataFrame) -> DataFrame:
     return df.select(*FACT_COLUMNS).withColumn(PARTITION, F.date_format(F.trunc("sale_date", "month"), "yyyy-MM"))
 
 
+def month_marks(stored: DataFrame) -> dict[str, str]:
+    """Largest ``loaded_at`` per sale month (ISO text), from the month column and ``loaded_at`` only.
+
+    One row per calendar month comes back to the driver.
+    """
+    rows = stored.groupBy(PARTITION).agg(F.max("loaded_at").alias("mark")).collect()
+    return {r[PARTITION]: r["mark"].isoformat() for r in rows if r["mark"] is not None}
+
+
 @dataclass
 class FactStore:
     spark: SparkSession
@@ -56,20 +71,33 @@ class FactStore:
     def _done_marker(self) -> str:
         return f"{self.path}/_swap_done.json"
 
+    @property
+    def _marks_file(self) -> str:
+        return f"{self.path}/_month_marks.json"
+
+    def _stored(self) -> DataFrame:
+        return self.spark.read.schema(STORED_SCHEMA).parquet(self.path)
+
+    def _read_marks(self) -> dict[str, str] | None:
+        text = read_text_file(self.spark, self._marks_file)
+        return None if text is None else json.loads(text)["months"]
+
+    def _write_marks(self, marks: dict[str, str]) -> None:
+        write_text_file(self.spark, self._marks_file, json.dumps({"months": marks}, sort_keys=True))
+
     def exists(self) -> bool:
         return path_exists(self.spark, f"{self.path}/_SUCCESS") or path_exists(self.spark, self._swap_marker)
 
     def read(self) -> DataFrame:
         if not path_exists(self.spark, self.path):
             return self.spark.createDataFrame([], FACT_SCHEMA)
-        return self.spark.read.schema(STORED_SCHEMA).parquet(self.path).select(*FACT_COLUMNS)
+        return self._stored().select(*FACT_COLUMNS)
 
     def read_months(self, months: list[str]) -> DataFrame:
         """Fact rows of the given ``yyyy-MM`` sale months only (partition-pruned scan)."""
         if not path_exists(self.spark, self.path):
             return self.spark.createDataFrame([], FACT_SCHEMA)
-        stored = self.spark.read.schema(STORED_SCHEMA).parquet(self.path)
-        return stored.where(F.col(PARTITION).isin(months)).select(*FACT_COLUMNS)
+        return self._stored().where(F.col(PARTITION).isin(months)).select(*FACT_COLUMNS)
 
     def replace(self, rows: DataFrame) -> int:
         """Full refresh: the fact becomes exactly ``rows``."""
@@ -77,10 +105,27 @@ class FactStore:
         def write(d: DataFrame) -> None:
             with_sale_month(d).write.mode("overwrite").partitionBy(PARTITION).parquet(self.path)
 
-        return counted_write(rows, write)
+        written = counted_write(rows, write)
+        self._write_marks(month_marks(self._stored()))
+        return written
 
     def mark(self) -> dt.datetime | None:
-        return high_water_mark(self.read()) if path_exists(self.spark, self.path) else None
+        """The fact's largest ``loaded_at``, or None for a missing or empty fact.
+
+        Read from the month marks file; when the file is missing (a fact written
+        before marks were kept) it is rebuilt by one scan. While a swap is
+        unfinished the swapped months may be ahead of the file, so the fact is
+        scanned instead.
+        """
+        if not path_exists(self.spark, self.path):
+            return None
+        if self.swap_pending():
+            return high_water_mark(self.read())
+        marks = self._read_marks()
+        if marks is None:
+            marks = month_marks(self._stored())
+            self._write_marks(marks)
+        return max((dt.datetime.fromisoformat(v) for v in marks.values()), default=None)
 
     def _pending_staging(self) -> str | None:
         """The staging copy of an upsert that was staged but not yet swapped in, if any."""
@@ -120,6 +165,12 @@ class FactStore:
             .partitionBy(PARTITION)
             .parquet(self.path)
         )
+        # The swapped months were rewritten whole from the staging copy, so their
+        # marks come from it; a crash before the done record redoes this update.
+        marks = self._read_marks()
+        if marks is not None:
+            marks.update(month_marks(staged))
+            self._write_marks(marks)
         write_text_file(self.spark, self._done_marker, json.dumps({"staging": staging}))
         if staging in self._staged_here:
             remove_own_path(self.spark, staging)
@@ -134,7 +185,7 @@ class FactStore:
         with the delta's keys. The result has one value per calendar month.
         """
         keys = delta.select("sale_id").distinct()
-        stored = self.spark.read.schema(STORED_SCHEMA).parquet(self.path) if path_exists(self.spark, self.path) else None
+        stored = self._stored() if path_exists(self.spark, self.path) else None
         months = delta.select(PARTITION)
         if stored is not None:
             months = months.unionByName(stored.select("sale_id", PARTITION).join(keys, "sale_id", "left_semi").select(PARTITION))

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 from decimal import Decimal
 
 import pytest
 
-from autoledger.operators.incremental import DuplicateDeltaKeys
+from autoledger.operators.incremental import DuplicateDeltaKeys, high_water_mark
 from autoledger.operators.staging import add_sales_keys, fact_rows, stage_sales
 from autoledger.schemas import RAW_SCHEMA
-from autoledger.sources.fact_store import FactStore
+from autoledger.sources.fact_store import FactStore, with_sale_month
+from autoledger.sources.files import read_text_file
 from tests.helpers import as_bag
 
 # Made-up landing rows for three loads. The second load re-sends the first sale of the
@@ -110,3 +112,51 @@ def test_a_delta_repeating_a_key_is_refused_whole(spark, scratch):
         fact.upsert(repeated)
     assert not fact.swap_pending()
     assert as_bag(fact.read().collect()) == before
+
+
+def scanned_mark(fact: FactStore):
+    return high_water_mark(fact.read())
+
+
+def test_the_kept_mark_follows_replaced_rows_back_in_time(spark, scratch):
+    fact = store(spark, scratch)
+    _, _, third = all_loads(spark)
+    fact.replace(fact_rows(third))
+    assert fact.mark() == scanned_mark(fact) == dt.datetime(2024, 4, 1, 4, 0)
+    # The same sale sent again with an older load time replaces the newest row,
+    # so the mark moves back instead of keeping the larger of old mark and delta.
+    assert fact.upsert(fact_rows(keyed_load(spark, LOAD_3, TIMES[0])))
+    assert fact.mark() == scanned_mark(fact) == dt.datetime(2024, 2, 1, 4, 0)
+    marks = json.loads(read_text_file(spark, f"{fact.path}/_month_marks.json"))["months"]
+    assert marks == {"2024-03": "2024-02-01T04:00:00"}
+
+
+def test_the_kept_mark_equals_a_scan_after_every_load(spark, scratch):
+    fact = store(spark, scratch)
+    assert fact.mark() is None
+    for keyed in all_loads(spark):
+        fact.load_incremental(keyed)
+        assert fact.mark() == scanned_mark(fact)
+    assert fact.mark() == dt.datetime(2024, 4, 1, 4, 0)
+
+
+def test_a_fact_written_without_marks_gets_them_from_one_scan(spark, scratch):
+    fact = store(spark, scratch)
+    first, second, _ = all_loads(spark)
+    with_sale_month(fact_rows(first)).write.partitionBy("sale_month").parquet(fact.path)
+    assert read_text_file(spark, f"{fact.path}/_month_marks.json") is None
+    assert fact.mark() == dt.datetime(2024, 2, 1, 4, 0)
+    assert read_text_file(spark, f"{fact.path}/_month_marks.json") is not None
+    fact.upsert(fact_rows(second))
+    assert fact.mark() == scanned_mark(fact) == dt.datetime(2024, 3, 1, 4, 0)
+
+
+def test_an_unfinished_swap_reads_the_mark_of_the_fact_as_it_stands(spark, scratch):
+    fact = store(spark, scratch)
+    first, _, third = all_loads(spark)
+    fact.replace(fact_rows(first))
+    fact.stage_upsert(fact_rows(third))
+    assert fact.swap_pending()
+    assert fact.mark() == dt.datetime(2024, 2, 1, 4, 0)
+    assert fact.recover()
+    assert fact.mark() == scanned_mark(fact) == dt.datetime(2024, 4, 1, 4, 0)
