@@ -36,7 +36,7 @@ from autoledger.operators.incremental import (
 from pyspark.sql.types import StringType, StructField, StructType
 
 from autoledger.schemas import FACT_COLUMNS, FACT_SCHEMA
-from autoledger.sources.files import path_exists, read_text_file, remove_own_path, write_text_file
+from autoledger.sources.files import list_partition_values, path_exists, read_text_file, remove_own_path, write_text_file
 from autoledger.sources.tables import counted_write
 
 PARTITION = "sale_month"
@@ -127,32 +127,36 @@ class FactStore:
             self._write_marks(marks)
         return max((dt.datetime.fromisoformat(v) for v in marks.values()), default=None)
 
-    def _pending_staging(self) -> str | None:
-        """The staging copy of an upsert that was staged but not yet swapped in, if any."""
-        pending = read_text_file(self.spark, self._swap_marker)
-        if pending is None:
+    def _pending(self) -> dict | None:
+        """The marker of an upsert that was staged but not yet swapped in, if any."""
+        text = read_text_file(self.spark, self._swap_marker)
+        if text is None:
             return None
-        staging = json.loads(pending)["staging"]
+        pending = json.loads(text)
         done = read_text_file(self.spark, self._done_marker)
-        if done is not None and json.loads(done)["staging"] == staging:
+        if done is not None and json.loads(done)["staging"] == pending["staging"]:
             return None
-        return staging
+        return pending
 
     def swap_pending(self) -> bool:
         """True when a previous upsert staged its months but did not finish swapping them in."""
-        return self._pending_staging() is not None
+        return self._pending() is not None
 
     def recover(self) -> bool:
         """Finish an interrupted upsert from its complete staging copy; True if one was finished."""
-        staging = self._pending_staging()
-        if staging is None:
+        pending = self._pending()
+        if pending is None:
             return False
-        self._swap_in(staging)
+        self._swap_in(pending["staging"], pending["months"])
         return True
 
-    def _swap_in(self, staging: str) -> None:
+    def _swap_in(self, staging: str, months: list[str]) -> None:
         """Swap the staged months in, then record the swap as done.
 
+        A dynamic overwrite only replaces the months it writes rows for, so a
+        touched month the upsert left with no rows (its only keys came back
+        dated in another month) is overwritten with an empty frame.
+
         Redoing the swap is harmless (it rewrites the same months), so a crash
         before the done record only repeats it. A staging copy left by an
         earlier, interrupted process is kept; only this object's own copies are
@@ -165,11 +169,18 @@ class FactStore:
             .partitionBy(PARTITION)
             .parquet(self.path)
         )
+        staged_months = {m for (m,) in list_partition_values(self.spark, staging, [PARTITION])}
+        emptied = sorted(set(months) - staged_months)
+        for month in emptied:
+            empty = self.spark.createDataFrame([], FACT_SCHEMA)
+            empty.write.mode("overwrite").parquet(f"{self.path}/{PARTITION}={month}")
         # The swapped months were rewritten whole from the staging copy, so their
         # marks come from it; a crash before the done record redoes this update.
         marks = self._read_marks()
         if marks is not None:
             marks.update(month_marks(staged))
+            for month in emptied:
+                marks.pop(month, None)
             self._write_marks(marks)
         write_text_file(self.spark, self._done_marker, json.dumps({"staging": staging}))
         if staging in self._staged_here:

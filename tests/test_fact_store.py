@@ -8,6 +8,7 @@ import uuid
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from autoledger.operators.incremental import DuplicateDeltaKeys, high_water_mark
 from autoledger.operators.staging import add_sales_keys, fact_rows, stage_sales
@@ -160,3 +161,17 @@ def test_an_unfinished_swap_reads_the_mark_of_the_fact_as_it_stands(spark, scrat
     assert fact.mark() == dt.datetime(2024, 2, 1, 4, 0)
     assert fact.recover()
     assert fact.mark() == scanned_mark(fact) == dt.datetime(2024, 4, 1, 4, 0)
+
+
+def test_a_month_left_empty_by_an_upsert_is_emptied(spark, scratch):
+    fact = store(spark, scratch)
+    first, _, _ = all_loads(spark)
+    fact.replace(fact_rows(first))
+    # The only February sale comes back under the same key dated in March, so the
+    # upsert leaves February with no rows at all.
+    moved = fact_rows(first).where("customer_name = 'Cust C'").withColumn("sale_date", F.lit(dt.date(2024, 3, 10)))
+    assert fact.upsert(moved)
+    rows = fact.read().collect()
+    assert sorted(r.customer_name for r in rows) == ["Cust A", "Cust B", "Cust C"]
+    assert [r.sale_date for r in rows if r.customer_name == "Cust C"] == [dt.date(2024, 3, 10)]
+    assert fact.mark() == scanned_mark(fact)
