@@ -5,12 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from autoledger.llm import personal_data, vector_search
 from autoledger.llm.common import documents
 from autoledger.llm.exact_dedup import exact_duplicates
+from autoledger.llm.html_layout import render_pages
 from autoledger.llm.near_dedup import near_duplicates
+from autoledger.llm.secret_scan import find_secrets, span_text, train_ratios
 from autoledger.llm.source_mix import mix_sources
 from autoledger.llm.subword_dropout import encode_documents
 from autoledger.llm.toxicity import Model, toxicity, train
+from autoledger.llm.training_shards import write_training_shards
 
 TOXIC_FROM = 0.3
 
@@ -53,3 +57,53 @@ def exact_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its component over links of 85% shared shingles."""
     return near_duplicates(documents(spark, tables_dir), percent=85)
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets of every document: counts of the known formats, and all spans."""
+    docs = documents(spark, tables_dir)
+    found = find_secrets(docs, train_ratios(docs))
+
+    def count(kind: int) -> Column:
+        return F.size(F.filter("known", lambda s: s["kind"] == kind)).cast("long")
+
+    return found.select(
+        "doc_id",
+        count(0).alias("n_assign"),
+        count(1).alias("n_access"),
+        count(2).alias("n_hex"),
+        F.sha2(span_text(F.col("known")), 256).alias("base_sha256"),
+        span_text(F.concat("known", "random")).alias("spans"),
+    )
+
+
+def training_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents as fixed-length sequences in shards of one random training order, and their index."""
+    return write_training_shards(documents(spark, tables_dir))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector."""
+    vectors = spark.read.parquet(f"{tables_dir.rstrip('/')}/embeddings.parquet")
+    return vector_search.nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data of every document: counts of the known formats, and all spans."""
+    docs = documents(spark, tables_dir)
+    found = personal_data.find_personal_data(docs, personal_data.train_field(docs))
+
+    def count(kind: int) -> Column:
+        return F.size(F.filter("known", lambda s: s["kind"] == kind)).cast("long")
+
+    return found.select(
+        "doc_id",
+        *[count(k).alias(f"n_{name}") for k, name in enumerate(personal_data.KINDS)],
+        F.sha2(personal_data.span_text(F.col("known")), 256).alias("base_sha256"),
+        personal_data.span_text(F.concat("known", "added")).alias("spans"),
+    )
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Title and laid-out visible text of every web page."""
+    return render_pages(spark.read.parquet(f"{tables_dir.rstrip('/')}/pages.parquet"))
