@@ -1,8 +1,8 @@
 """Near duplicates by MinHash with tensored banding.
 
 A document is its set of distinct five-word shingles. Two small collections of MinHash bands are
-computed, and every pair of a band from the first and one from the second forms a table key: 16 bands
-of 3 hashes give 64 tables of 6 hashes from 48 MinHashes instead of 384. Documents that share a key are
+computed, and every pair of a band from the first and one from the second forms a table key: 20 bands
+of 3 hashes give 100 tables of 6 hashes from 60 MinHashes instead of 600. Documents that share a key are
 candidates. Candidates that hang together form a family, whose members are compared on their full sets
 in blocks of bounded size; only the links of a spanning forest leave a block, never all pairs.
 
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from autoledger.llm.common import connected_components, possible_members, row_key, text_slices, written
 
 SHINGLE_WORDS = 5
-BANDS = 8  # in each of the two collections
+BANDS = 10  # in each of the two collections
 BAND_HASHES = 3
 #: A block holds about this many sets, and this many bytes of text.
 BLOCK_SETS = 1500

@@ -28,7 +28,7 @@ ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-"
 #: Documents in the labelled sample (expected number; picked by a keyed hash of the id).
 SAMPLE_DOCUMENTS = 3_000
 #: Least mean log-likelihood ratio per step of a random string.
-LEAST_RATIO = 0.9
+LEAST_RATIO = 1.8
 _SPANS = "array<struct<start:int,end:int,kind:int,value:string>>"
 
 
@@ -82,17 +82,21 @@ def train_ratios(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> l
     counts = {(r.random, r.pair): r.n for r in pairs.groupBy("random", "pair").agg(F.count("*").alias("n")).collect()}
     size = len(ALPHABET)
 
-    def row(random: bool, a: str, extra: float) -> dict[str, float]:
-        seen = {b: counts.get((random, a + b), 0) + extra for b in ALPHABET}
-        total = sum(seen.values())
-        return {b: n / total for b, n in seen.items()}
-
+    def chances(random: bool, strength: float) -> dict[str, float]:
+        """P(second | first); pairs seen seldom take after how often the second character occurs at all."""
+        single = {b: 1 + sum(counts.get((random, a + b), 0) for a in ALPHABET) for b in ALPHABET}
+        total = sum(single.values())
+        found = {}
+        for a in ALPHABET:
+            row = strength + sum(counts.get((random, a + b), 0) for b in ALPHABET)
+            found |= {a + b: (counts.get((random, a + b), 0) + strength * single[b] / total) / row for b in ALPHABET}
+        return found
+
+    # A random string is half one like those of the sample, half a uniform one: other secrets use other characters.
+    random, word = chances(True, 1000.0), chances(False, 5.0)
     table = [0.0] * (128 * 128)
-    for a in ALPHABET:
-        # Random strings are close to uniform; few samples of them should not count for more than that.
-        random, word = row(True, a, 20.0), row(False, a, 0.2)
-        for b in ALPHABET:
-            table[128 * ord(a) + ord(b)] = math.log((random[b] + 1 / size) / 2) - math.log(word[b])
+    for pair, chance in random.items():
+        table[128 * ord(pair[0]) + ord(pair[1])] = math.log((chance + 1 / size) / 2) - math.log(word[pair])
     return table
 
 

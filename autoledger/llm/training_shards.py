@@ -1,14 +1,15 @@
 """Training-order shards: every sequence gets a place in one global random order, and shards follow it.
 
-Texts are cut into sequences of a fixed number of token ids. A keyed Feistel network permutes the
+The texts of each input split follow one another and are cut into sequences of a fixed number of token
+ids. A keyed Feistel network permutes the
 sequence numbers: it is a permutation of a power of four, and walking on until a number below the count
 comes out makes it one of exactly the sequences. So each place in the order can be worked out on its own,
 in both directions, without sorting random numbers. Sequences are dealt to shards by ranges of places and
 written one after the other with a fixed stride: place p is in shard p // per_shard at byte
 (p % per_shard) * stride, so a reader can stream, skip or resume at any step.
 
-Token ids are UTF-8 bytes, one byte each; 255 ends a text and 254 fills up its last sequence. Both never
-occur in UTF-8. A null text counts as empty and gives one sequence.
+Token ids are UTF-8 bytes, one byte each; 255 ends a text and 254 fills up the last sequence of a split.
+Both never occur in UTF-8. A null text counts as empty.
 """
 
 from __future__ import annotations
@@ -57,29 +58,39 @@ def places(numbers: np.ndarray, count: int, key: int, inverse: bool = False) ->
 
 
 def _sequences(starts: dict[int, int], count: int, key: int, tokens: int):
-    """Cut the texts of a partition and place their sequences; ``starts`` has its first sequence number."""
+    """Cut the texts of a split and place their sequences; ``starts`` has its first sequence number."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = None
+        number, rest, inside = None, b"", []  # the texts that the uncut rest belongs to
+
+        def placed(data: bytes, docs: list[list[int | None]]) -> pa.RecordBatch:
+            place = places(np.arange(number, number + len(docs)), count, key)
+            cut = [data[i : i + tokens] for i in range(0, len(data), tokens)]
+            return pa.RecordBatch.from_arrays(
+                [pa.array(place), pa.array(docs, pa.list_(pa.int64())), pa.array(cut, pa.binary())], ["place", "doc_ids", "tokens"]
+            )
+
         for batch in batches:
             for at in range(0, len(batch), 256):
                 piece = batch.slice(at, 256)
                 if number is None:
                     number = starts[piece.column("split")[0].as_py()]
-                ids, parts, data = [], [], []
+                stream, size, docs = [rest], len(rest), [inside]
                 for doc_id, text in zip(piece.column("doc_id").to_pylist(), piece.column("text").to_pylist()):
                     coded = (text or "").encode() + bytes([END])
-                    coded += bytes([FILL]) * (-len(coded) % tokens)
-                    cut = [coded[i : i + tokens] for i in range(0, len(coded), tokens)]
-                    ids += [doc_id] * len(cut)
-                    parts += range(len(cut))
-                    data += cut
-                place = places(np.arange(number, number + len(ids)), count, key)
-                number += len(ids)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids, pa.int64()), pa.array(parts, pa.int32()), pa.array(place), pa.array(data, pa.binary())],
-                    ["doc_id", "part", "place", "tokens"],
-                )
+                    if size == tokens * len(docs):
+                        docs.append([])
+                    docs[-1].append(doc_id)
+                    size += len(coded)
+                    docs += [[doc_id] for _ in range(-(-size // tokens) - len(docs))]
+                    stream.append(coded)
+                data, full = b"".join(stream), size // tokens
+                if full:
+                    yield placed(data[: full * tokens], docs[:full])
+                    number += full
+                rest, inside = data[full * tokens :], docs[full] if len(docs) > full else []
+        if rest:
+            yield placed(rest.ljust(tokens, bytes([FILL])), [inside])
 
     return rows
 
@@ -107,8 +118,8 @@ def _writer(folder: str, tokens: int, per_shard: int):
                         out = store.open_output_stream(draft)
                     out.write(b"".join(batch.column("tokens")[a:b].to_pylist()))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("part"), batch.column("place"), pa.array(shards.astype(np.int32)), pa.array(place % per_shard * tokens)],
-                ["doc_id", "part", "place", "shard", "offset"],
+                [batch.column("place"), pa.array(shards.astype(np.int32)), pa.array(place % per_shard * tokens), batch.column("doc_ids")],
+                ["place", "shard", "offset", "doc_ids"],
             )
         finish()
 
@@ -120,9 +131,9 @@ def write_training_shards(
 ) -> DataFrame:
     """Write the shards to ``folder`` (a new one in the shared folder by default) and return their index.
 
-    Columns: doc_id, part (of its text), place, shard, offset (bytes), folder. The shards are written
-    when the index is computed. ``docs`` must come straight from stored files: sequences are numbered
-    by the files' splits, which are read twice.
+    Columns: place, shard, offset (bytes), doc_ids (the texts in the sequence, in order), folder. The
+    shards are written when the index is computed. ``docs`` must come straight from stored files:
+    sequences are numbered by the files' splits, which are read twice.
     """
     spark = docs.sparkSession
     folder = folder or run_folder(spark, "shards")
@@ -130,13 +141,13 @@ def write_training_shards(
     store, root = pafs.FileSystem.from_uri(folder)
     store.create_dir(root, recursive=True)
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.spark_partition_id().alias("split"))
-    cut = F.floor(F.coalesce(F.octet_length("text"), F.lit(0)) / tokens) + 1
-    counts = {r.split: r.n for r in rows.groupBy("split").agg(F.sum(cut).alias("n")).collect()}
+    ids = F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)
+    counts = {r.split: r.n for r in rows.groupBy("split").agg(F.ceil(ids / tokens).alias("n")).collect()}
     order = sorted(counts)
     starts = dict(zip(order, np.cumsum([0] + [counts[s] for s in order]).tolist()))
     total = sum(counts.values())
-    placed = rows.mapInArrow(_sequences(starts, total, key, tokens), "doc_id long, part int, place long, tokens binary")
+    placed = rows.mapInArrow(_sequences(starts, total, key, tokens), "place long, doc_ids array<long>, tokens binary")
     shards = max(1, -(-total // per_shard))
     dealt = placed.repartition(shards, F.floor(F.col("place") / per_shard)).sortWithinPartitions("place")
-    index = dealt.mapInArrow(_writer(folder, tokens, per_shard), "doc_id long, part int, place long, shard int, offset long")
+    index = dealt.mapInArrow(_writer(folder, tokens, per_shard), "place long, shard int, offset long, doc_ids array<long>")
     return index.withColumn("folder", F.lit(folder))
