@@ -45,13 +45,13 @@ def key_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def build_car_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
     warehouse = _warehouse(spark, "car-dim")
-    build.replace_dimensions(warehouse, inputs.keyed(spark, tables_dir))
+    build.replace_car_dim(warehouse, inputs.keyed(spark, tables_dir))
     return warehouse.read("marts", CAR_DIM_TABLE, CAR_DIM_SCHEMA)
 
 
 def build_seller_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
     warehouse = _warehouse(spark, "seller-dim")
-    build.replace_dimensions(warehouse, inputs.keyed(spark, tables_dir))
+    build.replace_seller_dim(warehouse, inputs.keyed(spark, tables_dir))
     return warehouse.read("marts", SELLER_DIM_TABLE, SELLER_DIM_SCHEMA)
 
 

@@ -28,8 +28,6 @@ from pyspark.sql.types import DoubleType
 # Sales before this date train the price model; sales from it on are scored.
 PRICE_MODEL_CUTOFF = dt.date(2023, 1, 1)
 UNKNOWN = "(unknown)"
-# Ages at sale outside this range share the end buckets.
-MIN_AGE, MAX_AGE = -2, 15
 
 
 def _text(col: str) -> Column:
@@ -39,7 +37,7 @@ def _text(col: str) -> Column:
 def price_features(wide: DataFrame) -> DataFrame:
     """Model inputs derived from make, model, model year and sale date only."""
     sale_year = F.year("sale_date")
-    age = F.least(F.greatest(sale_year - F.col("car_year"), F.lit(MIN_AGE)), F.lit(MAX_AGE))
+    age = sale_year - F.col("car_year")
     months = F.months_between(F.col("sale_date"), F.lit(dt.date(2000, 1, 1))).cast(DoubleType())
     return wide.select(
         "*",
@@ -53,27 +51,33 @@ def price_features(wide: DataFrame) -> DataFrame:
 
 def price_pipeline() -> Pipeline:
     cats = ["_make_model", "_make", "_age"]
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in cats]
+    indexer = StringIndexer(inputCols=cats, outputCols=[f"{c}_i" for c in cats], handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{c}_i" for c in cats], outputCols=[f"{c}_v" for c in cats], handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[f"{c}_v" for c in cats] + ["_trend", "_age_num"], outputCol="_features")
     regression = LinearRegression(featuresCol="_features", labelCol="_label", predictionCol="_log_pred", regParam=1e-4)
-    return Pipeline(stages=indexers + [encoder, assembler, regression])
+    return Pipeline(stages=[indexer, encoder, assembler, regression])
 
 
 def sale_price_model(wide: DataFrame, cutoff: dt.date = PRICE_MODEL_CUTOFF) -> DataFrame:
-    """Fit on priced sales before ``cutoff``; predict every priced sale from ``cutoff`` on."""
-    priced = price_features(wide.where(F.col("sale_price").isNotNull() & (F.col("sale_price") > 0)))
-    train = priced.where(F.col("sale_date") < F.lit(cutoff)).withColumn("_label", F.log(F.col("sale_price").cast(DoubleType())))
+    """Fit on priced sales before ``cutoff``; predict every priced sale from ``cutoff`` on.
+
+    The label is the inverse hyperbolic sine of the price: a logarithm for usual prices that also
+    takes zero and negative ones (refunds).
+    """
+    priced = price_features(wide.where(F.col("sale_price").isNotNull()))
+    train = priced.where(F.col("sale_date") < F.lit(cutoff)).withColumn("_label", F.asinh(F.col("sale_price").cast(DoubleType())))
     test = price_features(wide.where(F.col("sale_price").isNotNull() & (F.col("sale_date") >= F.lit(cutoff))))
     model = price_pipeline().fit(train)
     scored = model.transform(test)
     return scored.select(
-        "sale_id", "sale_date", "sale_price", F.exp(F.col("_log_pred")).alias("predicted_price")
+        "sale_id", "sale_date", "sale_price", F.sinh(F.col("_log_pred")).alias("predicted_price")
     )
 
 
 # Months ahead that the revenue forecast covers.
 FORECAST_HORIZON = 6
+# Ridge penalty on the yearly trend and the month-of-year effects, against one unit per month of history.
+SHRINKAGE = 0.1
 FORECAST_SCHEMA = (
     "car_make string, month date, revenue_forecast double, lower double, upper double, "
     "history_months int, method string"
@@ -88,13 +92,14 @@ def series_forecaster(horizon: int = FORECAST_HORIZON):
     this package.
     """
 
+    penalty = SHRINKAGE
+
     def forecast_series(pdf):
-        """Forecast one make's monthly revenue: least squares on trend and month-of-year effects.
+        """Forecast one make's monthly revenue: ridge regression on trend and month-of-year effects.
 
-        The series is made dense (a month without sales has revenue 0). With two
-        years or more of history, month-of-year effects are fitted; with fewer
-        months, a trend only; with one or two months, their mean. The band is the
-        fitted residual spread (1.96 standard deviations).
+        The series is made dense (a month without sales has revenue 0). The same fit serves every
+        length of history: effects that few months support are shrunk towards none, so one month
+        alone forecasts its own level. The band is the fitted residual spread (1.96 standard deviations).
         """
         import numpy as np
         import pandas as pd
@@ -108,26 +113,16 @@ def series_forecaster(horizon: int = FORECAST_HORIZON):
         t = np.arange(n, dtype=float)
         future = pd.date_range(months[-1] + pd.offsets.MonthBegin(1), periods=horizon, freq="MS")
         tf = np.arange(n, n + horizon, dtype=float)
-        if n >= 24:
-            method = "trend+season"
-
-            def design(tt, dates):
-                season = np.zeros((len(tt), 11))
-                for i, d in enumerate(dates):
-                    if d.month > 1:
-                        season[i, d.month - 2] = 1.0
-                return np.column_stack([np.ones_like(tt), tt, season])
-
-            x, xf = design(t, months), design(tf, future)
-        elif n >= 3:
-            method = "trend"
-            x, xf = np.column_stack([np.ones_like(t), t]), np.column_stack([np.ones_like(tf), tf])
-        else:
-            method = "mean"
-            x, xf = np.ones((n, 1)), np.ones((horizon, 1))
-        coef, *_ = np.linalg.lstsq(x, y, rcond=None)
+
+        def design(tt, dates):
+            season = np.array([[float(d.month == m) for m in range(1, 13)] for d in dates])
+            return np.column_stack([np.ones_like(tt), tt / 12.0, season])
+
+        x, xf = design(t, months), design(tf, future)
+        shrink = np.diag([0.0] + [penalty] * 13)
+        coef = np.linalg.solve(x.T @ x + shrink, x.T @ y)
         fitted = x @ coef
-        spread = float(np.std(y - fitted)) if n > x.shape[1] else float(np.std(y))
+        spread = float(np.std(y - fitted))
         forecast = np.maximum(xf @ coef, 0.0)
         return pd.DataFrame(
             {
@@ -137,7 +132,7 @@ def series_forecaster(horizon: int = FORECAST_HORIZON):
                 "lower": np.maximum(forecast - 1.96 * spread, 0.0),
                 "upper": forecast + 1.96 * spread,
                 "history_months": n,
-                "method": method,
+                "method": "trend+season",
             }
         )
 

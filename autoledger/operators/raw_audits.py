@@ -21,7 +21,7 @@ from autoledger.operators.joins import lookup_join
 from autoledger.schemas import RAW_COLUMNS
 
 # Monthly landing file names: car_sales_data_{year}_{month}.csv, month not zero-padded.
-MONTH_FILE_PATTERN = r"^car_sales_data_([0-9]{4})_([0-9]{1,2})\.csv$"
+MONTH_FILE_PATTERN = r"^car_sales_data_([0-9]{4})_([1-9]|1[0-2])\.csv$"
 UNPARSED = "unparsed"
 
 

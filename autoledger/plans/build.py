@@ -40,10 +40,15 @@ def publish_staging(warehouse: Warehouse, raw: DataFrame) -> tuple[DataFrame, Da
 
 def replace_dimensions(warehouse: Warehouse, keyed: DataFrame) -> dict[str, int]:
     """Rebuild both dimensions from all keyed history."""
-    return {
-        CAR_DIM_TABLE: warehouse.replace(build_car_dim(keyed), "marts", CAR_DIM_TABLE),
-        SELLER_DIM_TABLE: warehouse.replace(build_seller_dim(keyed), "marts", SELLER_DIM_TABLE),
-    }
+    return {CAR_DIM_TABLE: replace_car_dim(warehouse, keyed), SELLER_DIM_TABLE: replace_seller_dim(warehouse, keyed)}
+
+
+def replace_car_dim(warehouse: Warehouse, keyed: DataFrame) -> int:
+    return warehouse.replace(build_car_dim(keyed), "marts", CAR_DIM_TABLE)
+
+
+def replace_seller_dim(warehouse: Warehouse, keyed: DataFrame) -> int:
+    return warehouse.replace(build_seller_dim(keyed), "marts", SELLER_DIM_TABLE)
 
 
 def refresh_fact(warehouse: Warehouse, keyed: DataFrame, full_refresh: bool = False) -> int:

@@ -79,8 +79,12 @@ class FactStore:
         return self.spark.read.schema(STORED_SCHEMA).parquet(self.path)
 
     def _read_marks(self) -> dict[str, str] | None:
+        """The stored marks; None when the file is missing or unreadable, and the fact must be scanned."""
         text = read_text_file(self.spark, self._marks_file)
-        return None if text is None else json.loads(text)["months"]
+        try:
+            return None if text is None else json.loads(text)["months"]
+        except (ValueError, KeyError, TypeError):
+            return None
 
     def _write_marks(self, marks: dict[str, str]) -> None:
         write_text_file(self.spark, self._marks_file, json.dumps({"months": marks}, sort_keys=True))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
@@ -63,13 +64,25 @@ def remove_own_path(spark: SparkSession, path: str) -> None:
 
 
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small marker file (progress records, commit markers)."""
-    fs, hpath = _fs_path(spark, path)
-    out = fs.create(hpath, True)
+    """Write a small marker file (progress records, commit markers).
+
+    It is written under another name and renamed over the old file, so a crash leaves either the old
+    text or the new one, never a part.
+    """
+    folder, name = path.rsplit("/", 1)
+    fs, draft = _fs_path(spark, f"{folder}/.{name}.{uuid.uuid4().hex[:8]}")
+    out = fs.create(draft, True)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    sc = spark.sparkContext
+    options = getattr(sc._jvm.org.apache.hadoop.fs, "Options$Rename")
+    overwrite = sc._gateway.new_array(options, 1)
+    overwrite[0] = options.OVERWRITE
+    target = fs.makeQualified(sc._jvm.org.apache.hadoop.fs.Path(path))
+    context = sc._jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), sc._jsc.hadoopConfiguration())
+    context.rename(fs.makeQualified(draft), target, overwrite)
 
 
 def read_text_file(spark: SparkSession, path: str) -> str | None:

@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import csv
 import datetime as dt
+import json
 import re
 from dataclasses import dataclass
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,14 +23,21 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from autoledger.functions.nulls import null_if_token
 from autoledger.operators.raw_audits import MONTH_FILE_PATTERN, month_file_name
 from autoledger.schemas import CSV_COLUMNS, CSV_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
-from autoledger.sources.files import list_file_names, list_partition_values, path_exists, read_first_line
-from autoledger.sources.tables import append_path
+from autoledger.sources.files import (
+    list_file_names,
+    list_partition_values,
+    path_exists,
+    read_first_line,
+    write_text_file,
+)
+from autoledger.sources.tables import append_path, counted_write
 
 CORRUPT = "_corrupt_record"
 CSV_OPTIONS: dict[str, str] = {"header": "true", "escape": '"', "quote": '"', "encoding": "UTF-8"}
 # The raw table is partitioned by load and file, so the loads it holds are known from
-# its folder names alone (see ``raw_loads``).
+# the names of its folders and records alone (see ``raw_loads``).
 RAW_PARTITIONS = ("load_time", "file_name")
+LOAD_RECORDS = "_loads"
 
 
 class LandingFileError(ValueError):
@@ -140,12 +149,25 @@ def validate_landing_files(spark: SparkSession, landing_dir: str, pattern: str =
 
 
 def raw_loads(spark: SparkSession, raw_path: str) -> list[tuple[str, str]]:
-    """``(load_time, file_name)`` of every file load in the raw table, from its folder layout.
+    """``(load_time, file_name)`` of every finished file load in the raw table, from its records.
 
-    No rows are read, so checking what is loaded costs the same however large
-    the raw table grows; a stream that asks before every file stays linear.
+    A record is one small file, written after the load's rows. No rows are read, so checking what is
+    loaded costs the same however large the raw table grows; a stream that asks before every file
+    stays linear.
     """
-    return list_partition_values(spark, raw_path, list(RAW_PARTITIONS))
+    names = list_file_names(spark, f"{raw_path.rstrip('/')}/{LOAD_RECORDS}", "*.json")
+    return sorted(tuple(unquote(part) for part in n.removesuffix(".json").split("&")) for n in names)
+
+
+def unfinished_loads(spark: SparkSession, raw_path: str) -> list[tuple[str, str]]:
+    """Loads with rows or folders in the raw table but no record: a run stopped while writing them."""
+    return sorted(set(list_partition_values(spark, raw_path, list(RAW_PARTITIONS))) - set(raw_loads(spark, raw_path)))
+
+
+def _record_loads(spark: SparkSession, raw_path: str, loaded_at: str, checks: list[FileCheck]) -> None:
+    for check in checks:
+        name = f"{quote(loaded_at, safe='')}&{quote(check.source_file, safe='')}.json"
+        write_text_file(spark, f"{raw_path.rstrip('/')}/{LOAD_RECORDS}/{name}", json.dumps({"rows": check.records}))
 
 
 def loaded_file_names(spark: SparkSession, raw_path: str) -> set[str]:
@@ -164,10 +186,23 @@ def append_raw(df: DataFrame, raw_path: str) -> int:
     return append_path(df.select(*RAW_COLUMNS), raw_path, partition_by=list(RAW_PARTITIONS))
 
 
+def _redo_raw(df: DataFrame, raw_path: str) -> int:
+    """Write landing rows in place of what a stopped run has left of the same loads."""
+
+    def write(rows: DataFrame) -> None:
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*RAW_PARTITIONS).parquet(raw_path)
+
+    return counted_write(df.select(*RAW_COLUMNS), write)
+
+
 def read_raw(spark: SparkSession, raw_path: str) -> DataFrame:
     if not path_exists(spark, raw_path):
         return spark.createDataFrame([], RAW_SCHEMA)
-    return spark.read.schema(RAW_SCHEMA).parquet(raw_path).select(*RAW_COLUMNS)
+    rows = spark.read.schema(RAW_SCHEMA).parquet(raw_path).select(*RAW_COLUMNS)
+    for load_time, name in unfinished_loads(spark, raw_path):
+        rows = rows.where(~((F.col("load_time") == load_time) & (F.col("file_name") == name)))
+    return rows
 
 
 def load_files(
@@ -181,6 +216,9 @@ def load_files(
 ) -> int:
     """Validate, then read and append the named files in one scan; refuses all if any is invalid.
 
+    The load counts once its records are written. What a run that stopped before has left of it is
+    replaced when it is loaded again at the same time, and never read.
+
     ``checks`` passes results of ``validate_files`` that the caller already has
     for exactly these files, so they are not validated twice.
     """
@@ -192,7 +230,16 @@ def load_files(
     if bad:
         raise LandingFileError(", ".join(f"{c.source_file}: {c.status}" for c in bad))
     paths = [f"{landing_dir.rstrip('/')}/{n}" for n in names]
-    return append_raw(add_lineage(read_csv_strings(spark, paths, multi_line), loaded_at), raw_path)
+    rows = add_lineage(read_csv_strings(spark, paths, multi_line), loaded_at)
+    left = {name for time, name in unfinished_loads(spark, raw_path) if time == loaded_at} & set(names)
+    written = 0
+    if left:
+        written += _redo_raw(rows.where(F.col("file_name").isin(sorted(left))), raw_path)
+        rows = rows.where(~F.col("file_name").isin(sorted(left)))
+    if left != set(names):
+        written += append_raw(rows, raw_path)
+    _record_loads(spark, raw_path, loaded_at, checks)
+    return written
 
 
 def ingest_month(

@@ -14,7 +14,7 @@ from autoledger.operators.incremental import DuplicateDeltaKeys, high_water_mark
 from autoledger.operators.staging import add_sales_keys, fact_rows, stage_sales
 from autoledger.schemas import RAW_SCHEMA
 from autoledger.sources.fact_store import FactStore, with_sale_month
-from autoledger.sources.files import read_text_file
+from autoledger.sources.files import read_text_file, write_text_file
 from tests.helpers import as_bag
 
 # Made-up landing rows for three loads. The second load re-sends the first sale of the
@@ -175,3 +175,12 @@ def test_a_month_left_empty_by_an_upsert_is_emptied(spark, scratch):
     assert sorted(r.customer_name for r in rows) == ["Cust A", "Cust B", "Cust C"]
     assert [r.sale_date for r in rows if r.customer_name == "Cust C"] == [dt.date(2024, 3, 10)]
     assert fact.mark() == scanned_mark(fact)
+
+
+def test_a_torn_marks_file_is_rebuilt_by_a_scan(spark, scratch):
+    fact = store(spark, scratch)
+    fact.replace(fact_rows(all_loads(spark)[0]))
+    # As an interrupted write would leave it.
+    write_text_file(spark, f"{fact.path}/_month_marks.json", '{"months": {"2024-0')
+    assert fact.mark() == scanned_mark(fact)
+    assert json.loads(read_text_file(spark, f"{fact.path}/_month_marks.json"))["months"]

@@ -117,3 +117,11 @@ def test_labels(spark):
         whole_dollar_text("t"), thousands_text("n"), month_label("m"), one_decimal_text(F.col("x") / 1000000)
     ).first()
     assert tuple(row) == ("$1,234,568", "12,345", "April 2018", "12.4")
+
+
+def test_spellings_fold_whatever_the_place_of_a_sigma(spark):
+    from autoledger.functions.text import fold_spelling
+
+    names = [("ΝΙΚΟΣ",), ("νικοσ",), ("İpek  A",), ("ipek a",)]
+    folded = [r[0] for r in spark.createDataFrame(names, "n string").select(fold_spelling("n")).collect()]
+    assert folded == ["νικοσ", "νικοσ", "ipek a", "ipek a"]

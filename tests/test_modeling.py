@@ -41,7 +41,7 @@ def test_price_model_beats_the_car_median_baseline(spark, data_root):
     assert model_mae <= 0.9 * baseline
 
 
-def test_forecast_matches_a_direct_least_squares_fit(spark, small_dir):
+def test_forecast_matches_a_direct_fit(spark, small_dir):
     wide = inputs.wide(spark, small_dir)
     forecast = modeling.monthly_revenue_forecast(wide).toPandas()
     makes = wide.where(F.col("car_make").isNotNull()).select("car_make").distinct().count()
@@ -66,13 +66,21 @@ def test_forecast_matches_a_direct_least_squares_fit(spark, small_dir):
 
     def design(start: int, dates) -> np.ndarray:
         t = np.arange(start, start + len(dates), dtype=float)
-        season = np.array([[1.0 if d.month == m else 0.0 for m in range(2, 13)] for d in dates])
-        return np.column_stack([np.ones_like(t), t, season])
+        season = np.array([[1.0 if d.month == m else 0.0 for m in range(1, 13)] for d in dates])
+        return np.column_stack([np.ones_like(t), t / 12, season])
 
-    coef, *_ = np.linalg.lstsq(design(0, months), y, rcond=None)
+    # Ridge regression as least squares with one extra row per shrunk effect.
+    extra = np.sqrt(modeling.SHRINKAGE) * np.eye(14)[1:]
+    coef, *_ = np.linalg.lstsq(np.vstack([design(0, months), extra]), np.append(y, np.zeros(13)), rcond=None)
     future = pd.date_range(months[-1] + pd.offsets.MonthBegin(1), periods=modeling.FORECAST_HORIZON, freq="MS")
     expected = np.maximum(design(n, future) @ coef, 0.0)
     got = forecast[forecast.car_make == make].sort_values("month")
     assert [pd.Timestamp(m) for m in got.month] == list(future)
     assert got.revenue_forecast.to_numpy() == pytest.approx(expected, rel=1e-6, abs=1e-3)
     assert set(got.method) == {"trend+season"}
+
+
+def test_one_month_forecasts_its_own_level():
+    history = pd.DataFrame({"car_make": ["X"], "month": [dt.date(2024, 3, 1)], "revenue": [100.0]})
+    forecast = modeling.series_forecaster(3)(history)
+    assert forecast.revenue_forecast.tolist() == pytest.approx([100.0] * 3, rel=1e-6)

@@ -124,3 +124,19 @@ def test_landing_validation_and_backfill(spark, scratch):
     assert rows.where(F.col("commission_earned").isNull()).count() == 1  # so is the empty field
     assert rows.where(F.col("customer_name") == 'Smith, "Jr"').count() == 1
     assert landing.latest_load_time(spark, raw).isoformat(sep=" ") == T1
+
+
+def test_a_half_written_load_is_redone(spark, scratch):
+    raw, folder = f"{scratch}/raw", f"{scratch}/landing"
+    write_csv(folder, "car_sales_data_2024_1.csv", JANUARY)
+    landing.ingest_month(spark, folder, "2024-01-01", T1, raw)
+    whole = as_bag(landing.read_raw(spark, raw).collect())
+    assert len(whole) == len(JANUARY)
+    # As a crash before the end leaves it: some of the rows, and no record of the load.
+    stopped = f"{scratch}/stopped"
+    landing.append_raw(landing.read_raw(spark, raw).limit(1), stopped)
+    assert landing.loaded_file_names(spark, stopped) == set()
+    assert landing.read_raw(spark, stopped).count() == 0
+    assert landing.ingest_month(spark, folder, "2024-01-01", T1, stopped, skip_loaded=True) == len(JANUARY)
+    assert as_bag(landing.read_raw(spark, stopped).collect()) == whole
+    assert landing.ingest_month(spark, folder, "2024-01-01", T1, stopped, skip_loaded=True) == 0

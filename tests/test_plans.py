@@ -36,7 +36,8 @@ def test_no_row_at_a_time_python_in_staging_or_dashboard_plans(spark, small_dir)
         df.collect()  # the adaptive plan shows its final codegen stages once it has run
         plan = _plan(df)
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-        assert "isFinalPlan=true" in plan and "*(" in plan
+        # A plan without a shuffle is not adaptive.
+        assert ("isFinalPlan=true" in plan or "AdaptiveSparkPlan" not in plan) and "*(" in plan
 
 
 def test_dimension_lookups_are_broadcast_after_the_size_check(spark, small_dir):
