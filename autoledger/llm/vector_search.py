@@ -3,7 +3,9 @@
 The neighbour graph of a bounded sample is cut into parts of equal size with few edges between them, and
 a small classifier learns which part a vector belongs to. It puts every vector of the table into its most
 probable part, and sends each query to the several parts it finds most probable; their vectors are then
-ranked by the exact inner product. A part with very many vectors is searched in blocks.
+ranked by the exact inner product. How many parts that takes is measured on vectors that the classifier
+has not seen: few where the vectors form groups, most of them where they don't. A part with very many
+vectors is searched in blocks.
 
 Vectors that are null, zero, or hold null or non-finite components take no part.
 """
@@ -22,12 +24,10 @@ from autoledger.llm.common import written
 #: Vectors in the sample that the parts and the classifier are learned from.
 SAMPLE_VECTORS = 16_000
 NEIGHBOURS = 10
-#: Vectors per part that are aimed at, and the most parts the sample can tell apart.
-PART_VECTORS = 1000
-MOST_PARTS = 64
-#: A query goes to its most probable parts until they hold this probability together, and to at least so many.
-ENOUGH_PROBABILITY = 0.995
-LEAST_PARTS = 6
+#: Parts, as a power of two. The number is the same for every table, so a query's partial results don't multiply.
+LEVELS = 4
+#: A query goes to so many parts that this share of the neighbours of unseen vectors lies in them.
+LEAST_RECALL = 0.97
 #: Vectors and queries that one task holds at a time.
 BLOCK_VECTORS = 20_000
 BLOCK_QUERIES = 4_000
@@ -104,18 +104,34 @@ def _softmax(z: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=1, keepdims=True)
 
 
-def _routed(net: list[np.ndarray], queries: bool):
-    """Adds the parts of each vector: the most probable one, or for queries all that are worth a look."""
+def _ordered_parts(net: list[np.ndarray], x: np.ndarray) -> np.ndarray:
+    """The parts of each vector, the most probable first."""
+    return np.argsort(-(np.maximum(0, x @ net[0] + net[1]) @ net[2] + net[3]), axis=1, kind="stable")
+
+
+def learned_parts(x: np.ndarray, levels: int = LEVELS) -> tuple[list[np.ndarray], int]:
+    """The classifier for the sample ``x``, and the number of parts that a query has to visit.
+
+    A fifth of the sample is kept from the classifier to measure that number.
+    """
+    if len(x) < 10 * 2**levels:  # too few to learn from: one part
+        return [np.zeros((x.shape[1], 1), np.float32), np.zeros(1, np.float32), np.zeros((1, 1), np.float32), np.zeros(1, np.float32)], 1
+    near = neighbour_graph(x)
+    unseen = np.arange(len(x)) % 5 == 0
+    net = train_router(x[~unseen], balanced_parts(near, levels)[~unseen], 2**levels)
+    order = _ordered_parts(net, x)
+    place = np.argsort(order[unseen], axis=1)  # of each part in the vector's order
+    visits = np.take_along_axis(place, order[near[unseen], 0], axis=1)
+    return net, 1 + int(np.quantile(visits, LEAST_RECALL, method="higher"))
+
+
+def _routed(net: list[np.ndarray], count: int):
+    """Adds the ``count`` most probable parts of each vector."""
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
-                x = _units(np.stack(batch.vector))
-                p = _softmax(np.maximum(0, x @ net[0] + net[1]) @ net[2] + net[3])
-                order = np.argsort(-p, axis=1, kind="stable")
-                before = np.cumsum(np.take_along_axis(p, order, axis=1), axis=1) - np.take_along_axis(p, order, axis=1)
-                count = np.maximum((before < ENOUGH_PROBABILITY).sum(axis=1), LEAST_PARTS) if queries else np.ones(len(x), int)
-                yield batch.assign(parts=[o[:c].tolist() for o, c in zip(order, count)])
+                yield batch.assign(parts=_ordered_parts(net, _units(np.stack(batch.vector)))[:, :count].tolist())
 
     return rows
 
@@ -159,14 +175,11 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20) -> Data
     share = min(1.0, SAMPLE_VECTORS / max(1, total))
     sample = all_vectors.where(F.pmod(F.xxhash64(F.lit(7), "vec_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
     x = np.array([r.vector for r in sample.select("vector").toLocalIterator()], np.float64)
-    levels = int(np.log2(max(1, min(MOST_PARTS, total // PART_VECTORS, len(x) // 100))))
-    x = _units(x) if len(x) else np.zeros((1, 1), np.float32)
-    part = balanced_parts(neighbour_graph(x), levels) if levels else np.zeros(len(x), np.int64)
-    net = train_router(x, part, 2**levels)
+    net, visits = learned_parts(_units(x) if len(x) else np.zeros((1, 1), np.float32))
 
     schema = "vec_id long, vector array<double>, parts array<int>"
-    indexed = written(all_vectors.mapInPandas(_routed(net, False), schema).select("vec_id", "vector", F.col("parts")[0].alias("part")), "vector-parts")
-    asked = usable_vectors(queries).distinct().mapInPandas(_routed(net, True), schema)
+    indexed = written(all_vectors.mapInPandas(_routed(net, 1), schema).select("vec_id", "vector", F.col("parts")[0].alias("part")), "vector-parts")
+    asked = usable_vectors(queries).distinct().mapInPandas(_routed(net, visits), schema)
     asked = written(asked.select("vec_id", "vector", F.explode("parts").alias("part")), "query-parts")
     blocks = indexed.groupBy("part").agg(F.ceil(F.count("*") / BLOCK_VECTORS).cast("int").alias("blocks"))
     query_blocks = asked.groupBy("part").agg(F.ceil(F.count("*") / BLOCK_QUERIES).cast("int").alias("query_blocks"))
