@@ -164,7 +164,7 @@ def unfinished_loads(spark: SparkSession, raw_path: str) -> list[tuple[str, str]
     return sorted(set(list_partition_values(spark, raw_path, list(RAW_PARTITIONS))) - set(raw_loads(spark, raw_path)))
 
 
-def _record_loads(spark: SparkSession, raw_path: str, loaded_at: str, checks: list[FileCheck]) -> None:
+def record_loads(spark: SparkSession, raw_path: str, loaded_at: str, checks: list[FileCheck]) -> None:
     for check in checks:
         name = f"{quote(loaded_at, safe='')}&{quote(check.source_file, safe='')}.json"
         write_text_file(spark, f"{raw_path.rstrip('/')}/{LOAD_RECORDS}/{name}", json.dumps({"rows": check.records}))
@@ -238,7 +238,7 @@ def load_files(
         rows = rows.where(~F.col("file_name").isin(sorted(left)))
     if left != set(names):
         written += append_raw(rows, raw_path)
-    _record_loads(spark, raw_path, loaded_at, checks)
+    record_loads(spark, raw_path, loaded_at, checks)
     return written
 
 
