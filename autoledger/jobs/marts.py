@@ -9,15 +9,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from autoledger.jobs import inputs
-from autoledger.operators.incremental import DuplicateDeltaKeys
+from autoledger.operators import marts
+from autoledger.operators.clean_publish import accepted_sales, clean_fact, covering_dimension, judge_pending
+from autoledger.operators.clean_publish import commission_payout as payout_by_seller
+from autoledger.operators.incremental import DuplicateDeltaKeys, high_water_mark, pending_delta
+from autoledger.operators.quality import quality_report
 from autoledger.operators.staging import fact_rows
 from autoledger.plans import build
 from autoledger.schemas import (
     CAR_DIM_SCHEMA,
     CAR_DIM_TABLE,
     FACT_SCHEMA,
+    FACT_TABLE,
+    KEYED_VIEW,
     SELLER_DIM_SCHEMA,
     SELLER_DIM_TABLE,
+    STAGED_VIEW,
     WIDE_SCHEMA,
     WIDE_TABLE,
 )
@@ -86,6 +93,55 @@ def build_wide_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warehouse.read("marts", WIDE_TABLE, WIDE_SCHEMA)
 
 
+def full_refresh_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The wide table after rebuilding every layer from all raw rows, whatever was published before.
+
+    Check results are stored beside the marts and don't stop the run.
+    """
+    warehouse = _warehouse(spark, "full-refresh")
+    staged, keyed = build.publish_staging(warehouse, inputs.raw(spark, tables_dir))
+    build.replace_dimensions(warehouse, keyed)
+    build.refresh_fact(warehouse, keyed, full_refresh=True)
+    built = build.read_marts(warehouse)
+    build.publish_wide_table(warehouse, built[FACT_TABLE], built[CAR_DIM_TABLE], built[SELLER_DIM_TABLE])
+    warehouse.replace(quality_report({STAGED_VIEW: staged, KEYED_VIEW: keyed, **built}), "marts", "quality_report")
+    return warehouse.read("marts", WIDE_TABLE, WIDE_SCHEMA)
+
+
+def _judged_sales(spark: SparkSession, tables_dir: str, warehouse: Warehouse) -> DataFrame:
+    """The pending sales with the reason why a row is set aside, stored once for all later steps."""
+    delta = pending_delta(inputs.keyed(spark, tables_dir), high_water_mark(inputs.fact(spark, tables_dir)))
+    warehouse.replace(judge_pending(delta), "intermediate", "pending_sales")
+    return warehouse.read("intermediate", "pending_sales")
+
+
+def publish_clean_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fact brought up to date with every pending load, without the rows that would fail the checks.
+
+    Rows set aside go to the ``quarantine`` table with their reason; both dimensions gain the cars and
+    sellers of the accepted rows, and the wide table is replaced.
+    """
+    warehouse = _warehouse(spark, "clean-sales")
+    judged = _judged_sales(spark, tables_dir, warehouse)
+    warehouse.replace(judged.where("reason is not null"), "marts", "quarantine")
+    accepted = accepted_sales(judged)
+    build.fact_store(warehouse).replace(clean_fact(inputs.fact(spark, tables_dir), accepted))
+    usable = judged.where("reason is null")
+    cars = covering_dimension(inputs.car_dim(spark, tables_dir), marts.build_car_dim(usable), "car_id")
+    sellers = covering_dimension(inputs.seller_dim(spark, tables_dir), marts.build_seller_dim(usable), "sales_person_id")
+    warehouse.replace(cars.select(*CAR_DIM_SCHEMA.names), "marts", CAR_DIM_TABLE)
+    warehouse.replace(sellers.select(*SELLER_DIM_SCHEMA.names), "marts", SELLER_DIM_TABLE)
+    published = build.read_marts(warehouse)
+    build.publish_wide_table(warehouse, published[FACT_TABLE], published[CAR_DIM_TABLE], published[SELLER_DIM_TABLE])
+    return published[FACT_TABLE]
+
+
+def commission_payout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each seller is owed once the pending loads are published: new sales and corrections."""
+    judged = _judged_sales(spark, tables_dir, _warehouse(spark, "payout"))
+    return payout_by_seller(inputs.fact(spark, tables_dir), accepted_sales(judged))
+
+
 # Reference SQL (DuckDB) for staged and keyed rows: the layouts are matched by
 # shape, rebuilt as ISO text and validated by a cast, in the same priority order.
 _TOKENS = "('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '<NA>', '#N/A')"
@@ -172,3 +228,43 @@ INCREMENTAL_FACT_LOAD_SQL = KEYED_SQL + """
 )
 SELECT * FROM merged WHERE NOT (SELECT b FROM blocked)
 """
+FULL_REFRESH_RUN_SQL = KEYED_SQL + """
+SELECT sale_id, sale_date, customer_name, comm_rate, comm_earned, sale_price,
+       car_make, car_model, car_year, sales_person AS sales_person_name, loaded_at
+FROM keyed
+"""
+_ACCEPTED_SQL = KEYED_SQL + """
+, pending AS (
+    SELECT DISTINCT sale_id, sales_person_id, car_id, sale_date, customer_name, sale_price, comm_rate, comm_earned,
+           loaded_at, sales_person
+    FROM keyed
+    WHERE ((SELECT max(loaded_at) FROM car_sales_fact) IS NULL OR loaded_at > (SELECT max(loaded_at) FROM car_sales_fact))
+      AND sales_person IS NOT NULL AND customer_name IS NOT NULL AND car_make IS NOT NULL AND car_model IS NOT NULL
+      AND car_year IS NOT NULL AND sale_price IS NOT NULL
+), agreed AS (
+    SELECT * FROM pending QUALIFY count(*) OVER (PARTITION BY sale_id, loaded_at) = 1
+), accepted AS (
+    SELECT * FROM agreed QUALIFY row_number() OVER (PARTITION BY sale_id ORDER BY loaded_at DESC NULLS LAST) = 1
+)
+"""
+PUBLISH_CLEAN_SALES_SQL = _ACCEPTED_SQL + """
+SELECT * EXCLUDE (sales_person) FROM accepted
+UNION ALL
+SELECT sale_id, sales_person_id, car_id, sale_date, customer_name, sale_price, comm_rate, comm_earned, loaded_at
+FROM car_sales_fact WHERE sale_id IS NULL OR sale_id NOT IN (SELECT sale_id FROM accepted)
+"""
+COMMISSION_PAYOUT_SQL = _ACCEPTED_SQL + """
+, old AS (
+    SELECT sale_id, sum(coalesce(comm_earned, 0)) AS paid FROM car_sales_fact GROUP BY sale_id
+), each_sale AS (
+    SELECT a.sales_person_id, a.sales_person, coalesce(a.comm_earned, 0) AS earned, o.sale_id IS NULL AS is_new, o.paid
+    FROM accepted a LEFT JOIN old o USING (sale_id)
+)
+SELECT sales_person_id, any_value(sales_person) AS sales_person,
+       count(*) FILTER (is_new) AS new_sales,
+       coalesce(sum(earned) FILTER (is_new), 0)::DECIMAL(20,2) AS new_commission,
+       count(*) FILTER (NOT is_new) AS corrected_sales,
+       coalesce(sum(earned - paid) FILTER (NOT is_new), 0)::DECIMAL(20,2) AS adjustment,
+       sum(earned - coalesce(paid, 0))::DECIMAL(20,2) AS payable
+FROM each_sale GROUP BY sales_person_id
+"""

@@ -38,6 +38,9 @@ JOBS = [
     (marts.full_refresh_fact, marts.FULL_REFRESH_FACT_SQL),
     (marts.incremental_fact_load, marts.INCREMENTAL_FACT_LOAD_SQL),
     (marts.build_wide_table, marts.BUILD_WIDE_TABLE_SQL),
+    (marts.full_refresh_run, marts.FULL_REFRESH_RUN_SQL),
+    (marts.publish_clean_sales, marts.PUBLISH_CLEAN_SALES_SQL),
+    (marts.commission_payout, marts.COMMISSION_PAYOUT_SQL),
     (quality.quality_report, quality.QUALITY_REPORT_SQL),
     (quality.duplicate_sale_ids, quality.DUPLICATE_SALE_IDS_SQL),
     (quality.orphan_fact_keys, quality.ORPHAN_FACT_KEYS_SQL),
