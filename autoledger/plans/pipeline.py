@@ -4,8 +4,8 @@ Order: raw append (a file already in raw is skipped, so a restarted run never
 appends twice) -> staging and keyed views with their checks -> both
 dimensions and the fact upsert with their checks -> the wide table. An
 error-level check failure stops every later layer and leaves its tables as they
-were; warnings do not stop. The keyed frame feeds three marts, so it is
-persisted for the length of the build.
+were; warnings do not stop. The keyed history is not cached: each dimension and
+check scans only its own columns, and the fact only the loads after its mark.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from autoledger.operators import quality as Q
 from autoledger.operators.incremental import DuplicateDeltaKeys
+from autoledger.operators.staging import sample_for_ci
 from autoledger.plans import build
 from autoledger.schemas import (
     CAR_DIM_TABLE,
@@ -59,9 +60,14 @@ def monthly_run(
     run_date: str,
     loaded_at: str,
     until: str | None = None,
+    full_refresh: bool = False,
+    sample_rows: int | None = None,
 ) -> RunResult:
     """Run one month end to end (or up to and including step ``until``); returns the report of the checks that ran.
 
+    ``full_refresh`` builds the fact anew from every keyed row. With ``sample_rows``, for
+    continuous-integration runs, every layer is built from the same first raw rows.
+
     A fact write left unfinished by an earlier run (its new months staged but
     not swapped in) is completed first, from its staged copy.
     """
@@ -75,8 +81,9 @@ def monthly_run(
     if until == "ingest":
         return RunResult(empty, ["ingest"], None, ingested)
     raw = read_raw(spark, raw_path(warehouse))
+    if sample_rows is not None:
+        raw = sample_for_ci(raw, sample_rows).persist(StorageLevel.MEMORY_AND_DISK)
     staged, keyed = build.publish_staging(warehouse, raw)
-    keyed = keyed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         frames: dict[str, DataFrame] = {STAGED_VIEW: staged, KEYED_VIEW: keyed}
         early_rows = Q.quality_report(frames, Q.checks_of_layers({"staging", "intermediate"})).collect()
@@ -90,7 +97,7 @@ def monthly_run(
         done.append("dimensions")
         if until != "dimensions":
             try:
-                build.refresh_fact(warehouse, keyed)
+                build.refresh_fact(warehouse, keyed, full_refresh)
             except DuplicateDeltaKeys:
                 pass  # the fact stays as it was; the keyed uniqueness check has already reported the keys
             done.append("fact")
@@ -106,7 +113,8 @@ def monthly_run(
         done.append("wide")
         return RunResult(spark.createDataFrame(report_rows, REPORT_SCHEMA), done, None, ingested)
     finally:
-        keyed.unpersist()
+        if sample_rows is not None:
+            raw.unpersist()
 
 
 def order_report(report: DataFrame) -> DataFrame:

@@ -23,6 +23,7 @@ import json
 import uuid
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -213,16 +214,20 @@ class FactStore:
         key. Returns the staging folder, or None for an empty delta. The fact
         itself is not touched until ``recover`` swaps the copy in.
         """
-        delta = with_sale_month(delta)
-        if has_repeated_keys(delta):
-            raise DuplicateDeltaKeys("the delta holds a sale_id more than once; nothing was written")
-        months = self._touched_months(delta)
-        if not months:
-            return None
-        merged = with_sale_month(upsert_by_key(self.read_months(months), delta))
-        staging = f"{self.path}_staging/{uuid.uuid4().hex}"
-        self._staged_here.add(staging)
-        merged.write.mode("overwrite").partitionBy(PARTITION).parquet(staging)
+        # The delta is read four times below: for repeated keys, months, keys and rows.
+        delta = with_sale_month(delta).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            if has_repeated_keys(delta):
+                raise DuplicateDeltaKeys("the delta holds a sale_id more than once; nothing was written")
+            months = self._touched_months(delta)
+            if not months:
+                return None
+            merged = with_sale_month(upsert_by_key(self.read_months(months), delta))
+            staging = f"{self.path}_staging/{uuid.uuid4().hex}"
+            self._staged_here.add(staging)
+            merged.write.mode("overwrite").partitionBy(PARTITION).parquet(staging)
+        finally:
+            delta.unpersist()
         write_text_file(self.spark, self._swap_marker, json.dumps({"staging": staging, "months": months}))
         return staging
 

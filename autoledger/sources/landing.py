@@ -4,7 +4,8 @@ Monthly files are named ``car_sales_data_{year}_{month}.csv`` (month not
 zero-padded). Every column is read as a string with an explicit schema; an
 empty field or a missing-value token becomes NULL. A file whose header is not
 exactly the nine data column names, or that holds a record of another width or
-broken quoting, is refused before anything is written.
+broken quoting, is refused before anything is written. A quoted value may hold
+line breaks.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import datetime as dt
 import json
 import re
 from dataclasses import dataclass
+from functools import reduce
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -84,6 +86,7 @@ class FileCheck:
     source_file: str
     records: int | None
     status: str  # ok | header | malformed
+    multi_line: bool = False  # some quoted value holds a line break
 
 
 VALIDATION_SCHEMA = StructType(
@@ -95,17 +98,23 @@ VALIDATION_SCHEMA = StructType(
 )
 
 
-def validate_files(spark: SparkSession, folder: str, names: list[str], multi_line: bool = False) -> list[FileCheck]:
-    """Check each named file: header names and order, record width and quoting.
+def _quote_counts(spark: SparkSession, paths: list[str]) -> dict[str, tuple[int, int]]:
+    """Per file: its quote characters, and its lines with an odd number of them.
 
-    Widths are checked for all files in one distributed scan (records of the
-    wrong width are flagged by the parser); only the header line of each file is
-    read on its own.
+    Every quoted value has an even number in all, so an odd total means a quote that never closes, and
+    odd lines under an even total mean a value that goes on in the next line.
     """
-    if not names:
-        return []
-    paths = [f"{folder.rstrip('/')}/{n}" for n in names]
-    headers = {n: _header_of(spark, p) for n, p in zip(names, paths)}
+    lines = spark.read.text(paths).select(
+        F.col("_metadata.file_name").alias("name"), F.regexp_count("value", F.lit('"')).alias("quotes")
+    )
+    per_file = lines.groupBy("name").agg(F.sum("quotes").alias("quotes"), F.count_if(F.col("quotes") % 2 == 1).alias("odd"))
+    return {r["name"]: (r["quotes"], r["odd"]) for r in per_file.collect()}
+
+
+def _record_counts(spark: SparkSession, paths: list[str], multi_line: bool) -> dict[str, tuple[int, int]]:
+    """Per file: its data records, and how many of them the parser could not read."""
+    if not paths:
+        return {}
     schema = StructType(list(CSV_SCHEMA.fields) + [StructField(CORRUPT, StringType())])
     scan = (
         spark.read.schema(schema)
@@ -117,7 +126,7 @@ def validate_files(spark: SparkSession, folder: str, names: list[str], multi_lin
     )
     # One row per file: the per-file summary is bounded by the number of files. Every data
     # column is referenced (as a character total) so that each record is parsed in full.
-    stats = {
+    return {
         r["name"]: (r["records"], r["bad"])
         for r in scan.groupBy(F.col("_metadata.file_name").alias("name"))
         .agg(
@@ -127,17 +136,35 @@ def validate_files(spark: SparkSession, folder: str, names: list[str], multi_lin
         )
         .collect()
     }
+
+
+def validate_files(spark: SparkSession, folder: str, names: list[str]) -> list[FileCheck]:
+    """Check each named file: header names and order, record width and quoting.
+
+    All files are checked together: one scan of their lines counts quotes, one of their records finds
+    those of the wrong width. Only files with line breaks inside a value are then read unsplit, and only
+    the header line of each file is read on its own.
+    """
+    if not names:
+        return []
+    paths = {n: f"{folder.rstrip('/')}/{n}" for n in names}
+    headers = {n: _header_of(spark, p) for n, p in paths.items()}
+    quotes = _quote_counts(spark, list(paths.values()))
+    unclosed = {n for n, (total, _) in quotes.items() if total % 2}
+    multi_line = {n for n, (_, odd) in quotes.items() if odd} - unclosed
+    stats = _record_counts(spark, [p for n, p in paths.items() if n not in multi_line], False)
+    stats |= _record_counts(spark, [p for n, p in paths.items() if n in multi_line], True)
     checks = []
     for name in names:
         records, bad = stats.get(name, (0, 0))
         header = headers[name]
         if header != list(CSV_COLUMNS):
             status = "header"
-        elif bad:
+        elif bad or name in unclosed:
             status = "malformed"
         else:
             status = "ok"
-        checks.append(FileCheck(name, records, status))
+        checks.append(FileCheck(name, records, status, name in multi_line))
     return checks
 
 
@@ -211,10 +238,9 @@ def load_files(
     names: list[str],
     loaded_at: str,
     raw_path: str,
-    multi_line: bool = False,
     checks: list[FileCheck] | None = None,
 ) -> int:
-    """Validate, then read and append the named files in one scan; refuses all if any is invalid.
+    """Validate, then read and append the named files in one job; refuses all if any is invalid.
 
     The load counts once its records are written. What a run that stopped before has left of it is
     replaced when it is loaded again at the same time, and never read.
@@ -225,12 +251,16 @@ def load_files(
     if not names:
         return 0
     if checks is None or sorted(c.source_file for c in checks) != sorted(names):
-        checks = validate_files(spark, landing_dir, names, multi_line)
+        checks = validate_files(spark, landing_dir, names)
     bad = [c for c in checks if c.status != "ok"]
     if bad:
         raise LandingFileError(", ".join(f"{c.source_file}: {c.status}" for c in bad))
-    paths = [f"{landing_dir.rstrip('/')}/{n}" for n in names]
-    rows = add_lineage(read_csv_strings(spark, paths, multi_line), loaded_at)
+    parts = []
+    for multi_line in (False, True):
+        paths = [f"{landing_dir.rstrip('/')}/{c.source_file}" for c in checks if c.multi_line == multi_line]
+        if paths:
+            parts.append(read_csv_strings(spark, paths, multi_line))
+    rows = add_lineage(reduce(DataFrame.unionByName, parts), loaded_at)
     left = {name for time, name in unfinished_loads(spark, raw_path) if time == loaded_at} & set(names)
     written = 0
     if left:

@@ -4,23 +4,46 @@ Each micro-batch's rows are keyed and grouped by load time; its loads are
 applied in increasing load time with the incremental rules against the fact as
 it then stands, computed in one pass per batch. A load at or before the current mark adds nothing, which also makes a
 replayed batch harmless after a restart. A load that repeats a ``sale_id``
-stops the query with an error before it is applied. A load is assumed to be
-visible whole within one micro-batch (one file per load, or all of its files
-committed together).
+stops the query with an error before it is applied.
+
+A load of many files can be listed while it is being committed and so reach two
+micro-batches. The stream notes the newest load that it has applied beside its
+checkpoint; rows of that load in a later batch are added to it, although they
+are not after the mark.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import json
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from autoledger.operators.incremental import DuplicateDeltaKeys, applied_winners, replay_plan
 from autoledger.operators.staging import key_sales
 from autoledger.sources.fact_store import FactStore
+from autoledger.sources.files import read_text_file, write_text_file
 from autoledger.streaming.raw_stream import read_raw_stream
 
 
-def apply_loads(store: FactStore, batch: DataFrame) -> list[tuple]:
+OPEN_LOAD = "open_load.json"
+
+
+def _time(text: str | None) -> dt.datetime | None:
+    return None if text is None else dt.datetime.fromisoformat(text)
+
+
+def _refuse_rows_in_fact(store: FactStore, keyed: DataFrame, load: dt.datetime) -> None:
+    """Fail if the rest of ``load`` repeats a key of the part that the fact already has."""
+    first = store.read().where(F.col("loaded_at") == F.lit(load)).select("sale_id")
+    rest = keyed.where(F.col("loaded_at") == F.lit(load)).select("sale_id")
+    if not first.join(rest, "sale_id", "left_semi").isEmpty():
+        raise DuplicateDeltaKeys(f"load {load} repeats a sale_id; its later part was not applied")
+
+
+def apply_loads(store: FactStore, batch: DataFrame, batch_id: int, checkpoint: str) -> list[tuple]:
     """Apply the loads of a micro-batch in load-time order, in one pass; returns the per-load plan.
 
     The plan (one row per load) marks loads at or before the current mark as
@@ -31,10 +54,23 @@ def apply_loads(store: FactStore, batch: DataFrame) -> list[tuple]:
     if store.swap_pending():
         store.recover()
     keyed = key_sales(batch)
-    plan = replay_plan(keyed, store.mark()).persist()
+    note = f"{checkpoint.rstrip('/')}/{OPEN_LOAD}"
+    last = json.loads(read_text_file(store.spark, note) or "{}")
+    replayed = last.get("batch") == batch_id
+    # A replayed batch goes on with the load that was open when it first ran.
+    open_load = _time(last.get("before" if replayed else "newest"))
+    mark = store.mark()
+    resumed = open_load if open_load == mark else None
+    plan = replay_plan(keyed, mark, resumed).persist()
     try:
         outcome = [tuple(r) for r in plan.select("loaded_at", "status").collect()]
-        if any(status == "applied" for _, status in outcome):
+        applied = [t for t, status in outcome if status == "applied"]
+        if applied:
+            if resumed in applied and not replayed:
+                _refuse_rows_in_fact(store, keyed, resumed)
+            times = {"newest": max(applied), "before": open_load}
+            # Written before the upsert: a crash between the two repeats the batch from the same state.
+            write_text_file(store.spark, note, json.dumps({"batch": batch_id} | {k: t and t.isoformat() for k, t in times.items()}))
             store.upsert(applied_winners(keyed, plan))
         stopped = [t for t, status in outcome if status == "stopped"]
         if stopped:
@@ -55,7 +91,7 @@ def start_fact_upsert(
     store = FactStore(spark, fact_path)
     writer = read_raw_stream(spark, raw_dir).writeStream.option(
         "checkpointLocation", checkpoint
-    ).foreachBatch(lambda batch, _id: apply_loads(store, batch))
+    ).foreachBatch(lambda batch, batch_id: apply_loads(store, batch, batch_id, checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return writer.start()
 

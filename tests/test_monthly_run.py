@@ -8,6 +8,8 @@ import uuid
 
 from pyspark.sql import functions as F
 
+from autoledger.operators.incremental import pending_delta
+from autoledger.operators.staging import key_sales
 from autoledger.plans import build
 from autoledger.plans.pipeline import STEPS, monthly_run, raw_path
 from autoledger.schemas import CSV_COLUMNS, FACT_TABLE, WIDE_TABLE
@@ -140,3 +142,42 @@ def test_a_half_written_load_is_redone(spark, scratch):
     assert landing.ingest_month(spark, folder, "2024-01-01", T1, stopped, skip_loaded=True) == len(JANUARY)
     assert as_bag(landing.read_raw(spark, stopped).collect()) == whole
     assert landing.ingest_month(spark, folder, "2024-01-01", T1, stopped, skip_loaded=True) == 0
+
+
+def test_quoted_line_breaks_load_and_unclosed_quotes_are_refused(spark, scratch):
+    folder, raw = f"{scratch}/landing", f"{scratch}/raw"
+    # Made-up names: one with line breaks in its quotes, as a pasted address gives.
+    broken_name = 'Cust "A"\nof Leeds\nand York'
+    write_csv(folder, "car_sales_data_2024_1.csv", [JANUARY[0][:2] + (broken_name,) + JANUARY[0][3:], JANUARY[1]])
+    write_csv(folder, "car_sales_data_2024_2.csv", FEBRUARY)
+    for month, place in ((3, 0), (4, 4), (5, 8)):  # a quote that never closes in the first, a middle and the last field
+        fields = list(FEBRUARY[0])
+        fields[place] = '"' + fields[place]
+        with open(f"{folder}/car_sales_data_2024_{month}.csv", "w", encoding="utf-8") as out:
+            out.write(",".join(CSV_COLUMNS) + "\n" + ",".join(fields) + "\n")
+    checks = {r.source_file: (r.records, r.status) for r in landing.validate_landing_files(spark, folder).collect()}
+    assert checks["car_sales_data_2024_1.csv"] == (2, "ok")
+    assert checks["car_sales_data_2024_2.csv"] == (3, "ok")
+    assert [checks[f"car_sales_data_2024_{m}.csv"][1] for m in (3, 4, 5)] == ["malformed"] * 3
+    assert landing.backfill_months(spark, folder, raw, T1, end=dt.date(2024, 2, 1)) == 5
+    assert landing.read_raw(spark, raw).where(F.col("customer_name") == broken_name).count() == 1
+
+
+def test_the_delta_reads_only_loads_after_the_mark(spark, scratch):
+    folder, raw = landing_folder(scratch), f"{scratch}/raw"
+    landing.ingest_month(spark, folder, "2024-01-01", T1, raw)
+    landing.ingest_month(spark, folder, "2024-02-01", T2, raw)
+    delta = pending_delta(key_sales(landing.read_raw(spark, raw)), dt.datetime.fromisoformat(T1))
+    files = delta._jdf.queryExecution().executedPlan().toString()
+    assert "load_time" in files.split("PartitionFilters: [")[1].split("]")[0]
+    assert delta.count() == 3
+
+
+def test_a_sample_run_builds_every_layer_from_the_same_rows(spark, scratch):
+    folder = landing_folder(scratch)
+    warehouse = Warehouse(spark, f"{scratch}/wh")
+    result = monthly_run(spark, warehouse, folder, "2024-01-01", T1, sample_rows=2, full_refresh=True)
+    assert result.layers_built == list(STEPS) and result.rows_ingested == 4
+    # The first two raw rows by date text.
+    names = sorted(r.customer_name for r in warehouse.read("marts", WIDE_TABLE).collect())
+    assert names == ["Cust A", 'Smith, "Jr"']
