@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from autoledger.jobs import inputs
 from autoledger.operators import analytics as A
 from autoledger.operators import approx, modeling
+from autoledger.operators.customer_match import matched_customers
 from autoledger.plans.build import publish_wide_table
 from autoledger.plans.dashboard import dashboard_view
 from autoledger.session import run_folder
@@ -131,6 +133,16 @@ def repeat_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.repeat_customers(inputs.wide(spark, tables_dir))
 
 
+def match_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spellings that belong to one customer, with purchases counted over the published sales.
+
+    Names that only raw rows have so far take part with no purchases.
+    """
+    published = inputs.fact(spark, tables_dir).select("customer_name", F.lit(1).alias("purchases"))
+    delivered = inputs.raw(spark, tables_dir).select("customer_name", F.lit(0).alias("purchases"))
+    return matched_customers(published.unionByName(delivered))
+
+
 # Reference SQL (DuckDB) stating what each dashboard job returns with default parameters.
 KPI_SELECT = """
     coalesce(sum(sale_price), 0)::DECIMAL(22,2) AS total_sales,
