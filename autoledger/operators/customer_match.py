@@ -66,7 +66,7 @@ def matched_customers(sales: DataFrame) -> DataFrame:
     """Every spelling of the customers that have more than one.
 
     ``sales`` has customer_name and purchases (a count; rows of one name are added up). Columns: customer
-    (the most common spelling), spelling, purchases, customer_purchases, and matched_by: ``words`` when the
+    (the most common spelling, of equals the shortest), spelling, purchases, customer_purchases, and matched_by: ``words`` when the
     spelling has the words of ``customer``, else ``letter``. Names without letters or digits are left out.
     """
     spelled = sales.groupBy(F.trim("customer_name").alias("spelling")).agg(F.sum("purchases").alias("purchases"))
@@ -75,7 +75,7 @@ def matched_customers(sales: DataFrame) -> DataFrame:
     placed = spelled.join(_main_names(names), "words", "left").withColumn("main_words", F.coalesce("main_words", "words"))
     customers = placed.groupBy("main_words").agg(
         # The name that others lead to gives the customer's spelling.
-        F.max_by("spelling", F.struct(F.col("words") == F.col("main_words"), "purchases", "spelling")).alias("customer"),
+        F.max_by("spelling", F.struct(F.col("words") == F.col("main_words"), "purchases", -F.length("spelling"), "spelling")).alias("customer"),
         F.sum("purchases").alias("customer_purchases"),
         F.count("*").alias("spellings"),
     ).where("spellings > 1")
