@@ -132,3 +132,20 @@ def test_mix_reaches_its_targets_and_repeats(spark):
         assert sum(r.taken for r in own) == pytest.approx(own[0].target, rel=0.02, abs=3)
     mixed = mixed_documents(docs)
     assert mixed.columns == docs.columns and mixed.count() == sum(r.copies for r in got)
+
+
+def test_mix_passes_over_documents_that_do_not_fit(spark):
+    rnd = random.Random(5)
+    for seed in range(2):
+        rows = [(i, "w " * rnd.randint(5, 60), f"s{i % 3}") for i in range(300)]
+        rows += [(1000 + i, "w " * 1100, f"s{i}") for i in range(3)]  # a quarter of its source's words
+        rows += [(2000 + i, "w " * 50, f"s{i % 3}") for i in range(9) for _ in range(2)]  # repeated rows
+        docs = _docs(spark, rows)
+        got = mix_sources(docs, seed=seed, share=1.1).collect()
+        assert len(got) == len(rows)
+        for source in ("s0", "s1", "s2"):
+            own = [r for r in got if r.source == source]
+            assert sum(r.taken for r in own) == pytest.approx(own[0].target, rel=0.005)
+        copies = {r.doc_id: r.copies for r in got}
+        mixed = [r.doc_id for r in mixed_documents(docs, seed=seed, share=1.1).select("doc_id").collect()]
+        assert sorted(mixed) == sorted(i for i, _, _ in rows for _ in range(copies[i]))
