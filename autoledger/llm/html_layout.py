@@ -38,6 +38,8 @@ CLOSES = {
     "option": ({"option"}, {"select"}),
     "body": ({"head"}, set()),
 }
+#: What may stand in the head; anything else ends it.
+IN_HEAD = frozenset("title meta link base basefont bgsound script style noscript noframes template".split())
 CELL_GAP = "  "
 #: Elements nested deeper than this are read as siblings, as browsers do.
 DEEPEST = 400
@@ -75,6 +77,10 @@ class TreeBuilder(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ("html", "body") and any(n.tag == tag for n in self.open[1:]) or tag == "html":
             return
+        if self.open[-1].tag == "head" and tag not in IN_HEAD:
+            if tag == "head":
+                return
+            self.open.pop()
         if tag in BLOCKS:
             self._close({"p"}, {"td", "th", "table", "li", "div"} if tag != "p" else {"td", "th", "table"})
         if tag in CLOSES:
@@ -92,6 +98,8 @@ class TreeBuilder(HTMLParser):
         self._close({tag}, {"td", "th", "table"} if tag not in ("table", "tr", "tbody", "thead", "tfoot", "td", "th", "body", "html") else set())
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1].tag == "head" and data.strip(" \t\n\r\f"):
+            self.open.pop()
         self.open[-1].parts.append(data)
 
 

@@ -142,6 +142,8 @@ def test_repeated_numbers_share_their_label(spark):
         ("<table><tr><th>Name<th>Qty<tr><td>apple<td>3<tr><td>kiwi fruit<td>12</table>", "Name        Qty\napple       3\nkiwi fruit  12"),
         ("a<div hidden>no</div><script>if (a<b) x</script><div style='display: none'>no</div>b", "ab"),
         ("<pre>a\n  b</pre>c &amp; d", "a\n  b\n\nc & d"),
+        ("<head><title>T</title><p>Text", "Text"),
+        ("<html><head>\n<meta charset=utf-8><style>p {}</style><title>T</title>\nText <b>on</b></head><body>x", "Text on\nx"),
         ("</p></div><b>x", "x"), (None, ""), ("", ""), ("<div>" * 3000 + "deep", "deep"),
     ],
 )
