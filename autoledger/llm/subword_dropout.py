@@ -2,13 +2,14 @@
 
 A word starts as single characters; of all adjacent pairs that form a piece of the vocabulary, the one
 with the best score is merged first (the leftmost of equals), until none is left. Under dropout each
-candidate merge is skipped with a given probability. Each occurrence of a word draws one of VARIANTS
-patterns by a keyed hash of its document and place, and the pattern decides by keyed hash of the
-candidate's place and piece: the same seed always gives the same pieces, another seed gives others.
+candidate merge is skipped with a given probability, drawn anew for each occurrence of a word by a keyed
+hash of the document, the word's place and the candidate's place and piece: the same seed always gives
+the same pieces, another seed gives others.
 Characters outside the vocabulary become byte pieces, so every text decodes to itself.
 
-New words are merged side by side in numpy, one merge of every word at a time; a worker remembers the
-pieces of the words (and patterns) that it has seen.
+Words are merged side by side in numpy, one merge of every word at a time. A worker remembers the pieces
+of the words that it has seen and the candidates that led to them. They hold for every occurrence that
+skips none of these candidates; the others are merged on their own.
 
 A null text counts as empty and has no pieces. With a dropout of 0 the pieces are those of the
 ``sentencepiece`` library, except that a literal U+2581, which marks spaces, is written as bytes.
@@ -22,15 +23,13 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SPACE = "▁"
 #: Characters encoded together; a longer text comes alone.
 SLICE_CHARS = 2_000_000
-#: Dropout patterns of a word. More give more variety and more words to merge.
-VARIANTS = 4
-#: Words whose pieces a worker remembers.
+#: Words whose pieces a worker remembers, with eight merge candidates each on average.
 REMEMBERED = 1_500_000
 _NONE = np.int32(1 << 30)  # the rank of a pair that is no piece
 
@@ -41,12 +40,23 @@ def _hash(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+def _skipped(keys: np.ndarray, candidates: np.ndarray, limit: np.uint64) -> np.ndarray:
+    """Whether dropout skips each candidate merge in the occurrence with the key beside it."""
+    return _hash(keys ^ candidates) >> np.uint64(32) < limit
+
+
+def _ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its count, one range after the other."""
+    return np.repeat(starts - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
+
+
 class _Memory:
-    """The pieces of words already merged, by the words' 64-bit keys in order."""
+    """Pieces and merge candidates of words merged without dropout, by the words' 64-bit keys in order."""
 
     def __init__(self) -> None:
-        self.keys, self.starts, self.counts = np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
-        self.pieces = np.empty(0, np.int32)
+        self.keys = np.empty(0, np.uint64)
+        self.starts, self.counts, self.tried_starts, self.tried_counts = np.empty((4, 0), np.int64)
+        self.pieces, self.tried = np.empty(0, np.int32), np.empty(0, np.uint64)
 
     def find(self, words: np.ndarray) -> np.ndarray:
         if not len(self.keys):
@@ -54,14 +64,16 @@ class _Memory:
         at = np.minimum(np.searchsorted(self.keys, words), len(self.keys) - 1)
         return np.where(self.keys[at] == words, at, -1)
 
-    def add(self, words: np.ndarray, pieces: np.ndarray, counts: np.ndarray) -> None:
-        starts = len(self.pieces) + np.cumsum(counts) - counts
+    def add(self, words: np.ndarray, pieces: np.ndarray, counts: np.ndarray, tried: np.ndarray, tried_counts: np.ndarray) -> None:
         keys = np.concatenate([self.keys, words])
         order = np.argsort(keys, kind="stable")
         self.keys = keys[order]
-        self.starts = np.concatenate([self.starts, starts])[order]
+        self.starts = np.concatenate([self.starts, len(self.pieces) + np.cumsum(counts) - counts])[order]
         self.counts = np.concatenate([self.counts, counts])[order]
+        self.tried_starts = np.concatenate([self.tried_starts, len(self.tried) + np.cumsum(tried_counts) - tried_counts])[order]
+        self.tried_counts = np.concatenate([self.tried_counts, tried_counts])[order]
         self.pieces = np.concatenate([self.pieces, pieces])
+        self.tried = np.concatenate([self.tried, tried])
 
 
 class Encoder:
@@ -92,7 +104,7 @@ class Encoder:
         self.rank[order] = np.arange(len(order))
         pairs = {(ids[p[:k]], ids[p[k:]]): i for p, i in ids.items() for k in range(1, len(p)) if p[:k] in ids and p[k:] in ids}
         self._hash_pairs(pairs)
-        self.remembered: dict[tuple[float, int], _Memory] = {}
+        self.remembered = _Memory()
 
     def _hash_pairs(self, pairs: dict[tuple[int, int], int]) -> None:
         """An open hash table of the pairs, as arrays, with the probes that the longest chain needs."""
@@ -144,33 +156,45 @@ class Encoder:
         inner = np.arange(len(chars)) - np.repeat(starts, sizes)
         words = np.add.reduceat((chars.astype(np.uint64) + np.uint64(1)) * powers[inner], starts)
         text = np.searchsorted(begins, starts, "right") - 1
-        if dropout:
-            place = (starts - begins[text]).astype(np.uint64)
-            draw = _hash(keys[text] ^ _hash(place + np.uint64(seed) * np.uint64(0xA24BAED4963EE407)))
-            words = _hash(words) + draw % np.uint64(VARIANTS) * np.uint64(0x9FB21C651E98DF25)
         words, sample, inverse = np.unique(words, return_index=True, return_inverse=True)
 
-        known = self.remembered.get((dropout, seed))
-        if known is None or len(known.keys) > REMEMBERED:
-            known = _Memory()
-            self.remembered = {(dropout, seed): known}
+        if len(self.remembered.keys) > REMEMBERED or len(self.remembered.tried) > 8 * REMEMBERED:
+            self.remembered = _Memory()
+        known = self.remembered
         slots = known.find(words)
         new = np.flatnonzero(slots < 0)
         if len(new):
             at, size = starts[sample[new]], sizes[sample[new]]
-            own = np.cumsum(size) - size
-            copied = chars[np.repeat(at - own, size) + np.arange(size.sum())]
-            limit = np.uint64(min(dropout, 1.0) * 2.0**32)
-            known.add(words[new], *self._segment(copied, own, size, _hash(words[new] + np.uint64(seed)), limit))
+            tried: list[tuple[np.ndarray, np.ndarray]] = []
+            pieces, count = self._segment(chars[_ranges(at, size)], np.cumsum(size) - size, size, None, np.uint64(0), tried)
+            word, candidate = (np.concatenate(x) for x in zip(*tried))
+            known.add(words[new], pieces, count, candidate[np.argsort(word, kind="stable")], np.bincount(word, minlength=len(new)))
             slots = known.find(words)
         slots = slots[inverse]
-        count = known.counts[slots]
-        ends = np.cumsum(count)
-        flat = known.pieces[np.repeat(known.starts[slots] - (ends - count), count) + np.arange(count.sum())]
-        return np.split(flat, np.concatenate([[0], ends])[np.searchsorted(starts, begins[1:-1])])
-
-    def _segment(self, chars, starts, sizes, keys, limit) -> tuple[np.ndarray, np.ndarray]:
-        """(piece ids of all words one after the other, number of pieces of each word)."""
+        begin, count, pieces = known.starts[slots], known.counts[slots], known.pieces
+        if dropout:
+            place = (starts - begins[text]).astype(np.uint64)
+            draw = _hash(keys[text] ^ _hash(place + np.uint64(seed) * np.uint64(0xA24BAED4963EE407)))
+            limit = np.uint64(min(dropout, 1.0) * 2.0**32)
+            tries = known.tried_counts[slots]
+            skipped = _skipped(np.repeat(draw, tries), known.tried[_ranges(known.tried_starts[slots], tries)], limit)
+            own = np.unique(np.repeat(np.arange(len(slots)), tries)[skipped])
+            if len(own):
+                size = sizes[own]
+                other, count[own] = self._segment(chars[_ranges(starts[own], size)], np.cumsum(size) - size, size, draw[own], limit)
+                begin[own] = len(pieces) + np.cumsum(count[own]) - count[own]
+                pieces = np.concatenate([pieces, other])
+        flat = pieces[_ranges(begin, count)]
+        ends = np.concatenate([[0], np.cumsum(count)])
+        return np.split(flat, ends[np.searchsorted(starts, begins[1:-1])])
+
+    def _segment(self, chars, starts, sizes, keys, limit, tried=None) -> tuple[np.ndarray, np.ndarray]:
+        """(piece ids of all words one after the other, number of pieces of each word).
+
+        ``tried`` is a list that receives the candidates: arrays of word numbers and of candidates.
+        """
+        if tried is not None:
+            tried.append((np.empty(0, np.int64), np.empty(0, np.uint64)))
         symbols = self.char_ids[np.where(chars == 32, ord(SPACE), chars)]
         symbols[chars == ord(SPACE)] = self.size
         alive = np.ones(len(chars), bool)
@@ -181,7 +205,7 @@ class Encoder:
             step = max(1, 300_000 // int(sizes[group].max(initial=1)))
             for at in range(0, len(group), step):
                 part = group[at : at + step]
-                self._merge(symbols, alive, starts[part], sizes[part], keys[part], limit)
+                self._merge(symbols, alive, starts[part], sizes[part], keys[part] if limit else part, limit, tried)
         unknown = np.flatnonzero(alive & (symbols == self.size))
         ids, at = symbols[alive], np.flatnonzero(alive)
         if len(unknown):
@@ -195,7 +219,7 @@ class Encoder:
             ids[spots] = self.byte_ids[np.frombuffer(b"".join(raw), np.uint8)]
         return ids, np.diff(np.append(np.searchsorted(at, starts), len(ids)))
 
-    def _merge(self, symbols, alive, starts, sizes, keys, limit) -> None:
+    def _merge(self, symbols, alive, starts, sizes, keys, limit, tried) -> None:
         """Merge the words at ``starts`` in place: a merged symbol stands at its first character."""
         n, width = len(starts), int(sizes.max())
         columns = np.arange(width)
@@ -211,10 +235,14 @@ class Encoder:
             """Put the pair of symbols at columns left and right of each word on the agenda."""
             at = row0[word] + left
             new = self.merged(sym[at], sym[row0[word] + right])
-            if limit:
-                span = (left * 1_000_003 + after[row0[word] + right]).astype(np.uint64) << np.uint64(20)
-                draw = _hash(keys[word] ^ _hash(span + new.astype(np.uint64))) >> np.uint64(32)
-                new = np.where(draw < limit, -1, new)
+            if limit or tried is not None:
+                real = np.flatnonzero(new >= 0)
+                span = (left[real] * 1_000_003 + after[row0[word[real]] + right[real]]).astype(np.uint64) << np.uint64(20)
+                candidate = _hash(span + new[real].astype(np.uint64))
+                if limit:
+                    new[real[_skipped(keys[word[real]], candidate, limit)]] = -1
+                else:
+                    tried.append((keys[word[real]], candidate))
             piece[at] = new
             rank[at] = np.where(new >= 0, self.rank[new], _NONE)
 
@@ -255,9 +283,18 @@ def encoder(model_file: str) -> Encoder:
     return Encoder(model_file)
 
 
-def encode_documents(docs: DataFrame, model_file: str | None = None, dropout: float = 0.1, seed: int = 1) -> DataFrame:
+def copy_key() -> Column:
+    """A key for ``encode_documents`` that also tells rows apart that repeat id and text."""
+    number = F.row_number().over(Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("doc_id"))
+    return F.xxhash64("doc_id", number)
+
+
+def encode_documents(
+    docs: DataFrame, model_file: str | None = None, dropout: float = 0.1, seed: int = 1, key: Column | None = None
+) -> DataFrame:
     """Columns: doc_id, ids (piece ids), n_ids, lossless (the ids decode to the text).
 
+    Rows with the same ``key`` (a long; by default a hash of doc_id) and text get the same pieces.
     ``model_file`` must be readable on every executor; it defaults to the BPE model in TOKENIZER_DIR.
     """
     path = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -287,5 +324,5 @@ def encode_documents(docs: DataFrame, model_file: str | None = None, dropout: fl
                     )
                     start = stop
 
-    rows_in = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("doc_id").alias("key"))
+    rows_in = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", (F.xxhash64("doc_id") if key is None else key).alias("key"))
     return rows_in.mapInArrow(rows, "doc_id long, ids array<int>, n_ids long, lossless boolean")

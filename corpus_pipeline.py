@@ -14,7 +14,7 @@ from autoledger.llm.common import documents, keep_rows, written
 from autoledger.llm.exact_dedup import exact_duplicates
 from autoledger.llm.near_dedup import near_duplicates
 from autoledger.llm.source_mix import mixed_documents
-from autoledger.llm.subword_dropout import encode_documents
+from autoledger.llm.subword_dropout import copy_key, encode_documents
 from autoledger.llm.toxicity import toxicity
 
 
@@ -40,8 +40,8 @@ def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The subword ids of every document of the mix."""
-    return encode_documents(docs)
+    """The subword ids of every document of the mix; its copies are split in different ways."""
+    return encode_documents(docs, key=copy_key())
 
 
 STAGES = [

@@ -11,7 +11,7 @@ import pytest
 
 from autoledger.llm import personal_data, secret_scan
 from autoledger.llm.html_layout import render
-from autoledger.llm.subword_dropout import Encoder, encode_documents
+from autoledger.llm.subword_dropout import Encoder, copy_key, encode_documents
 from autoledger.llm.toxicity import toxicity, train
 from autoledger.llm.training_shards import places, write_training_shards
 from autoledger.llm.vector_search import nearest_vectors
@@ -70,6 +70,18 @@ def test_encoding_odd_rows(spark):
     assert encode_documents(docs.limit(0)).count() == 0
 
 
+def test_every_occurrence_of_a_word_draws_its_own_dropout(spark):
+    own = Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    with np.errstate(over="ignore"):
+        ids = own.encode(["international"] * 3000, np.arange(3000, dtype=np.uint64), 0.1, 1)
+        # The same pieces come out when no word is remembered from before.
+        again = Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")).encode(["international"], np.array([2999], np.uint64), 0.1, 1)
+    assert len({tuple(x.tolist()) for x in ids}) > 20
+    assert again[0].tolist() == ids[-1].tolist()
+    copies = spark.createDataFrame([(1, " ".join(_texts(5)))] * 4, "doc_id long, text string")
+    assert len({tuple(r.ids) for r in encode_documents(copies, key=copy_key()).collect()}) == 4
+
+
 # Invented credentials in the known formats, and some that just miss them.
 SECRETS = [
     'x password="abcdef123" y', "token=ab secret=token:abcdefgh", "API_KEY : zzzzzz, Passwd=short", "AKIA" + "B7" * 9, "AKIAKIA" + "C" * 14,
