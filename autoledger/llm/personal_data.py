@@ -2,9 +2,10 @@
 
 Known formats are e-mail addresses, IP addresses, payment cards and international phone numbers. The
 field labels every token with a digit or an at sign: neighbouring tokens share a potential, and so do
-tokens of one document that repeat the same digits or letters however far apart (the skip chains). Loopy
-message passing makes their labels agree, so a number that appears once in a known format is also found
-where it is written in another way. Potentials are log ratios counted on a sample of the documents, with
+tokens of one document that repeat the same digits or letters however far apart (the skip chains), each
+by way of one node that they share. Known formats have fixed labels, which the shared nodes take over.
+Loopy message passing makes the labels agree, so a number that appears once in a known format is also
+found where it is written in another way, however often. Potentials are log ratios counted on a sample of the documents, with
 the known formats as labels.
 
 Texts are scanned whole; a null text counts as empty. Positions count characters; ends are exclusive.
@@ -31,7 +32,10 @@ _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _TOKEN = re.compile(r"(?<!\S)[^\s0-9@]*[0-9@]\S*")
 #: Documents in the labelled sample (expected number; picked by a keyed hash of the id).
 SAMPLE_DOCUMENTS = 20_000
-ROUNDS = 8
+#: Messages of a document have settled when none changes by more than this (in log probability).
+SETTLED = 1e-3
+#: Each round takes a little less of the new messages, so that those that swing settle too.
+FIRST_STEP, STEP_DECAY, LAST_STEP = 0.5, 0.999, 1e-3
 #: A token is personal data of a kind if the field gives it at least this probability.
 LEAST_PROBABILITY = 0.9
 _CHAIN, _SKIP = 0, 1
@@ -79,6 +83,7 @@ class Graph:
     label: list[int]  # 0 none, else 1 + kind, by the known formats
     features: list[tuple[str, ...]]
     edges: list[tuple[int, int, int]]
+    first: list[int]  # the first token of the document with the same digits or letters
 
 
 def _shape(token: str) -> str:
@@ -87,7 +92,7 @@ def _shape(token: str) -> str:
 
 
 def build_graph(texts: list[str], spans: list[list[tuple[int, int, int]]]) -> Graph:
-    g = Graph([], [], [], [], [], [])
+    g = Graph([], [], [], [], [], [], [])
     for doc, (text, known) in enumerate(zip(texts, spans)):
         last: dict[str, int] = {}
         known = sorted(known, key=lambda s: s[1])
@@ -105,8 +110,9 @@ def build_graph(texts: list[str], spans: list[list[tuple[int, int, int]]]) -> Gr
                 g.edges.append((before, node, _CHAIN))
             digits = re.sub("[^0-9]", "", token)
             key = digits if len(digits) >= 4 else token.lower()
-            if key in last:  # each repeat is tied to the one before, so many repeats make a chain
+            if key in last:
                 g.edges.append((last[key], node, _SKIP))
+            g.first.append(g.first[last[key]] if key in last else node)
             last[key] = before = node
     return g
 
@@ -118,27 +124,54 @@ class Field:
 
     def marginals(self, g: Graph) -> np.ndarray:
         """P(label) of every token after message passing along the edges, all documents at once."""
-        labels = len(KINDS) + 1
+        labels, n = len(KINDS) + 1, len(g.doc)
+        if not n:
+            return np.empty((0, labels))
         flat = [0.0] * labels
-        own = np.array([np.mean([self.unary.get(f, flat) for f in fs], axis=0) for fs in g.features]).reshape(-1, labels)
-        if g.edges:
-            a, b, kind = np.array(g.edges).T
-            source, target = np.concatenate([a, b]), np.concatenate([b, a])
-            back = np.concatenate([np.arange(len(a), 2 * len(a)), np.arange(len(a))])
-            potential = np.stack(self.pairs)[kind]
-            potential = np.concatenate([potential, potential.transpose(0, 2, 1)])
-            message = np.zeros((len(source), labels))
-            for _ in range(ROUNDS):
-                belief = own + self._gathered(message, target, len(own))
-                new = np.logaddexp.reduce((belief[source] - message[back])[:, :, None] + potential, axis=1)
-                new -= np.logaddexp.reduce(new, axis=1)[:, None]
-                message = (message + new) / 2
-            own = own + self._gathered(message, target, len(own))
-        return np.exp(own - np.logaddexp.reduce(own, axis=1)[:, None]) if len(own) else own
+        own = np.array([np.mean([self.unary.get(f, flat) for f in fs], axis=0) for fs in g.features])
+        doc, label, first = np.array(g.doc), np.array(g.label), np.array(g.first)
+        # One more node for all tokens that repeat each other. It has the label of their known formats, if any.
+        tied = np.flatnonzero(np.bincount(first, minlength=n)[first] > 1)
+        heads, shared = np.unique(first[tied], return_inverse=True)
+        seen = np.bincount(shared * labels + label[tied], minlength=len(heads) * labels).reshape(-1, labels)
+        seen[:, 0] = 0
+        own = np.concatenate([own, np.zeros((len(heads), labels))])
+        fixed = np.concatenate([label, seen.argmax(axis=1)])
+        at = np.flatnonzero(fixed)
+        own[at] = -np.inf
+        own[at, fixed[at]] = 0
+
+        chain = np.array([e[:2] for e in g.edges if e[2] == _CHAIN], int).reshape(-1, 2)
+        # The potential of repeats has the earlier token first.
+        opens = first[tied] == tied
+        a = np.concatenate([chain[:, 0], np.where(opens, tied, n + shared)])
+        b = np.concatenate([chain[:, 1], np.where(opens, n + shared, tied)])
+        kind = np.repeat([_CHAIN, _SKIP], [len(chain), len(tied)])
+        own = own + self._messages(own, a, b, np.stack(self.pairs)[kind], np.concatenate([doc[chain[:, 0]], doc[tied]]))
+        return np.exp(own - np.logaddexp.reduce(own, axis=1)[:, None])[:n]
 
     @staticmethod
-    def _gathered(message: np.ndarray, target: np.ndarray, n: int) -> np.ndarray:
-        return np.stack([np.bincount(target, column, n) for column in message.T], axis=1)
+    def _messages(own: np.ndarray, a: np.ndarray, b: np.ndarray, potential: np.ndarray, doc: np.ndarray) -> np.ndarray:
+        """The sum of the settled messages to each node, over edges from ``a`` to ``b`` within documents."""
+        to_a, to_b = np.zeros((2, len(a), own.shape[1]))
+
+        def gathered(edges: np.ndarray | slice) -> np.ndarray:
+            target, message = np.concatenate([a[edges], b[edges]]), np.concatenate([to_a[edges], to_b[edges]])
+            return np.stack([np.bincount(target, column, len(own)) for column in message.T], axis=1)
+
+        live, step = np.arange(len(a)), FIRST_STEP
+        while len(live) and step > LAST_STEP:
+            belief = own + gathered(live)
+            new_b = np.logaddexp.reduce((belief[a[live]] - to_a[live])[:, :, None] + potential[live], axis=1)
+            new_a = np.logaddexp.reduce((belief[b[live]] - to_b[live])[:, None, :] + potential[live], axis=2)
+            change_b = new_b - np.logaddexp.reduce(new_b, axis=1)[:, None] - to_b[live]
+            change_a = new_a - np.logaddexp.reduce(new_a, axis=1)[:, None] - to_a[live]
+            to_b[live] += step * change_b
+            to_a[live] += step * change_a
+            moving = np.maximum(np.abs(change_a), np.abs(change_b)).max(axis=1) > SETTLED
+            live = live[np.isin(doc[live], doc[live[moving]])]
+            step *= STEP_DECAY
+        return gathered(slice(None))
 
 
 def _counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -146,6 +146,22 @@ def test_repeated_numbers_share_their_label(spark):
     assert got[1001].known == got[1002].added == []
 
 
+def test_all_repeats_of_a_known_number_are_found(spark):
+    rnd = random.Random(8)
+    rows = []
+    for i, text in enumerate(_texts(400)):  # invented numbers
+        phone, order = f"+1 (555) 555-{rnd.randrange(1000, 9999)}", rnd.randrange(10000, 99999)
+        rows.append((i, f"{phone} {text} {order} {text} {phone} {text} {order} ends"))
+    bare = " or ".join(["5551234"] * 25)
+    rows += [(1000, f"call +1 (555) 555-1234 then {bare} now"), (1001, f"call {bare} then +1 (555) 555-1234 now")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    field = personal_data.train_field(docs.where("doc_id < 1000"))
+    found = personal_data.find_personal_data(docs.where("doc_id >= 1000"), field).collect()
+    for r in found:
+        text = dict(rows)[r.doc_id]
+        assert [text[s.start : s.end] for s in r.added] == ["5551234"] * 25
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [
