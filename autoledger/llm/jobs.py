@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from autoledger.llm import personal_data, vector_search
 from autoledger.llm.common import documents
+from autoledger.llm.decontamination import hit_words, test_overlap
 from autoledger.llm.exact_dedup import exact_duplicates
 from autoledger.llm.html_layout import render_pages
 from autoledger.llm.near_dedup import near_duplicates
@@ -107,3 +108,18 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Title and laid-out visible text of every web page."""
     return render_pages(spark.read.parquet(f"{tables_dir.rstrip('/')}/pages.parquet"))
+
+
+def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document stands in a benchmark item, and in which items."""
+    items = spark.read.parquet(f"{tables_dir.rstrip('/')}/benchmark.parquet")
+    found = test_overlap(documents(spark, tables_dir), items)
+    return found.select(
+        "doc.doc_id",
+        "found.n_words",
+        hit_words().alias("n_hit"),
+        F.size("found.items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("found.items", ","), 256).alias("items_sha256"),
+        (F.size("found.spans") > 0).alias("contaminated"),
+        "found.spans",
+    )
