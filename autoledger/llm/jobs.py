@@ -14,6 +14,7 @@ from autoledger.llm.near_dedup import near_duplicates
 from autoledger.llm.secret_scan import find_secrets, span_text, train_ratios
 from autoledger.llm.source_mix import mix_sources
 from autoledger.llm.subword_dropout import encode_documents
+from autoledger.llm.token_alignment import align_tokens
 from autoledger.llm.toxicity import Model, toxicity, train
 from autoledger.llm.training_shards import write_training_shards
 
@@ -123,3 +124,11 @@ def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.size("found.spans") > 0).alias("contaminated"),
         "found.spans",
     )
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document, and how common its pairs are."""
+    digest = F.when(F.col("found.groups") == "", "").otherwise(F.sha2("found.groups", 256))
+    return align_tokens(documents(spark, tables_dir)).select(
+        "doc.doc_id", *[f"found.{c}" for c in ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")], digest.alias("groups_sha256")
+    )
