@@ -4,26 +4,25 @@ Tokenizer A is a byte-level BPE, B a SentencePiece BPE with byte fallback. Both
 Where tokens of both end at the same byte, a group of corresponding tokens ends; two tokens are linked if
 their bytes overlap. A pair's count is the number of documents that hold it linked, over the whole corpus.
 
-The counts are kept by minimal perfect hashing: the distinct pairs get a hash function that numbers them
-without gaps, every task counts its documents into one dense vector by these numbers, and the vectors are
-summed as a tree. A second pass aligns the documents again and looks the counts up, checking each pair
-against the stored one. Pairs are handled in blocks of at most about ``BLOCK_PAIRS``, all of one A id
-together, so the tables in memory stay bounded; more blocks mean more passes.
-
-Neither tokenizer joins a single space between two other characters to what stands before it. A text is
-therefore cut at such spaces, and each distinct part is encoded and aligned once for as long as a worker
-remembers it. Null and empty texts have no tokens, and neither do texts that the tokens of A or B do not
-give back byte by byte (such as one with U+2581, which B reads as a space). Rows count one by one, also
-if they repeat an id or a text.
+Every text is encoded once; its ids are written to the shared folder and aligned in each pass, for many
+documents at once. The counts are kept by minimal perfect hashing: the distinct pairs get a hash function
+that numbers them without gaps, every task counts its documents into one dense vector by these numbers,
+and the vectors are summed as a tree. A second pass aligns the documents again and looks the counts up,
+checking each pair against the stored one. Pairs are handled in blocks of at most about ``BLOCK_PAIRS``,
+all of one A id together, so the tables in memory stay bounded; more blocks mean more passes.
+
+Null and empty texts have no tokens, and neither do texts that the tokens of B do not give back byte by
+byte (such as one with U+2581, which B reads as a space). Rows count one by one, also if they repeat an id
+or a text. Very long texts are aligned on their own.
 """
 
 from __future__ import annotations
 
+import json
 import os
-import re
 from collections.abc import Callable, Iterator
 from functools import cache
-from typing import Tuple
+from typing import NamedTuple, Tuple
 
 import numpy as np
 import pyarrow as pa
@@ -31,19 +30,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from autoledger.llm.common import written
-from autoledger.llm.words import mixed, ranges
+from autoledger.llm.words import mixed
 
 #: Pairs whose counts are in memory at once, and counts in one stored row of a vector.
 BLOCK_PAIRS = 4_000_000
 SEGMENT = 4096
-#: Characters aligned together (a longer text comes alone), and characters and parts that a worker remembers.
-SLICE_CHARS = 1_000_000
-REMEMBERED_CHARS, REMEMBERED_PARTS = 10_000_000, 300_000
+#: Bytes of token ids aligned together, and words whose pieces a worker remembers.
+SLICE_BYTES = 2_000_000
+REMEMBERED = 200_000
 
 SPACE = "▁"
-# Characters that may be white space to a tokenizer: no part begins with a space and one of them.
-_BLANK = r"[\s\x00-\x20\x7f-\xa0\u1680\u180e\u2000-\u206f\u3000\ufeff]"
-_BLANK_FIRST, _NO_CUT = re.compile(_BLANK), re.compile(f"^ | (?={_BLANK}|$)")
+#: How tokenizer A cuts a text before it merges.
+PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
 class PerfectHash:
@@ -84,28 +82,59 @@ class PerfectHash:
 
 
 class Tokenizers:
-    """Both tokenizers, with the bytes of their tokens."""
+    """Both tokenizers, with the number of bytes of their tokens."""
 
     def __init__(self, a_file: str, b_file: str) -> None:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
-
-        self.a, self.b = Tokenizer.from_file(a_file), SentencePieceProcessor(model_file=b_file)
-        self.a.encode_special_tokens = True
+        from tiktoken import Encoding
+
+        with open(a_file, encoding="utf-8") as f:
+            a = json.load(f)
+        model, special = a["model"], {t["content"] for t in a["added_tokens"]}
+        ids = {t: i for t, i in model["vocab"].items() if t not in special}
+        merges = [ids["".join(m) if isinstance(m, list) else m.replace(" ", "")] for m in model["merges"]]
+        if merges != list(range(256, len(ids))) or a["pre_tokenizer"]["type"] != "ByteLevel" or a["normalizer"]:
+            raise ValueError("tokenizer A must be a plain byte-level BPE whose ids follow its merges")
         # Byte-level vocabularies write bytes that are no visible Latin-1 character as U+0100 and up, in order.
         visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
         hidden = [b for b in range(256) if b not in visible]
         byte = {chr(b): b for b in visible} | {chr(256 + k): b for k, b in enumerate(hidden)}
-        self.a_bytes = [b""] * self.a.get_vocab_size()
-        for token, i in self.a.get_vocab().items():
-            self.a_bytes[i] = bytes(byte[c] for c in token)
-        self.b_size = self.b.get_piece_size()
-        pieces = [self.b.id_to_piece(i) for i in range(self.b_size)]
+        ranks = {bytes(byte[c] for c in token): i for token, i in ids.items()}
+        self.a = Encoding("a", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.b = SentencePieceProcessor(model_file=b_file)
+        pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         if any(SPACE in p.lstrip(SPACE) for p in pieces):
             raise ValueError("pieces that continue over a space are not supported")
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace(SPACE, " ").encode() for i, p in enumerate(pieces)]
-        self.a_length, self.b_length = (np.array([len(x) for x in t]) for t in (self.a_bytes, self.b_bytes))
+        self.a_length = np.zeros(len(ids), np.int64)
+        self.a_length[list(ranks.values())] = [len(t) for t in ranks]
+        self.b_length = np.array([len(t) for t in self.b_bytes])
+        self.words: dict[str, np.ndarray | None] = {}
+
+    def pieces(self, text: str) -> np.ndarray | None:
+        """The ids of B, or None if they do not give back a space and the text."""
+        ids = self.b.encode(text)
+        same = b"".join([self.b_bytes[i] for i in ids]) == b" " + text.encode()
+        return np.array(ids, np.uint32) if same else None
+
+    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray] | None:
+        """The ids of A and B, or None. No piece of B goes on over a space, so words are encoded one by one."""
+        if "  " in text or text[:1] == " " or text[-1:] == " ":
+            b = self.pieces(text)
+        else:
+            found, words = [], self.words
+            for word in text.split(" "):
+                if word not in words:
+                    if len(words) >= REMEMBERED:
+                        words.clear()
+                    ids = self.pieces(word)
+                    if len(word) > 64:
+                        found.append(ids)
+                        continue
+                    words[word] = ids
+                found.append(words[word])
+            b = None if any(ids is None for ids in found) else np.concatenate(found)
+        return None if b is None else (self.a.encode_to_numpy(" " + text), b)
 
 
 @cache
@@ -113,127 +142,101 @@ def tokenizers(a_file: str, b_file: str) -> Tokenizers:
     return Tokenizers(a_file, b_file)
 
 
-class Parts:
-    """The aligned parts that a worker remembers, as columns by part; links in one array, part by part."""
-
-    def __init__(self, own: Tokenizers) -> None:
-        self.own = own
-        self.clear()
-
-    def clear(self) -> None:
-        self.number: dict[str, int] = {}
-        self.chars = 0
-        self.groups: list[str] = []
-        self.sizes = np.empty((4, 0), np.int64)  # tokens of A and of B, groups, links
-        self.whole = np.empty(0, bool)  # whether both give the text back
-        self.pairs = np.empty(0, np.int64)
-
-    def add(self, parts: list[str]) -> None:
-        a = [e.ids for e in self.own.a.encode_batch([" " + p for p in parts], add_special_tokens=False)]
-        b = self.own.b.encode(parts, num_threads=1)
-        whole = np.zeros(len(parts), bool)
-        for k, (part, x, y) in enumerate(zip(parts, a, b)):
-            text = b" " + part.encode()
-            whole[k] = b"".join([self.own.a_bytes[i] for i in x]) == text == b"".join([self.own.b_bytes[i] for i in y])
-        kept = np.flatnonzero(whole)
-        n_a, n_b = (np.array([len(x[k]) for k in kept], np.int64) for x in (a, b))
-        a_ids, b_ids = (np.array([i for k in kept for i in x[k]], np.int64) for x in (a, b))
-        a_ends, b_ends = np.cumsum(self.own.a_length[a_ids]), np.cumsum(self.own.b_length[b_ids])
-        # Between two neighbouring token ends, one token of A overlaps one of B.
-        ends = np.union1d(a_ends, b_ends)
-        pairs = a_ids[np.searchsorted(a_ends, ends)] * self.own.b_size + b_ids[np.searchsorted(b_ends, ends)]
-        common = np.intersect1d(a_ends, b_ends)
-        last = a_ends[np.cumsum(n_a) - 1] if len(kept) else a_ends
-        sizes = np.zeros((4, len(parts)), np.int64)
-        sizes[0, kept], sizes[1, kept] = n_a, n_b
-        for row, of in ((2, common), (3, ends)):
-            sizes[row, kept] = np.diff(np.searchsorted(of, last, "right"), prepend=0)
-        self.groups += self._texts(a_ids, b_ids, np.searchsorted(common, a_ends), np.searchsorted(common, b_ends), sizes[:2].sum(axis=0))
-        self.number.update(zip(parts, range(len(self.number), len(self.number) + len(parts))))
-        self.chars += sum(map(len, parts))
-        self.sizes = np.concatenate([self.sizes, sizes], axis=1)
-        self.whole, self.pairs = np.append(self.whole, whole), np.append(self.pairs, pairs)
-
-    @staticmethod
-    def _texts(a_ids: np.ndarray, b_ids: np.ndarray, a_group: np.ndarray, b_group: np.ndarray, n: np.ndarray) -> list[str]:
-        """The groups of each part as text, ``a1,a2|b1;`` each; ``n`` has the number of tokens of each part."""
-        side = np.concatenate([2 * a_group, 2 * b_group + 1])
-        order = np.argsort(side, kind="stable")
-        side, ids = side[order], np.concatenate([a_ids, b_ids])[order]
-        after = np.append(side[1:], -1)
-        marks = np.where(after == side, ",", np.where(side % 2 == 0, "|", ";"))
-        tokens = [f"{i}{m}" for i, m in zip(ids.tolist(), marks.tolist())]
-        stops = np.cumsum(n).tolist()
-        return ["".join(tokens[a:b]) for a, b in zip([0, *stops], stops)]
-
-    def of(self, text: str) -> list[str]:
-        """The text cut at its single spaces; put together with spaces, the parts are the text."""
-        parts = text.split(" ")
-        if not _NO_CUT.search(text):
-            return parts
-        out, open_ = [], True
-        for k, part in enumerate(parts):
-            if k and (open_ or not part or _BLANK_FIRST.match(part)):
-                out[-1] += " " + part
-            else:
-                out.append(part)
-            open_ = not part  # a further space follows, so the next part can't begin here
-        return out
+def _encoded(load: Callable[[], Tokenizers]):
+    """A column function: text -> the ids of A and B, four bytes each."""
 
-    def slices(self, column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
-        """(part numbers, offsets of the rows into them, whether the memory is new) of consecutive rows.
-
-        Rows without tokens have no parts.
-        """
-        texts = column.to_pylist()
-        start, new = 0, not self.number
-        while start < len(texts):
-            cut, size, stop = [], 0, start
-            while stop < len(texts) and (stop == start or size + len(texts[stop] or "") <= SLICE_CHARS):
-                cut.append(self.of(texts[stop]) if texts[stop] else [])
-                size += len(texts[stop] or "")
-                stop += 1
-            every = [p for parts in cut for p in parts]
-            if self.chars > REMEMBERED_CHARS or len(self.number) > REMEMBERED_PARTS:
-                self.clear()
-                new = True
-            unknown = set(every).difference(self.number)
-            if unknown:
-                self.add(sorted(unknown))
-            numbers = np.fromiter(map(self.number.__getitem__, every), np.int64, len(every))
-            offsets = np.concatenate([[0], np.cumsum([len(parts) for parts in cut])]).astype(np.int64)
-            bad = sums(~self.whole[numbers], offsets) > 0
-            if bad.any():
-                counts = np.diff(offsets)
-                numbers = numbers[np.repeat(~bad, counts)]
-                offsets = np.concatenate([[0], np.cumsum(np.where(bad, 0, counts))])
-            yield numbers, offsets, new
-            start, new = stop, False
-
-    def links(self, numbers: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(place in ``pairs`` of each link, offsets of the rows into them)."""
-        counts = self.sizes[3]
-        starts = np.cumsum(counts) - counts
-        places = ranges(starts[numbers], counts[numbers])
-        return places, np.concatenate([[0], np.cumsum(counts[numbers])])[offsets]
-
-
-def sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The sum of the values of each row."""
-    return np.diff(np.concatenate([[0], np.cumsum(values, dtype=np.int64)])[offsets])
+    def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        own = load()
+        for batch in batches:
+            rows = [(own.encode(t.as_py()) if t.is_valid and len(t.as_py()) else None) or (b"", b"") for t in batch]
+            yield pa.StructArray.from_arrays([pa.array([bytes(r[k]) for r in rows], pa.binary()) for k in (0, 1)], ["a", "b"])
+
+    return F.arrow_udf(ids, "a binary, b binary")
+
+
+class Slice(NamedTuple):
+    """Some aligned documents. Links are in the order of the text; each has an A id and a B id."""
+
+    a: np.ndarray
+    b: np.ndarray
+    tokens: np.ndarray  # 2 rows: the number of tokens of A and B of each document
+    a_group: np.ndarray  # the group of each token
+    b_group: np.ndarray
+    groups: np.ndarray  # groups of each document
+    link_a: np.ndarray
+    link_b: np.ndarray
+    links: np.ndarray  # links of each document
+
+
+def _ids(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    _, offsets, data = column.buffers()
+    offsets = np.frombuffer(offsets, np.int32)[column.offset : column.offset + len(column) + 1].astype(np.int64)
+    return (np.frombuffer(data, np.uint8) if data is not None else np.empty(0, np.uint8)), offsets
+
+
+def slices(own: Tokenizers, a_column: pa.Array, b_column: pa.Array) -> Iterator[Slice]:
+    """The documents of two columns of token ids, aligned in slices of bounded size."""
+    (a_data, a_at), (b_data, b_at) = _ids(a_column), _ids(b_column)
+    start, n = 0, len(a_column)
+    while start < n:
+        stop = max(start + 1, int(np.searchsorted(a_at, a_at[start] + SLICE_BYTES, "right")) - 1)
+        a, b = (d[at[start] : at[stop]].view(np.uint32).astype(np.int64) for d, at in ((a_data, a_at), (b_data, b_at)))
+        tokens = np.stack([np.diff(at[start : stop + 1]) // 4 for at in (a_at, b_at)])
+        a_ends, b_ends = np.cumsum(own.a_length[a]), np.cumsum(own.b_length[b])
+        ends_here = np.zeros(int(a_ends[-1]) + 1 if len(a) else 0, np.uint8)
+        ends_here[a_ends] = 1
+        ends_here[b_ends] += 2
+        # Between two neighbouring token ends, one token of A overlaps one of B.
+        ends = ends_here[np.flatnonzero(ends_here)]
+        of_a, of_b, common = (ends & 1).astype(bool), ends > 1, ends == 3
+        a_seen, b_seen, common_seen = np.cumsum(of_a), np.cumsum(of_b), np.cumsum(common)
+        group = common_seen - common
+        last = np.cumsum(tokens[0])  # documents end at an end of both
+        link_stop = np.concatenate([[0], np.flatnonzero(of_a) + 1])[last]
+        group_stop = np.concatenate([[0], common_seen])[link_stop]
+        yield Slice(
+            a, b, tokens, group[of_a], group[of_b], np.diff(group_stop, prepend=0),
+            a[a_seen - of_a], b[b_seen - of_b], np.diff(link_stop, prepend=0),
+        )
+        start = stop
+
+
+def group_texts(part: Slice, tokens: pa.Array, size: int) -> pa.Array:
+    """The groups of each document as ``a1,a2|b1;a3|b2,b3``.
+
+    ``tokens`` has the numbers below ``size`` as text four times: with a comma, a bar, a semicolon and bare.
+    """
+    n_groups = int(part.groups.sum())
+    b_before = np.concatenate([[0], np.cumsum(np.bincount(part.b_group, minlength=n_groups))])
+    a_until = np.cumsum(np.bincount(part.a_group, minlength=n_groups))
+    ids, group, side = (np.empty(len(part.a) + len(part.b), np.int64) for _ in range(3))
+    for at, i, g, s in (
+        (np.arange(len(part.a)) + b_before[part.a_group], part.a, part.a_group, 0),
+        (np.arange(len(part.b)) + a_until[part.b_group], part.b, part.b_group, 1),
+    ):
+        ids[at], group[at], side[at] = i, g, s
+    mark = np.full(len(ids), 2)
+    mark[:-1][group[1:] == group[:-1]] = 0
+    mark[:-1][(group[1:] == group[:-1]) & (side[1:] != side[:-1])] = 1
+    stops = np.concatenate([[0], np.cumsum(part.tokens.sum(axis=0))])
+    mark[stops[1:][np.diff(stops) > 0] - 1] = 3
+    text = tokens.take(pa.array(ids + mark * size))
+    _, offsets, data = text.buffers()
+    return pa.StringArray.from_buffers(len(stops) - 1, pa.py_buffer(np.frombuffer(offsets, np.int32)[stops].tobytes()), data)
+
+
+def _sorted_distinct(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])] if len(values) else values
 
 
 def _distinct_pairs(load: Callable[[], Tokenizers]):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, seen = Parts(load()), np.empty(0, np.int64)
-        used = np.empty(0, bool)  # parts whose pairs were taken
+        own, seen = load(), np.empty(0, np.int64)
         for batch in batches:
-            for numbers, _, new in parts.slices(batch.column(0)):
-                used = np.zeros(len(parts.number), bool) if new else np.append(used, np.zeros(len(parts.number) - len(used), bool))
-                fresh = np.unique(numbers[~used[numbers]])
-                used[fresh] = True
-                places, _ = parts.links(fresh, np.array([0, len(fresh)]))
-                seen = np.union1d(seen, parts.pairs[places])
+            for part in slices(own, *batch.columns):
+                new = _sorted_distinct(part.link_a * len(own.b_length) + part.link_b)
+                seen = _sorted_distinct(np.concatenate([seen, new]))
                 if len(seen) > BLOCK_PAIRS:
                     yield pa.RecordBatch.from_arrays([pa.array(seen)], ["pair"])
                     seen = seen[:0]
@@ -242,42 +245,46 @@ def _distinct_pairs(load: Callable[[], Tokenizers]):
     return rows
 
 
-def _vector_rows(vector: np.ndarray, task: int) -> Iterator[pa.RecordBatch]:
-    for k in range(0, len(vector), SEGMENT):
-        counts = vector[k : k + SEGMENT]
-        if counts.any():
-            yield pa.RecordBatch.from_pydict({"segment": [k // SEGMENT], "task": [task], "counts": [counts]}, _VECTOR)
-
-
 _VECTOR = pa.schema([("segment", pa.int64()), ("task", pa.int64()), ("counts", pa.list_(pa.int64()))])
 _VECTOR_DDL = "segment long, task long, counts array<long>"
 
 
-def _count_vectors(load: Callable[[], Tokenizers], function: PerfectHash, keys: np.ndarray):
+class Block(NamedTuple):
+    """Some of the distinct pairs, in the order of their numbers."""
+
+    function: PerfectHash
+    keys: np.ndarray
+
+    def find(self, pairs: np.ndarray) -> np.ndarray:
+        """The number of each pair, or -1 for pairs outside the block."""
+        at = self.function.find(pairs)
+        return np.where((at >= 0) & (self.keys[at] == pairs), at, -1) if len(self.keys) else at
+
+
+def _count_vectors(load: Callable[[], Tokenizers], block: Block):
     """Each task's number of documents with each pair of the block, as one dense vector."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        parts, vector = Parts(load()), np.zeros(len(keys), np.int64)
+        own, vector = load(), np.zeros(len(block.keys), np.int64)
         for batch in batches:
-            for numbers, offsets, _ in parts.slices(batch.column(0)):
-                at = _known(parts.pairs, function, keys)
-                places, rows_at = parts.links(numbers, offsets)
-                doc, found = np.repeat(np.arange(len(offsets) - 1), np.diff(rows_at)), at[places]
-                once = np.unique((doc * len(keys) + found)[found >= 0])
-                np.add.at(vector, once % max(len(keys), 1), 1)
-        yield from _vector_rows(vector, TaskContext.get().partitionId())
+            for part in slices(own, *batch.columns):
+                n = len(part.links)
+                doc = np.repeat(np.arange(n), part.links)
+                pairs = _sorted_distinct((part.link_a * len(own.b_length) + part.link_b) * n + doc) // n
+                first = np.flatnonzero(np.diff(pairs, prepend=-1))
+                at = block.find(pairs[first])
+                vector[at[at >= 0]] += np.diff(np.append(first, len(pairs)))[at >= 0]
+        task = TaskContext.get().partitionId()
+        for k in range(0, len(vector), SEGMENT):
+            counts = vector[k : k + SEGMENT]
+            if counts.any():
+                yield pa.RecordBatch.from_pydict({"segment": [k // SEGMENT], "task": [task], "counts": [counts]}, _VECTOR)
 
     return rows
 
 
-def _known(pairs: np.ndarray, function: PerfectHash, keys: np.ndarray) -> np.ndarray:
-    """The number of each pair, or -1 for pairs outside the block."""
-    at = function.find(pairs)
-    return np.where((at >= 0) & (keys[at] == pairs), at, -1) if len(keys) else at
-
-
 def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The sum of neighbouring rows of one segment and task."""
     now, total = None, None
@@ -302,37 +309,35 @@ def tree_sum(vectors: DataFrame) -> DataFrame:
     return vectors
 
 
-def _aligned(load: Callable[[], Tokenizers], function: PerfectHash, keys: np.ndarray, counts: np.ndarray, best: np.ndarray):
-    """A column function: (text, n_best, count_sum) -> the alignment, with the block's links added to both sums."""
+_COLUMNS = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
 
-    def found(batches: Iterator[Tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        parts = Parts(load())
-        for texts, n_best, count_sum in batches:
-            out = [[] for _ in range(7)]
-            for numbers, offsets, _ in parts.slices(texts):
-                at = _known(parts.pairs, function, keys)
-                known = at >= 0
-                count, top = np.zeros(len(at), np.int64), np.zeros(len(at), np.int64)
-                count[known], top[known] = counts[at[known]], best[at[known]]
-                places, rows_at = parts.links(numbers, offsets)
-                n = [sums(size[numbers], offsets) for size in parts.sizes]
-                for values, to in zip([*n, sums(top[places], rows_at), sums(count[places], rows_at)], out):
-                    to.append(values)
-                texts_of = [parts.groups[i] for i in numbers.tolist()]
-                out[6] += ["".join(texts_of[a:b])[:-1] for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
-            arrays = [pa.array(np.concatenate(x) if x else np.empty(0, np.int64)) for x in out[:6]]
-            arrays[4] = pa.array(arrays[4].to_numpy() + n_best.to_numpy(zero_copy_only=False))
-            arrays[5] = pa.array(arrays[5].to_numpy() + count_sum.to_numpy(zero_copy_only=False))
-            yield pa.StructArray.from_arrays([*arrays, pa.array(out[6], pa.string())], _COLUMNS)
 
-    return F.arrow_udf(found, ", ".join(f"{c} long" for c in _COLUMNS[:6]) + ", groups string")
+def _aligned(load: Callable[[], Tokenizers], block: Block, counts: np.ndarray, best: np.ndarray):
+    """A column function: (a, b, n_best, count_sum) -> the alignment, with the block's links added to both sums."""
 
+    def found(batches: Iterator[Tuple[pa.Array, pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        own = load()
+        size = max(len(own.a_length), len(own.b_length))
+        tokens = pa.array([f"{i}{mark}" for mark in (",", "|", ";", "") for i in range(size)])
+        for a, b, *before in batches:
+            numbers, texts = [np.empty((6, 0), np.int64)], []
+            for part in slices(own, a, b):
+                at = block.find(part.link_a * len(own.b_length) + part.link_b)
+                stops = np.concatenate([[0], np.cumsum(part.links)])
+                n_best, total = (
+                    np.diff(np.concatenate([[0], np.cumsum(np.where(at >= 0, of[at], 0) if len(of) else at)])[stops]) for of in (best, counts)
+                )
+                numbers.append(np.stack([*part.tokens, part.groups, part.links, n_best, total]))
+                texts.append(group_texts(part, tokens, size))
+            out = np.concatenate(numbers, axis=1)
+            out[4:] += [x.to_numpy(zero_copy_only=False) for x in before]
+            yield pa.StructArray.from_arrays([*map(pa.array, out), pa.concat_arrays(texts) if texts else pa.array([], pa.string())], [*_COLUMNS, "groups"])
 
-_COLUMNS = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"]
+    return F.arrow_udf(found, ", ".join(f"{c} long" for c in _COLUMNS) + ", groups string")
 
 
 def align_tokens(docs: DataFrame, a_file: str | None = None, b_file: str | None = None) -> DataFrame:
-    """Every row of ``docs`` as the struct ``doc``, with its alignment as the struct ``found``.
+    """Every row of ``docs`` but its text as the struct ``doc``, with its alignment as the struct ``found``.
 
     ``found`` has n_a and n_b (tokens), n_groups, n_links, n_best (links whose count is the highest of
     their A id), count_sum (over links) and ``groups``, the ids of each group as ``a1,a2|b1;a3|b2,b3``.
@@ -344,25 +349,27 @@ def align_tokens(docs: DataFrame, a_file: str | None = None, b_file: str | None
     def load() -> Tokenizers:
         return tokenizers(*paths)
 
-    texts = docs.select("text")
-    pairs = written(texts.mapInArrow(_distinct_pairs(load), "pair long").distinct(), "token-pairs")
+    doc = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("doc")
+    rows = written(docs.select(doc, _encoded(load)("text").alias("ids")), "token-ids")
+    ids = rows.select("ids.a", "ids.b")
+    pairs = written(ids.mapInArrow(_distinct_pairs(load), "pair long").distinct(), "token-pairs")
     n_blocks = max(1, -(-pairs.count() // BLOCK_PAIRS))
-    b_size = load().b_size
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), F.expr("named_struct('n_best', 0L, 'count_sum', 0L)").alias("found"))
+    b_size = len(load().b_length)
+    rows = rows.withColumn("found", F.expr("named_struct('n_best', 0L, 'count_sum', 0L)"))
     for k in range(n_blocks):
         # one block of the pairs is in memory at a time, at most about BLOCK_PAIRS numbers
-        block = pairs.where(F.floor(F.col("pair") / b_size) % n_blocks == k).toArrow().column("pair").to_numpy()
-        function = PerfectHash(block)
-        keys = np.empty(len(block), np.int64)
-        keys[function.find(block)] = block
-        counts = np.zeros(len(keys), np.int64)
-        vectors = texts.mapInArrow(_count_vectors(load, function, keys), _VECTOR_DDL)
-        for r in tree_sum(vectors).toLocalIterator():
-            counts[r.segment * SEGMENT : r.segment * SEGMENT + len(r.counts)] = r.counts
-        highest = np.zeros(int(keys.max(initial=0)) // b_size + 1, np.int64)
-        np.maximum.at(highest, keys // b_size, counts)
+        own = pairs.where(F.floor(F.col("pair") / b_size) % n_blocks == k).toArrow().column("pair").to_numpy()
+        block = Block(PerfectHash(own), np.empty(len(own), np.int64))
+        block.keys[block.function.find(own)] = own
+        counts = np.zeros(len(own), np.int64)
+        for r in tree_sum(ids.mapInArrow(_count_vectors(load, block), _VECTOR_DDL)).toArrow().to_batches():
+            for segment, part in zip(r.column("segment").to_pylist(), r.column("counts")):
+                counts[segment * SEGMENT :][: len(part)] = part.values.to_numpy()
+        a = block.keys // b_size
+        highest = np.zeros(int(a.max(initial=0)) + 1, np.int64)
+        np.maximum.at(highest, a, counts)
         if k:
             rows = written(rows, "token-alignment")
-        best = counts == highest[keys // b_size]
-        rows = rows.select("doc", _aligned(load, function, keys, counts, best)("doc.text", "found.n_best", "found.count_sum").alias("found"))
-    return rows
+        aligned = _aligned(load, block, counts, (counts == highest[a]).astype(np.int64))
+        rows = rows.select("doc", "ids", aligned("ids.a", "ids.b", "found.n_best", "found.count_sum").alias("found"))
+    return rows.select("doc", "found")

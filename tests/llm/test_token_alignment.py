@@ -7,10 +7,11 @@ import random
 from collections import Counter
 
 import numpy as np
-import pytest
+from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
 from autoledger.llm import token_alignment
-from autoledger.llm.token_alignment import Parts, PerfectHash, align_tokens, tokenizers
+from autoledger.llm.token_alignment import PerfectHash, align_tokens, tokenizers
 
 PIECES = [
     "the", "cat", " ", " ", "  ", "\n", " \n ", "\t", "é", "日本語", "’s", "'s", "123", "...", "x" * 40, " ", "　", "\x00",
@@ -30,21 +31,24 @@ def _texts(seed, n=250):
 
 def _plain(texts):
     """(A ids, B ids, groups, links) of each text, or None, encoding each text as a whole."""
-    own = tokenizers(*_files())
+    a_file, b_file = _files()
+    own, whole_a, whole_b = tokenizers(a_file, b_file), Tokenizer.from_file(a_file), SentencePieceProcessor(model_file=b_file)
+    whole_a.encode_special_tokens = True
+    a_bytes = [own.a.decode_single_token_bytes(i) for i in range(own.a.max_token_value + 1)]
     for text in texts:
         if not text:
             yield None
             continue
-        a = own.a.encode(" " + text, add_special_tokens=False).ids
-        b = own.b.encode(text)
+        a = whole_a.encode(" " + text, add_special_tokens=False).ids
+        b = whole_b.encode(text)
         ends = []
-        for ids, table in ((a, own.a_bytes), (b, own.b_bytes)):
+        for ids, table in ((a, a_bytes), (b, own.b_bytes)):
             at, spans = 0, []
             for i in ids:
                 spans.append((at, at + len(table[i]), i))
                 at += len(table[i])
             ends.append(spans)
-        if any(b"".join(t[i] for i in ids) != (" " + text).encode() for ids, t in ((a, own.a_bytes), (b, own.b_bytes))):
+        if any(b"".join(t[i] for i in ids) != (" " + text).encode() for ids, t in ((a, a_bytes), (b, own.b_bytes))):
             yield None
             continue
         links = [(x, y) for s, e, x in ends[0] for f, g, y in ends[1] if s < g and f < e]
@@ -56,7 +60,7 @@ def _plain(texts):
 
 
 def test_alignment_equals_whole_texts_and_brute_force_counts(spark, monkeypatch):
-    texts = [*_texts(1), None, "", " ", "a▁b", "the cat", "the cat", "x " * 3000]
+    texts = [*_texts(1, 1500), None, "", " ", "a▁b", "the cat", "the cat", "x " * 3000]
     plain = list(_plain(texts))
     counts = Counter(p for row in plain if row for p in set(row[3]))
     most = Counter()
@@ -74,19 +78,6 @@ def test_alignment_equals_whole_texts_and_brute_force_counts(spark, monkeypatch)
             assert tuple(got[i]) == want, texts[i]
 
 
-@pytest.mark.parametrize("seed", range(2, 6))
-def test_parts_are_encoded_as_in_the_whole_text(seed):
-    own = tokenizers(*_files())
-    parts = Parts(own)
-    for text in _texts(seed, 1500):
-        cut = parts.of(text)
-        assert " ".join(cut) == text
-        a = [i for p in cut for i in own.a.encode(" " + p, add_special_tokens=False).ids]
-        b = [i for p in cut for i in own.b.encode(p)]
-        assert a == own.a.encode(" " + text, add_special_tokens=False).ids
-        assert b == own.b.encode(text)
-
-
 def test_perfect_hash_numbers_all_keys_without_gaps():
     keys = np.unique(np.random.default_rng(3).integers(0, 1 << 40, 50_000))
     assert sorted(PerfectHash(keys).find(keys)) == list(range(len(keys)))
