@@ -35,9 +35,10 @@ from autoledger.llm.words import mixed
 #: Pairs whose counts are in memory at once, and counts in one stored row of a vector.
 BLOCK_PAIRS = 4_000_000
 SEGMENT = 4096
-#: Bytes of token ids aligned together, and words whose pieces a worker remembers.
-SLICE_BYTES = 2_000_000
-REMEMBERED = 200_000
+#: Bytes of token ids aligned together, words whose pieces a worker remembers, and rows that it encodes at a time.
+SLICE_BYTES = 500_000
+REMEMBERED = 100_000
+ENCODED_ROWS = 500
 
 SPACE = "▁"
 #: How tokenizer A cuts a text before it merges.
@@ -148,8 +149,10 @@ def _encoded(load: Callable[[], Tokenizers]):
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = load()
         for batch in batches:
-            rows = [(own.encode(t.as_py()) if t.is_valid and len(t.as_py()) else None) or (b"", b"") for t in batch]
-            yield pa.StructArray.from_arrays([pa.array([bytes(r[k]) for r in rows], pa.binary()) for k in (0, 1)], ["a", "b"])
+            for start in range(0, len(batch), ENCODED_ROWS):
+                texts = batch[start : start + ENCODED_ROWS].to_pylist()
+                rows = [(own.encode(t) if t else None) or (b"", b"") for t in texts]
+                yield pa.StructArray.from_arrays([pa.array([bytes(r[k]) for r in rows], pa.binary()) for k in (0, 1)], ["a", "b"])
 
     return F.arrow_udf(ids, "a binary, b binary")
 
@@ -320,18 +323,16 @@ def _aligned(load: Callable[[], Tokenizers], block: Block, counts: np.ndarray, b
         size = max(len(own.a_length), len(own.b_length))
         tokens = pa.array([f"{i}{mark}" for mark in (",", "|", ";", "") for i in range(size)])
         for a, b, *before in batches:
-            numbers, texts = [np.empty((6, 0), np.int64)], []
+            before, start = np.array([x.to_numpy(zero_copy_only=False) for x in before]), 0
             for part in slices(own, a, b):
                 at = block.find(part.link_a * len(own.b_length) + part.link_b)
                 stops = np.concatenate([[0], np.cumsum(part.links)])
-                n_best, total = (
+                sums = np.stack([
                     np.diff(np.concatenate([[0], np.cumsum(np.where(at >= 0, of[at], 0) if len(of) else at)])[stops]) for of in (best, counts)
-                )
-                numbers.append(np.stack([*part.tokens, part.groups, part.links, n_best, total]))
-                texts.append(group_texts(part, tokens, size))
-            out = np.concatenate(numbers, axis=1)
-            out[4:] += [x.to_numpy(zero_copy_only=False) for x in before]
-            yield pa.StructArray.from_arrays([*map(pa.array, out), pa.concat_arrays(texts) if texts else pa.array([], pa.string())], [*_COLUMNS, "groups"])
+                ]) + before[:, start : start + len(part.links)]
+                start += len(part.links)
+                columns = [*part.tokens, part.groups, part.links, *sums]
+                yield pa.StructArray.from_arrays([*map(pa.array, columns), group_texts(part, tokens, size)], [*_COLUMNS, "groups"])
 
     return F.arrow_udf(found, ", ".join(f"{c} long" for c in _COLUMNS) + ", groups string")
 

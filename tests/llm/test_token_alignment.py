@@ -67,7 +67,8 @@ def test_alignment_equals_whole_texts_and_brute_force_counts(spark, monkeypatch)
     for (a, _), n in counts.items():
         most[a] = max(most[a], n)
     table = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, groups string")
-    for block in (10**6, 100):  # the small block takes several passes
+    for block, size in ((10**6, 5000), (100, 10**6)):  # small slices, then several passes over small blocks
+        monkeypatch.setattr(token_alignment, "SLICE_BYTES", size)
         monkeypatch.setattr(token_alignment, "BLOCK_PAIRS", block)
         got = {r.doc_id: r for r in align_tokens(table).select("doc.doc_id", "found.*").collect()}
         assert len(got) == len(texts)
