@@ -10,6 +10,7 @@ from autoledger.llm.common import documents
 from autoledger.llm.decontamination import hit_words, test_overlap
 from autoledger.llm.exact_dedup import exact_duplicates
 from autoledger.llm.html_layout import render_pages
+from autoledger.llm.lexical_search import best_documents
 from autoledger.llm.near_dedup import near_duplicates
 from autoledger.llm.secret_scan import find_secrets, span_text, train_ratios
 from autoledger.llm.source_mix import mix_sources
@@ -132,3 +133,8 @@ def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     return align_tokens(documents(spark, tables_dir)).select(
         "doc.doc_id", *[f"found.{c}" for c in ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")], digest.alias("groups_sha256")
     )
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that best match each benchmark item by their terms."""
+    return best_documents(documents(spark, tables_dir), spark.read.parquet(f"{tables_dir.rstrip('/')}/benchmark.parquet"), k=20)
