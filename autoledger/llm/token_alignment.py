@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import json
 import os
+from array import array
 from collections.abc import Callable, Iterator
 from functools import cache
 from typing import NamedTuple, Tuple
@@ -37,7 +38,7 @@ BLOCK_PAIRS = 4_000_000
 SEGMENT = 4096
 #: Bytes of token ids aligned together, words whose pieces a worker remembers, and rows that it encodes at a time.
 SLICE_BYTES = 500_000
-REMEMBERED = 100_000
+REMEMBERED = 250_000
 ENCODED_ROWS = 500
 
 SPACE = "▁"
@@ -110,32 +111,38 @@ class Tokenizers:
         self.a_length = np.zeros(len(ids), np.int64)
         self.a_length[list(ranks.values())] = [len(t) for t in ranks]
         self.b_length = np.array([len(t) for t in self.b_bytes])
-        self.words: dict[str, np.ndarray | None] = {}
+        self.words = Words(self)
 
-    def pieces(self, text: str) -> np.ndarray | None:
-        """The ids of B, or None if they do not give back a space and the text."""
+    def pieces(self, text: str) -> bytes | None:
+        """The ids of B, four bytes each, or None if they do not give back a space and the text."""
         ids = self.b.encode(text)
         same = b"".join([self.b_bytes[i] for i in ids]) == b" " + text.encode()
-        return np.array(ids, np.uint32) if same else None
+        return array("I", ids).tobytes() if same else None
 
-    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray] | None:
-        """The ids of A and B, or None. No piece of B goes on over a space, so words are encoded one by one."""
+    def encode(self, text: str) -> tuple[bytes, bytes] | None:
+        """The ids of A and B, four bytes each, or None."""
         if "  " in text or text[:1] == " " or text[-1:] == " ":
             b = self.pieces(text)
-        else:
-            found, words = [], self.words
-            for word in text.split(" "):
-                if word not in words:
-                    if len(words) >= REMEMBERED:
-                        words.clear()
-                    ids = self.pieces(word)
-                    if len(word) > 64:
-                        found.append(ids)
-                        continue
-                    words[word] = ids
-                found.append(words[word])
-            b = None if any(ids is None for ids in found) else np.concatenate(found)
-        return None if b is None else (self.a.encode_to_numpy(" " + text), b)
+        else:  # no piece of B goes on over a space, so words are encoded one by one
+            found = list(map(self.words.__getitem__, text.split(" ")))
+            b = None if None in found else b"".join(found)
+        return None if b is None else (self.a.encode_to_numpy(" " + text).tobytes(), b)
+
+
+class Words(dict):
+    """The ids of the words that a worker remembers."""
+
+    def __init__(self, own: Tokenizers) -> None:
+        super().__init__()
+        self.own = own
+
+    def __missing__(self, word: str) -> bytes | None:
+        ids = self.own.pieces(word)
+        if len(self) >= REMEMBERED:
+            self.clear()
+        if len(word) <= 64:
+            self[word] = ids
+        return ids
 
 
 @cache
@@ -152,7 +159,7 @@ def _encoded(load: Callable[[], Tokenizers]):
             for start in range(0, len(batch), ENCODED_ROWS):
                 texts = batch[start : start + ENCODED_ROWS].to_pylist()
                 rows = [(own.encode(t) if t else None) or (b"", b"") for t in texts]
-                yield pa.StructArray.from_arrays([pa.array([bytes(r[k]) for r in rows], pa.binary()) for k in (0, 1)], ["a", "b"])
+                yield pa.StructArray.from_arrays([pa.array([r[k] for r in rows], pa.binary()) for k in (0, 1)], ["a", "b"])
 
     return F.arrow_udf(ids, "a binary, b binary")
 
