@@ -37,7 +37,7 @@ from autoledger.llm.words import mixed
 BLOCK_PAIRS = 4_000_000
 SEGMENT = 4096
 #: Bytes of token ids aligned together, words whose pieces a worker remembers, and rows that it encodes at a time.
-SLICE_BYTES = 500_000
+SLICE_BYTES = 250_000
 REMEMBERED = 250_000
 ENCODED_ROWS = 500
 
@@ -111,22 +111,24 @@ class Tokenizers:
         self.a_length = np.zeros(len(ids), np.int64)
         self.a_length[list(ranks.values())] = [len(t) for t in ranks]
         self.b_length = np.array([len(t) for t in self.b_bytes])
+        #: Ids are stored in two bytes where they fit.
+        self.type = np.dtype(np.uint16 if max(len(self.a_length), len(self.b_length)) <= 1 << 16 else np.uint32)
         self.words = Words(self)
 
     def pieces(self, text: str) -> bytes | None:
-        """The ids of B, four bytes each, or None if they do not give back a space and the text."""
+        """The ids of B, or None if they do not give back a space and the text."""
         ids = self.b.encode(text)
         same = b"".join([self.b_bytes[i] for i in ids]) == b" " + text.encode()
-        return array("I", ids).tobytes() if same else None
+        return array(self.type.char, ids).tobytes() if same else None
 
     def encode(self, text: str) -> tuple[bytes, bytes] | None:
-        """The ids of A and B, four bytes each, or None."""
+        """The ids of A and B, or None."""
         if "  " in text or text[:1] == " " or text[-1:] == " ":
             b = self.pieces(text)
         else:  # no piece of B goes on over a space, so words are encoded one by one
             found = list(map(self.words.__getitem__, text.split(" ")))
             b = None if None in found else b"".join(found)
-        return None if b is None else (self.a.encode_to_numpy(" " + text).tobytes(), b)
+        return None if b is None else (self.a.encode_to_numpy(" " + text).astype(self.type).tobytes(), b)
 
 
 class Words(dict):
@@ -151,7 +153,7 @@ def tokenizers(a_file: str, b_file: str) -> Tokenizers:
 
 
 def _encoded(load: Callable[[], Tokenizers]):
-    """A column function: text -> the ids of A and B, four bytes each."""
+    """A column function: text -> the ids of A and B."""
 
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = load()
@@ -160,6 +162,7 @@ def _encoded(load: Callable[[], Tokenizers]):
                 texts = batch[start : start + ENCODED_ROWS].to_pylist()
                 rows = [(own.encode(t) if t else None) or (b"", b"") for t in texts]
                 yield pa.StructArray.from_arrays([pa.array([r[k] for r in rows], pa.binary()) for k in (0, 1)], ["a", "b"])
+        own.words.clear()  # the worker may live on for other tasks
 
     return F.arrow_udf(ids, "a binary, b binary")
 
@@ -190,8 +193,8 @@ def slices(own: Tokenizers, a_column: pa.Array, b_column: pa.Array) -> Iterator[
     start, n = 0, len(a_column)
     while start < n:
         stop = max(start + 1, int(np.searchsorted(a_at, a_at[start] + SLICE_BYTES, "right")) - 1)
-        a, b = (d[at[start] : at[stop]].view(np.uint32).astype(np.int64) for d, at in ((a_data, a_at), (b_data, b_at)))
-        tokens = np.stack([np.diff(at[start : stop + 1]) // 4 for at in (a_at, b_at)])
+        a, b = (d[at[start] : at[stop]].view(own.type).astype(np.int64) for d, at in ((a_data, a_at), (b_data, b_at)))
+        tokens = np.stack([np.diff(at[start : stop + 1]) // own.type.itemsize for at in (a_at, b_at)])
         a_ends, b_ends = np.cumsum(own.a_length[a]), np.cumsum(own.b_length[b])
         ends_here = np.zeros(int(a_ends[-1]) + 1 if len(a) else 0, np.uint8)
         ends_here[a_ends] = 1
