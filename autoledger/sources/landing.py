@@ -25,6 +25,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from autoledger.functions.nulls import null_if_token
 from autoledger.operators.raw_audits import MONTH_FILE_PATTERN, month_file_name
 from autoledger.schemas import CSV_COLUMNS, CSV_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
+from autoledger.sources.csv_records import csv_records
 from autoledger.sources.files import (
     list_file_names,
     list_partition_values,
@@ -34,7 +35,6 @@ from autoledger.sources.files import (
 )
 from autoledger.sources.tables import append_path, counted_write
 
-CORRUPT = "_corrupt_record"
 CSV_OPTIONS: dict[str, str] = {"header": "true", "escape": '"', "quote": '"', "encoding": "UTF-8"}
 # The raw table is partitioned by load and file, so the loads it holds are known from
 # the names of its folders and records alone (see ``raw_loads``).
@@ -98,73 +98,40 @@ VALIDATION_SCHEMA = StructType(
 )
 
 
-def _quote_counts(spark: SparkSession, paths: list[str]) -> dict[str, tuple[int, int]]:
-    """Per file: its quote characters, and its lines with an odd number of them.
-
-    Every quoted value has an even number in all, so an odd total means a quote that never closes, and
-    odd lines under an even total mean a value that goes on in the next line.
-    """
-    lines = spark.read.text(paths).select(
-        F.col("_metadata.file_name").alias("name"), F.regexp_count("value", F.lit('"')).alias("quotes")
-    )
-    per_file = lines.groupBy("name").agg(F.sum("quotes").alias("quotes"), F.count_if(F.col("quotes") % 2 == 1).alias("odd"))
-    return {r["name"]: (r["quotes"], r["odd"]) for r in per_file.collect()}
-
-
-def _record_counts(spark: SparkSession, paths: list[str], multi_line: bool) -> dict[str, tuple[int, int]]:
-    """Per file: its data records, and how many of them the parser could not read."""
-    if not paths:
-        return {}
-    schema = StructType(list(CSV_SCHEMA.fields) + [StructField(CORRUPT, StringType())])
-    scan = (
-        spark.read.schema(schema)
-        .options(**CSV_OPTIONS)
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", CORRUPT)
-        .option("multiLine", "true" if multi_line else "false")
-        .csv(paths)
-    )
-    # One row per file: the per-file summary is bounded by the number of files. Every data
-    # column is referenced (as a character total) so that each record is parsed in full.
-    return {
-        r["name"]: (r["records"], r["bad"])
-        for r in scan.groupBy(F.col("_metadata.file_name").alias("name"))
-        .agg(
-            F.count(F.lit(1)).alias("records"),
-            F.count(CORRUPT).alias("bad"),
-            F.sum(F.length(F.concat_ws("", *CSV_COLUMNS))).alias("chars"),
-        )
-        .collect()
-    }
-
-
 def validate_files(spark: SparkSession, folder: str, names: list[str]) -> list[FileCheck]:
     """Check each named file: header names and order, record width and quoting.
 
-    All files are checked together: one scan of their lines counts quotes, one of their records finds
-    those of the wrong width. Only files with line breaks inside a value are then read unsplit, and only
-    the header line of each file is read on its own.
+    All files are read together as lines, and their records are put together and checked in the tasks. Only
+    the header line of each file is read on its own. ``records`` leaves out what follows a broken quote.
     """
     if not names:
         return []
     paths = {n: f"{folder.rstrip('/')}/{n}" for n in names}
-    headers = {n: _header_of(spark, p) for n, p in paths.items()}
-    quotes = _quote_counts(spark, list(paths.values()))
-    unclosed = {n for n, (total, _) in quotes.items() if total % 2}
-    multi_line = {n for n, (_, odd) in quotes.items() if odd} - unclosed
-    stats = _record_counts(spark, [p for n, p in paths.items() if n not in multi_line], False)
-    stats |= _record_counts(spark, [p for n, p in paths.items() if n in multi_line], True)
+    lines = spark.read.text(list(paths.values())).select(
+        F.col("_metadata.file_name").alias("file_path"),
+        F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id()).alias("line_id"),
+        F.col("value").alias("line"),
+    )
+    # One row per file reaches the driver.
+    found = {
+        r.file_path: r
+        for r in csv_records(lines, CSV_COLUMNS)
+        .groupBy("file_path")
+        .agg(
+            F.count_if(F.expr("fault is null or fault in ('short', 'long')")).alias("records"),
+            F.count_if(F.expr("fault != 'header'")).alias("faults"),
+            F.count_if(F.exists("record", lambda v: v.contains("\n"))).alias("broken_lines"),
+        )
+        .collect()
+    }
     checks = []
     for name in names:
-        records, bad = stats.get(name, (0, 0))
-        header = headers[name]
-        if header != list(CSV_COLUMNS):
+        r = found.get(name)
+        if _header_of(spark, paths[name]) != list(CSV_COLUMNS):
             status = "header"
-        elif bad or name in unclosed:
-            status = "malformed"
         else:
-            status = "ok"
-        checks.append(FileCheck(name, records, status, name in multi_line))
+            status = "malformed" if r and r.faults else "ok"
+        checks.append(FileCheck(name, r.records if r else 0, status, bool(r and r.broken_lines)))
     return checks
 
 

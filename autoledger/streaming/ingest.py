@@ -2,8 +2,8 @@
 
 The stream source lists new files only (the ``binaryFile`` source with the
 content column pruned, so file bodies are not read twice). Each micro-batch
-validates its files and loads the good ones with the batch loader, one load
-time per file. A file already present in the raw table is skipped, so a batch
+validates its files together and loads the good ones in one job, with one load
+time. A file already present in the raw table is skipped, so a batch
 replayed after a restart appends nothing twice; a malformed file is recorded in
 a rejects table and does not stop later files.
 """
@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from autoledger.sources.landing import (
-    LandingFileError,
     latest_load_time,
     load_files,
     loaded_file_names,
@@ -39,27 +38,24 @@ def _next_load_time(spark: SparkSession, raw_path: str) -> dt.datetime:
 
 
 def ingest_new_files(spark: SparkSession, files: DataFrame, raw_path: str, rejects_path: str) -> None:
-    """Load the files of one micro-batch in arrival order (the batch holds file metadata only)."""
-    arrived = [(r["path"], r["modificationTime"]) for r in files.select("path", "modificationTime").collect()]
+    """Load the files of one micro-batch together (the batch holds file metadata only)."""
     done = loaded_file_names(spark, raw_path)
-    for path, _ in sorted(arrived, key=lambda item: (item[1], item[0])):
-        folder, name = path.rsplit("/", 1)
-        if name in done:
-            continue
-        check = validate_files(spark, folder, [name])[0]
-        if check.status != "ok":
-            report = spark.createDataFrame(
-                [(name, check.records, check.status, dt.datetime.now().replace(microsecond=0))],
-                "source_file string, records bigint, status string, seen_at timestamp_ntz",
-            )
-            append_path(report, rejects_path)
-            continue
+    folders: dict[str, list[str]] = {}
+    for r in files.select("path").distinct().orderBy("path").collect():
+        folder, name = r.path.rsplit("/", 1)
+        if name not in done:
+            folders.setdefault(folder, []).append(name)
+            done.add(name)
+    for folder, names in folders.items():
+        checks = validate_files(spark, folder, names)
+        seen_at = dt.datetime.now().replace(microsecond=0)
+        refused = [(c.source_file, c.records, c.status, seen_at) for c in checks if c.status != "ok"]
+        if refused:
+            schema = "source_file string, records bigint, status string, seen_at timestamp_ntz"
+            append_path(spark.createDataFrame(refused, schema), rejects_path)
+        good = [c for c in checks if c.status == "ok"]
         loaded_at = _next_load_time(spark, raw_path).strftime(LOAD_TIME_FORMAT)
-        try:
-            load_files(spark, folder, [name], loaded_at, raw_path, checks=[check])
-        except LandingFileError:
-            continue
-        done.add(name)
+        load_files(spark, folder, [c.source_file for c in good], loaded_at, raw_path, checks=good)
 
 
 def start_landing_ingest(
