@@ -25,69 +25,37 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from autoledger.llm.common import connected_components, possible_members, row_key, text_slices, written
+from autoledger.llm.common import connected_components, possible_members, row_key, written
+from autoledger.llm.words import BASE, WHITE_SPACE, mixed, row_slices, word_hashes
 
 SHINGLE_WORDS = 5
 BANDS = 10  # in each of the two collections
 BAND_HASHES = 3
 #: A block holds about this many sets, and this many bytes of text.
-BLOCK_SETS = 1500
-BLOCK_BYTES = 16_000_000
+BLOCK_SETS = 600
+BLOCK_BYTES = 4_000_000
 
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
-_SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 _RANDOM = np.random.default_rng(20240229)
-_BYTE = _RANDOM.integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _MULTIPLY = _RANDOM.integers(0, 1 << 63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _ADD = _RANDOM.integers(0, 1 << 63, 64, dtype=np.uint64)
-_BASE = np.uint64(0x9E3779B97F4A7C15)
-_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
-
-
-def _mixed(h: np.ndarray) -> np.ndarray:
-    h = (h ^ (h >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    h = (h ^ (h >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return h ^ (h >> np.uint64(31))
-
-
-def _geometric(base: np.uint64, n: int) -> np.ndarray:
-    out = np.full(n, base, np.uint64)
-    out[:1] = 1
-    return np.multiply.accumulate(out)
 
 
 def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
     """The sorted distinct 64-bit shingle hashes of each text of an Arrow string column, in order."""
-    up = down = np.empty(0, np.uint64)
-    for _, data, offsets in text_slices(column):
-        if len(up) < len(data) + 1:
-            up, down = _geometric(_BASE, len(data) + 1), _geometric(_INVERSE, len(data) + 1)
-        inside = ~_SPACE[data]
-        first, last = inside.copy(), inside.copy()
-        first[1:] &= ~inside[:-1]
-        last[:-1] &= ~inside[1:]
-        edges = offsets[1:-1]
-        edges = edges[(edges > 0) & (edges < len(data))]
-        first[edges] = inside[edges]
-        last[edges - 1] = inside[edges - 1]
-        starts, ends = np.flatnonzero(first), np.flatnonzero(last)
-        # A word's hash is the difference of two running sums, shifted back to the word's start.
-        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE[_LOWER[data]] * up[: len(data)], dtype=np.uint64)])
-        words = _mixed((sums[ends + 1] - sums[starts]) * down[starts])
+    for part in row_slices(column):
+        words, at = word_hashes(part, WHITE_SPACE)
         runs = words[: max(0, len(words) - SHINGLE_WORDS + 1)].copy()
         for k in range(1, SHINGLE_WORDS):
-            runs = runs * _BASE + words[k : k + len(runs)]
-        runs = _mixed(runs)
-        at = np.searchsorted(starts, offsets)
+            runs = runs * BASE + words[k : k + len(runs)]
+        runs = mixed(runs)
         for a, b in zip(at[:-1], at[1:]):
             if b - a >= SHINGLE_WORDS:
                 yield np.unique(runs[a : b - SHINGLE_WORDS + 1])
             elif b > a:
-                whole = np.uint64(b - a)
+                whole = np.array([b - a], np.uint64)
                 for word in words[a:b]:
-                    whole = _mixed(np.array([whole * _BASE + word]))[0]
-                yield np.array([whole], np.uint64)
+                    whole = mixed(whole * BASE + word)
+                yield whole
             else:
                 yield np.empty(0, np.uint64)
 
@@ -100,7 +68,7 @@ def _bands(shingles: np.ndarray) -> np.ndarray:
         least = np.minimum(least, (part * _MULTIPLY[:n, None] + _ADD[:n, None]).min(axis=1))
     bands = np.zeros(2 * BANDS, np.uint64)
     for k in range(BAND_HASHES):
-        bands = _mixed(bands * _BASE + least[k::BAND_HASHES])
+        bands = mixed(bands * BASE + least[k::BAND_HASHES])
     return bands.view(np.int64)
 
 
@@ -135,16 +103,18 @@ def sketches(docs: DataFrame) -> DataFrame:
 
 
 def candidate_families(sets: DataFrame) -> DataFrame:
-    """(set_id, family) of the sets that share a table key with another, directly or through others."""
+    """(set_no, family) of the sets that share a table key with another, directly or through others."""
     pairs = F.expr(f"""explode(transform(sequence(0, {BANDS * BANDS - 1}),
         i -> xxhash64(i, bands[i div {BANDS}], bands[{BANDS} + i % {BANDS}])))""")
-    keys = sets.select("set_id", pairs.alias("key"))
-    hubs = keys.groupBy("key").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("other")).where("hub < other")
-    edges = keys.join(hubs.select("key", "hub"), "key").where("set_id != hub").select(F.col("set_id").alias("a"), F.col("hub").alias("b"))
-    return connected_components(edges, "families").select(F.col("node").alias("set_id"), F.col("component").alias("family"))
+    keys = sets.select("set_no", pairs.alias("key"))
+    hubs = keys.groupBy("key").agg(F.min("set_no").alias("hub"), F.max("set_no").alias("other")).where("hub < other")
+    hubs = written(hubs.select("key", "hub"), "table-hubs")
+    shared = possible_members(keys, F.col("key"), hubs.select("key"))  # most keys belong to one set alone
+    edges = shared.join(hubs, "key").where("set_no != hub").select(F.col("set_no").alias("a"), F.col("hub").alias("b"))
+    return connected_components(edges, "families").select(F.col("node").alias("set_no"), F.col("component").alias("family"))
 
 
-def _forest(ids: list[bytes], sets: list[np.ndarray], percent: int) -> Iterator[tuple[bytes, bytes]]:
+def _forest(ids: list[int], sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
     """Links (set, smallest linked set of its component) among the sets, by their exact intersections."""
     n = len(ids)
     tokens, place, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
@@ -183,17 +153,17 @@ def _verified(percent: int):
         def result() -> pa.RecordBatch:
             found = list(_forest(ids, sets, percent)) if len(ids) > 1 else []
             return pa.RecordBatch.from_arrays(
-                [pa.array([x[k] for x in found], pa.binary()) for k in (0, 1)], ["a", "b"]
+                [pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], ["a", "b"]
             )
 
         with np.errstate(over="ignore"):
             for batch in batches:
-                names = zip(batch.column("block").to_pylist(), batch.column("set_id").to_pylist())
-                for (at, set_id), shingles in zip(names, shingle_sets(batch.column("text"))):
+                names = zip(batch.column("block").to_pylist(), batch.column("set_no").to_pylist())
+                for (at, set_no), shingles in zip(names, shingle_sets(batch.column("text"))):
                     if at != block:
                         yield result()
                         block, ids, sets = at, [], []
-                    ids.append(set_id)
+                    ids.append(set_no)
                     sets.append(shingles)
             yield result()
 
@@ -201,23 +171,23 @@ def _verified(percent: int):
 
 
 def verified_links(docs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) between set ids that connect the sets of each family with a similarity of ``percent``.
+    """Links (a, b) between set numbers that connect the sets of each family with a similarity of ``percent``.
 
-    ``members`` has set_id, family, row_key (of one document with the set) and n_bytes. A family that
+    ``members`` has set_no, family, row_key (of one document with the set) and n_bytes. A family that
     exceeds a block is dealt over several, and a row goes to each pair of blocks that its own is in.
     """
     load = F.greatest(F.count("*") / BLOCK_SETS, F.sum("n_bytes") / BLOCK_BYTES)
     families = members.groupBy("family").agg(F.ceil(load).cast("int").alias("blocks"))
-    own = F.pmod(F.hash("set_id"), F.col("blocks"))
+    own = F.pmod(F.hash("set_no"), F.col("blocks"))
     placed = members.join(families, "family").select(
-        "row_key", "set_id",
+        "row_key", "set_no",
         F.explode(F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.xxhash64(
             "family", F.least(own, other), F.greatest(own, other)))).alias("block"),
     )
     texts = possible_members(docs.select(row_key().alias("row_key"), "text"), F.col("row_key"), members.select("row_key"))
     rows = texts.join(members.select("row_key"), "row_key", "left_semi").dropDuplicates(["row_key"]).join(placed, "row_key")
-    rows = rows.select("block", "set_id", "text").repartition("block").sortWithinPartitions("block")
-    return rows.mapInArrow(_verified(percent), "a binary, b binary")
+    rows = rows.select("block", "set_no", "text").repartition("block").sortWithinPartitions("block")
+    return rows.mapInArrow(_verified(percent), "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -232,12 +202,14 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
         F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash", "row_key", "n_bytes")).alias("least"),
         F.any_value("bands").alias("bands"),
     )
-    sets = written(sets.select("set_id", "least", "least.row_key", "least.n_bytes", "bands"), "shingle-sets")
+    # Sets get their numbers as they are stored, so that all later steps see the same ones.
+    numbered = sets.select(F.monotonically_increasing_id().alias("set_no"), "set_id", "least", "least.row_key", "least.n_bytes", "bands")
+    sets = written(numbered, "shingle-sets")
     families = candidate_families(sets)
-    members = written(sets.drop("bands", "least").join(families, "set_id"), "family-members")
+    members = written(sets.select("set_no", "row_key", "n_bytes").join(families, "set_no"), "family-members")
     links = written(verified_links(docs, members, percent), "links")
-    linked = connected_components(links, "components").select(F.col("node").alias("set_id"), "component")
-    reached = sets.select("set_id", "least").join(linked, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    linked = connected_components(links, "components").select(F.col("node").alias("set_no"), "component")
+    reached = sets.select("set_no", "set_id", "least").join(linked, "set_no", "left").withColumn("component", F.coalesce("component", "set_no"))
     smallest = reached.groupBy("component").agg(F.min("least").alias("first"))
     by_set = reached.join(smallest, "component").select("set_id", "first.doc_id", "first.text_hash").toDF("set_id", "first_id", "first_hash")
     alone = F.col("set_id").isNull()  # the empty set is linked with nothing

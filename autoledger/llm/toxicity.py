@@ -35,6 +35,8 @@ LONGEST_TRAINING_TEXT = 50_000
 #: A feature needs this many documents of the sample, and the model keeps this many features.
 LEAST_DOCUMENTS = 5
 MOST_FEATURES = 4096
+#: Words whose weights a worker remembers.
+REMEMBERED = 100_000
 #: A sentence without known words is toxic with the odds exp(BIAS).
 BIAS = -6.0
 
@@ -174,7 +176,7 @@ class _Weights(dict):
         self.model = model
 
     def __missing__(self, word: str) -> float:
-        if len(self) > 1_000_000:
+        if len(self) > REMEMBERED:
             self.clear()
             self.update(dict.fromkeys(ENDS, np.nan))
         self[word] = weight = self.model.word_weight(word)

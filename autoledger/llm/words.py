@@ -55,6 +55,16 @@ def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8) if data is not None else np.empty(0, np.uint8), offsets
 
 
+def row_slices(column: pa.Array, most_bytes: int = 1 << 20) -> Iterator[pa.Array]:
+    """The column in slices of at most so many bytes; a longer text comes alone and whole."""
+    _, offsets = text_buffers(column)
+    row = 0
+    while row < len(column):
+        stop = max(row + 1, int(np.searchsorted(offsets, offsets[row] + most_bytes, "right")) - 1)
+        yield column[row:stop]
+        row = stop
+
+
 def _pieces(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray) -> Iterator[tuple[int, int]]:
     """Ranges of at most PIECE bytes that cut no word, or of one longer word."""
     at, end = int(offsets[0]), int(offsets[-1])
