@@ -5,7 +5,8 @@ leaves out what is never shown (scripts, styles, hidden elements), collapses whi
 preformatted text, sets blocks apart by line breaks and paragraphs by blank lines, marks and indents list
 items, and pads table cells so that columns line up. All visible text comes out, menus and footers too.
 
-A null or empty page gives an empty text; broken markup is read as browsers do, tag by tag.
+A null or empty page gives an empty text; broken markup is read as browsers do, tag by tag. Very large tables
+in which padding would outweigh the text keep their cells apart without aligning them.
 """
 
 from __future__ import annotations
@@ -41,12 +42,15 @@ CLOSES = {
 #: What may stand in the head; anything else ends it.
 IN_HEAD = frozenset("title meta link base basefont bgsound script style noscript noframes template".split())
 CELL_GAP = "  "
+#: Columns are padded to at most this width, and only in tables that padding makes at most so many times longer.
+WIDEST = 80
+MOST_PADDING = 8
 #: Elements nested deeper than this are read as siblings, as browsers do.
 DEEPEST = 400
 
 
 class Node:
-    __slots__ = ("tag", "hidden", "start", "inner", "parts")
+    __slots__ = ("tag", "hidden", "start", "span", "inner", "parts")
 
     def __init__(self, tag: str, attrs: dict[str, str | None]) -> None:
         self.tag = tag
@@ -54,6 +58,8 @@ class Node:
         self.hidden = tag in UNSEEN or "hidden" in attrs or "display:none" in style or "visibility:hidden" in style
         start = attrs.get("start") or ""
         self.start = int(start) if re.fullmatch(r"-?[0-9]{1,9}", start) else 1
+        span = attrs.get("colspan") or ""
+        self.span = min(1000, max(1, int(span))) if re.fullmatch(r"[0-9]{1,9}", span) else 1
         self.inner = False  # a list within a list item, which no blank line sets apart
         self.parts: list[Node | str] = []
 
@@ -94,6 +100,11 @@ class TreeBuilder(HTMLParser):
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)  # the slash means nothing in HTML
 
+    def parse_html_declaration(self, i: int) -> int:
+        if self.rawdata.startswith("<![", i) and not self.rawdata.startswith("<![CDATA[", i):
+            return self.parse_bogus_comment(i)  # an unknown declaration is a comment
+        return super().parse_html_declaration(i)
+
     def handle_endtag(self, tag: str) -> None:
         self._close({tag}, {"td", "th", "table"} if tag not in ("table", "tr", "tbody", "thead", "tfoot", "td", "th", "body", "html") else set())
 
@@ -180,22 +191,37 @@ def _table(node: Node, out: Lines) -> None:
             out.text(part, False)
         elif part.tag not in ("tr", "thead", "tbody", "tfoot", "colgroup", "col") and not part.hidden:
             _element(part, out, False)
-    rows = []
+    rows: list[list[tuple[int, int, list[str]]]] = []  # of each cell: first column, columns, lines
     for row in _rows(node):
-        cells = [p for p in row.parts if isinstance(p, Node) and not p.hidden]
-        rows.append([_block(c) or [""] for c in cells])
-        for stray in (p for p in row.parts if isinstance(p, str)):
-            out.text(stray, False)
+        cells, column = [], 0
+        for part in row.parts:
+            if isinstance(part, str):
+                out.text(part, False)
+            elif not part.hidden:
+                cells.append((column, part.span, _block(part) or [""]))
+                column += part.span
+        rows.append(cells)
+    for line in _table_lines(rows):
+        out.break_line(1)
+        out._put(line)
+    out.break_line(1)
+
+
+def _table_lines(rows: list[list[tuple[int, int, list[str]]]]) -> Iterator[str]:
     widths: dict[int, int] = {}
     for row in rows:
-        for i, cell in enumerate(row[:-1]):  # the last cell of a row needs no padding
-            widths[i] = max(widths.get(i, 0), *map(len, cell))
-    for row in rows:
-        for k in range(max(map(len, row), default=0)):
-            line = CELL_GAP.join((cell[k] if k < len(cell) else "").ljust(widths.get(i, 0) if i < len(row) - 1 else 0) for i, cell in enumerate(row))
-            out.break_line(1)
-            out._put(line.rstrip())
-    out.break_line(1)
+        for column, span, lines in row[:-1]:  # the last cell of a row needs no padding
+            if span == 1:
+                widths[column] = min(WIDEST, max(widths.get(column, 0), *map(len, lines)))
+    heights = [max((len(lines) for _, _, lines in row), default=0) for row in rows]
+    size = sum(len(line) + 1 for row in rows for _, _, lines in row for line in lines)
+    if sum(heights) * sum(widths.values()) > MOST_PADDING * size + 1000:
+        widths = {}
+    for row, height in zip(rows, heights):
+        room = [sum(widths[c] + len(CELL_GAP) * (c > column) for c in range(column, column + span) if c in widths) for column, span, _ in row]
+        for k in range(height):
+            cells = [(lines[k] if k < len(lines) else "").ljust(n) for n, (_, _, lines) in zip(room, row)]
+            yield CELL_GAP.join(cells if widths or not k else filter(None, cells)).rstrip()
 
 
 def _element(node: Node, out: Lines, pre: bool) -> None:
@@ -241,7 +267,8 @@ def page_title(root: Node) -> str:
         node = stack.pop()
         if node.tag == "title":
             return " ".join("".join(p for p in node.parts if isinstance(p, str)).split())
-        stack += [p for p in reversed(node.parts) if isinstance(p, Node)]
+        if node.tag != "svg":  # a drawing has titles of its own
+            stack += [p for p in reversed(node.parts) if isinstance(p, Node)]
     return ""
 
 

@@ -3,7 +3,8 @@
 Labels exist for whole documents only. Each sentence gets a score from its words, and a document is
 toxic if any sentence is: its score is the noisy-or of its sentences' scores, 1 - prod(1 - s). Training
 fits the word weights to the document labels through that formula, so the weight lands on the sentences
-that explain the label, and the fitted sentence scores locate them in any text.
+that explain the label, and the fitted sentence scores locate them in any text. Sentences with a low score
+are background and do not add up, so a clean text stays clean at any length.
 
 A word's features are the word and its first letters, which also cover inflected forms.
 
@@ -29,9 +30,8 @@ from autoledger.llm.common import written
 TOKEN = re.compile(r"[^\W\d_]+|[.!?\n]")
 ENDS = frozenset(".!?\n")
 PREFIXES = (4, 5, 6)
-#: Labelled documents of each class in the training sample, and the longest text in it (characters).
+#: Labelled documents of each class in the training sample.
 PER_CLASS = 3000
-LONGEST_TRAINING_TEXT = 50_000
 #: A feature needs this many documents of the sample, and the model keeps this many features.
 LEAST_DOCUMENTS = 5
 MOST_FEATURES = 4096
@@ -39,6 +39,8 @@ MOST_FEATURES = 4096
 REMEMBERED = 100_000
 #: A sentence without known words is toxic with the odds exp(BIAS).
 BIAS = -6.0
+#: Below this chance a sentence is background: only the likeliest of them counts, however many a text has.
+EVIDENCE = 0.2
 
 
 def features(word: str) -> list[str]:
@@ -62,8 +64,7 @@ def training_sample(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLA
     picked = given.where("toxic = 1").orderBy(order).limit(per_class).unionByName(
         given.where("toxic = 0").orderBy(order).limit(per_class)
     )  # at most 2 * per_class rows of two numbers are broadcast
-    rows = docs.select("doc_id", "text").where(F.length("text") <= LONGEST_TRAINING_TEXT)
-    return rows.join(F.broadcast(picked), "doc_id").select("toxic", "text")
+    return docs.select("doc_id", "text").where("text is not null").join(F.broadcast(picked), "doc_id").select("toxic", "text")
 
 
 def _feature_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -160,14 +161,20 @@ def toxicity(model: Model, threshold: float = 0.3):
                 values = np.array([*map(weigh, TOKEN.findall(text.lower())), np.nan])
                 ends = np.flatnonzero(np.isnan(values))
                 sums = np.diff(np.concatenate([[0.0], np.cumsum(np.nan_to_num(values))[ends]]))
-                hot = sums[sums > 1e-9] + model.bias
-                score = 1 - (1 - model.leak) * float(np.exp(-np.logaddexp(0, hot).sum()))
+                score = document_score(model, sums)
                 out.append((score, list(_offending(text, weigh, model.bias, score)) if score >= threshold else []))
             yield pd.DataFrame(out, columns=["score", "offending"])
 
     return F.pandas_udf(scores, "score double, offending array<struct<start:int,end:int,score:double>>")
 
 
+def document_score(model: Model, sums: np.ndarray) -> float:
+    """Noisy-or of the sentences with the given sums of word weights."""
+    hot = np.sort(sums[sums > 1e-9]) + model.bias
+    hot = hot[min(np.searchsorted(hot, np.log(EVIDENCE / (1 - EVIDENCE))), max(0, len(hot) - 1)) :]
+    return 1 - (1 - model.leak) * float(np.exp(-np.logaddexp(0, hot).sum()))
+
+
 class _Weights(dict):
     """Word weights, worked out once per word; sentence ends are marked by NaN."""
 

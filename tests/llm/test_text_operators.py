@@ -43,6 +43,13 @@ def test_sentences_are_located_from_document_labels(spark):
         if y:
             assert any("grobian" in text[s.start : s.end] for s in got[i].t.offending)
     assert 0 <= got[9999].t.score < 0.3 and 0 <= got[None].t.score < 0.3
+    # A clean text stays clean at any length, and one bad sentence in it is still found.
+    clean = " ".join(t for _, t, y in rows if not y)
+    clean *= 1 + 1_000_000 // len(clean)
+    long = spark.createDataFrame([(0, clean), (1, f"{clean}. A grobian came. {clean}")], "doc_id long, text string")
+    quiet, loud = (r.t for r in long.select(score("text").alias("t")).collect())
+    assert quiet.score < 0.3 and not quiet.offending
+    assert loud.score >= 0.3 and len(loud.offending) == 1
 
 
 def test_encoding_equals_the_library_without_dropout_and_is_lossless_with_it():
@@ -179,6 +186,17 @@ def test_pages_are_laid_out(html, text):
     assert render(html)[1] == text
 
 
+def test_odd_pages_do_no_harm():
+    assert render("a<![foo]>b<![ x]>c<![CDATA[d]]>e")[1].startswith("ab")
+    assert render("<svg><title>drawing</title></svg><title>page</title>x") == ("page", "x")
+    assert render("<table><tr><td colspan=2>ab<td>c<tr><td>1<td>2<td>3</table>")[1] == "ab    c\n1  2  3"
+    rows = "<tr><td>a<td>b" * 5000
+    page = f"<table><tr><td>{'long ' * 10000}<td>x{rows}</table>"
+    assert len(render(page)[1]) < 10 * len(page)
+    tall = "<table><tr>" + f"<td>{'w' * 80}" * 100 + "<tr>" + "<td>" * 99 + "<td>" + "y<br>" * 5000 + "</table>"
+    assert len(render(tall)[1]) < 20 * len(tall) + 1000
+
+
 def test_vector_search_finds_the_nearest(spark):
     rnd = np.random.default_rng(1)
     centres = rnd.standard_normal((12, 16))
