@@ -28,9 +28,9 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 #: Characters encoded together; a longer text comes alone.
-SLICE_CHARS = 2_000_000
+SLICE_CHARS = 500_000
 #: Words whose pieces a worker remembers, with eight merge candidates each on average.
-REMEMBERED = 1_500_000
+REMEMBERED = 300_000
 _NONE = np.int32(1 << 30)  # the rank of a pair that is no piece
 
 
@@ -323,6 +323,7 @@ def encode_documents(
                         ["doc_id", "ids", "n_ids", "lossless"],
                     )
                     start = stop
+            own.remembered = _Memory()  # the worker may live on for other tasks
 
     rows_in = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", (F.xxhash64("doc_id") if key is None else key).alias("key"))
     return rows_in.mapInArrow(rows, "doc_id long, ids array<int>, n_ids long, lossless boolean")
