@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from autoledger.jobs import dashboard, loads, marts, quality, raw
+from autoledger.jobs import dashboard, history, loads, marts, quality, raw
 from tests.conftest import duck
 from tests.helpers import as_bag
 
@@ -69,6 +69,10 @@ JOBS = [
     (raw.load_lineage_summary, raw.LOAD_LINEAGE_SUMMARY_SQL),
     (raw.missing_month_files, raw.MISSING_MONTH_FILES_SQL),
     (raw.late_arriving_sales, raw.LATE_ARRIVING_SALES_SQL),
+    (history.sales_cube, history.SALES_CUBE_SQL),
+    (history.car_sale_periods, history.CAR_SALE_PERIODS_SQL),
+    (history.customer_return_curve, history.CUSTOMER_RETURN_CURVE_SQL),
+    (history.price_as_of_sale, history.PRICE_AS_OF_SALE_SQL),
 ]
 
 
