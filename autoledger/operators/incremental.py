@@ -11,6 +11,7 @@ in the delta.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -69,15 +70,15 @@ def upsert_by_key(fact: DataFrame, delta: DataFrame, key: str = "sale_id") -> Da
     return kept.unionByName(delta.select(*FACT_COLUMNS))
 
 
-def replay_plan(keyed: DataFrame, mark: dt.datetime | None, resumed: dt.datetime | None = None) -> DataFrame:
+def replay_plan(keyed: DataFrame, mark: dt.datetime | None, resumed: Collection[dt.datetime] = ()) -> DataFrame:
     """One row per distinct load time of the keyed rows, with what a replay does with it.
 
     Loads are taken in increasing load time. A load at or before the starting
     mark (or with no parseable load time) is ``skipped``; the first later load
     that repeats a ``sale_id`` is ``stopped`` and every load after it ``not_reached``;
     the rest are ``applied``. Each applied load raises the mark to its own time,
-    so the starting mark decides every skip. A load at the time ``resumed`` counts as later than the
-    mark: its first rows set that mark, and more of them have come.
+    so the starting mark decides every skip. Loads at the times ``resumed`` count as later than the
+    mark: some of their rows were applied before, and more of them have come.
     """
     per_load = keyed.groupBy("loaded_at").agg(
         F.count(F.lit(1)).alias("rows"),
@@ -88,7 +89,7 @@ def replay_plan(keyed: DataFrame, mark: dt.datetime | None, resumed: dt.datetime
         .groupBy("loaded_at").agg(F.count(F.lit(1)).alias("repeated_keys"))
     )
     plan = per_load.join(repeated, on="loaded_at", how="left").fillna(0, ["repeated_keys"])
-    later = after_mark(mark) if resumed is None else after_mark(mark) | (F.col("loaded_at") == F.lit(resumed))
+    later = after_mark(mark) | F.col("loaded_at").isin(sorted(resumed)) if resumed else after_mark(mark)
     eligible = F.col("loaded_at").isNotNull() & later
     # One row per load, so this ordered window stays small.
     by_time = Window.orderBy(F.col("loaded_at").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)

@@ -6,10 +6,10 @@ it then stands, computed in one pass per batch. A load at or before the current
 replayed batch harmless after a restart. A load that repeats a ``sale_id``
 stops the query with an error before it is applied.
 
-A load of many files can be listed while it is being committed and so reach two
-micro-batches. The stream notes the newest load that it has applied beside its
-checkpoint; rows of that load in a later batch are added to it, although they
-are not after the mark.
+A load of many files can be listed while it is being committed and so reach
+several micro-batches, also with newer loads between them. The stream notes the
+loads that it has applied beside its checkpoint; later parts of them are added,
+although they are not after the mark, but replace no sale of a newer load.
 """
 
 from __future__ import annotations
@@ -23,24 +23,26 @@ from pyspark.sql.streaming import StreamingQuery
 
 from autoledger.operators.incremental import DuplicateDeltaKeys, applied_winners, replay_plan
 from autoledger.operators.staging import key_sales
+from autoledger.session import shared_dir
 from autoledger.sources.fact_store import FactStore
 from autoledger.sources.files import read_text_file, write_text_file
 from autoledger.streaming.raw_stream import read_raw_stream
 
+APPLIED_LOADS = "applied_loads.json"
 
-OPEN_LOAD = "open_load.json"
 
+def _refuse_rows_in_fact(fact: DataFrame, rest: DataFrame) -> None:
+    """Fail if the rest of a load repeats a key of the part that the fact already has."""
+    repeated = fact.select("loaded_at", "sale_id").join(rest.select("loaded_at", "sale_id"), ["loaded_at", "sale_id"], "left_semi").first()
+    if repeated:
+        raise DuplicateDeltaKeys(f"load {repeated.loaded_at} repeats a sale_id; its later part was not applied")
 
-def _time(text: str | None) -> dt.datetime | None:
-    return None if text is None else dt.datetime.fromisoformat(text)
 
-
-def _refuse_rows_in_fact(store: FactStore, keyed: DataFrame, load: dt.datetime) -> None:
-    """Fail if the rest of ``load`` repeats a key of the part that the fact already has."""
-    first = store.read().where(F.col("loaded_at") == F.lit(load)).select("sale_id")
-    rest = keyed.where(F.col("loaded_at") == F.lit(load)).select("sale_id")
-    if not first.join(rest, "sale_id", "left_semi").isEmpty():
-        raise DuplicateDeltaKeys(f"load {load} repeats a sale_id; its later part was not applied")
+def _without_outdated(fact: DataFrame, rows: DataFrame) -> DataFrame:
+    """``rows`` but those whose sale the fact has from a newer load; stored, since the fact is about to change."""
+    shared_dir(fact.sparkSession)
+    newer = fact.select(F.col("sale_id").alias("id"), F.col("loaded_at").alias("newer"))
+    return rows.join(newer, (F.col("sale_id") == F.col("id")) & (F.col("newer") > F.col("loaded_at")), "left_anti").checkpoint()
 
 
 def apply_loads(store: FactStore, batch: DataFrame, batch_id: int, checkpoint: str) -> list[tuple]:
@@ -54,24 +56,26 @@ def apply_loads(store: FactStore, batch: DataFrame, batch_id: int, checkpoint: s
     if store.swap_pending():
         store.recover()
     keyed = key_sales(batch)
-    note = f"{checkpoint.rstrip('/')}/{OPEN_LOAD}"
+    note = f"{checkpoint.rstrip('/')}/{APPLIED_LOADS}"
     last = json.loads(read_text_file(store.spark, note) or "{}")
     replayed = last.get("batch") == batch_id
-    # A replayed batch goes on with the load that was open when it first ran.
-    open_load = _time(last.get("before" if replayed else "newest"))
+    # A replayed batch starts from the loads that were applied before it first ran.
+    before = {dt.datetime.fromisoformat(t) for t in last.get("before", []) + ([] if replayed else last.get("applied", []))}
     mark = store.mark()
-    resumed = open_load if open_load == mark else None
-    plan = replay_plan(keyed, mark, resumed).persist()
+    plan = replay_plan(keyed, mark, before).persist()
     try:
         outcome = [tuple(r) for r in plan.select("loaded_at", "status").collect()]
-        applied = [t for t, status in outcome if status == "applied"]
+        applied = {t for t, status in outcome if status == "applied"}
         if applied:
-            if resumed in applied and not replayed:
-                _refuse_rows_in_fact(store, keyed, resumed)
-            times = {"newest": max(applied), "before": open_load}
+            winners, resumed = applied_winners(keyed, plan), sorted(applied & before)
+            if resumed:
+                if not replayed:
+                    _refuse_rows_in_fact(store.read(), keyed.where(F.col("loaded_at").isin(resumed)))
+                winners = _without_outdated(store.read(), winners)
             # Written before the upsert: a crash between the two repeats the batch from the same state.
-            write_text_file(store.spark, note, json.dumps({"batch": batch_id} | {k: t and t.isoformat() for k, t in times.items()}))
-            store.upsert(applied_winners(keyed, plan))
+            times = {"before": before, "applied": applied - before}
+            write_text_file(store.spark, note, json.dumps({"batch": batch_id} | {k: sorted(t.isoformat() for t in v) for k, v in times.items()}))
+            store.upsert(winners)
         stopped = [t for t, status in outcome if status == "stopped"]
         if stopped:
             raise DuplicateDeltaKeys(f"load {stopped[0]} repeats a sale_id; it and later loads were not applied")

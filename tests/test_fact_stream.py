@@ -30,9 +30,20 @@ def test_a_load_in_two_parts_is_applied_in_full(stream):
     assert stream(JANUARY[:1], T1) == ["Cust A"]
     assert stream(JANUARY[2:3], T1) == ["Cust A", "Cust C"]
     assert stream(FEBRUARY[:1], T2) == ["Cust A", "Cust C", "Cust D"]
-    # The January load is no longer the newest: what comes of it now is at or before the mark.
-    assert stream(JANUARY[1:2], T1) == ["Cust A", "Cust C", "Cust D"]
-    assert stream(FEBRUARY[1:], T2) == ["Cust A", "Cust C", "Cust D", "Cust E", "Cust F"]
+    # More of the January load comes although a newer one was applied.
+    assert stream(JANUARY[1:2], T1) == ["Cust A", "Cust C", "Cust D", 'Smith, "Jr"']
+    assert stream(FEBRUARY[1:], T2) == ["Cust A", "Cust C", "Cust D", "Cust E", "Cust F", 'Smith, "Jr"']
+
+
+def test_a_late_part_replaces_no_newer_sale(spark, scratch, stream):
+    corrected = (*JANUARY[0][:8], "77")  # the same sale with another commission
+    stream(JANUARY[2:3], T1)
+    assert stream([corrected], T2) == ["Cust A", "Cust C"]
+    assert stream(JANUARY[:2], T1) == ["Cust A", "Cust C", 'Smith, "Jr"']
+    fact = FactStore(spark, f"{scratch}/fact").read()
+    assert [int(r.comm_earned) for r in fact.where("customer_name = 'Cust A'").collect()] == [77]
+    # A load older than all that the stream has applied is not part of any of them.
+    assert stream([FEBRUARY[0]], "2023-01-01 00:00:00") == ["Cust A", "Cust C", 'Smith, "Jr"']
 
 
 def test_a_key_repeated_across_the_parts_of_a_load_stops_the_stream(stream):
