@@ -49,7 +49,9 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of each document a training mix takes, by target weights of the sources."""
-    return mix_sources(documents(spark, tables_dir))
+    mixed = mix_sources(documents(spark, tables_dir))
+    first = ["doc_id", "size", "source_size", "target", "taken"]
+    return mixed.select(*first, *[c for c in mixed.columns if c not in first])
 
 
 def exact_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
