@@ -30,10 +30,10 @@ def name_words(name: Column) -> Column:
 
 
 def _one_letter_less(words: str) -> Column:
-    """The words as one text, and every text that leaves out one letter of a long word."""
+    """The words as one text, and every text that leaves out one letter of a long word without digits."""
     return F.expr(f"""
         concat(array(array_join({words}, ' ')), flatten(transform({words}, (word, at) ->
-            if(length(word) < {LONG_WORD}, array(), transform(sequence(1, length(word)), i -> array_join(array_sort(concat(
+            if(length(word) < {LONG_WORD} or word rlike '[0-9]', array(), transform(sequence(1, length(word)), i -> array_join(array_sort(concat(
                 slice({words}, 1, at),
                 array(concat(substring(word, 1, i - 1), substring(word, i + 1))),
                 slice({words}, at + 2, size({words})))), ' '))))))""")

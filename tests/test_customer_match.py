@@ -34,3 +34,9 @@ def test_customers_of_the_tables_with_several_spellings(spark, small_dir, odd_di
         rows = match_customers(spark, tables_dir).collect()
         assert len({r.spelling for r in rows}) == len(rows)
         assert {r.customer for r in rows} <= {r.spelling for r in rows}
+
+
+def test_names_that_differ_in_a_digit_are_different_customers(spark):
+    rows = [("Customer#000000012", 5), ("Customer#000000013", 1), ("Custmer#000000012", 1)]
+    got = matched_customers(spark.createDataFrame(rows, "customer_name string, purchases long")).collect()
+    assert {r.spelling for r in got} == {"Customer#000000012", "Custmer#000000012"}
