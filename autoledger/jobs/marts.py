@@ -29,6 +29,7 @@ from autoledger.schemas import (
     WIDE_TABLE,
 )
 from autoledger.session import run_folder
+from autoledger.sources.sales_totals import SalesTotals
 from autoledger.sources.tables import Warehouse
 
 
@@ -115,6 +116,21 @@ def _judged_sales(spark: SparkSession, tables_dir: str, warehouse: Warehouse) ->
     return warehouse.read("intermediate", "pending_sales")
 
 
+def _accepted_sales(judged: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The sales to publish, stored once for all later steps."""
+    warehouse.replace(accepted_sales(judged), "intermediate", "accepted_sales")
+    return warehouse.read("intermediate", "accepted_sales")
+
+
+def _covering_dimensions(spark: SparkSession, tables_dir: str, judged: DataFrame, accepted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both published dimensions with the cars and sellers of the accepted sales that they lack."""
+    usable = judged.where("reason is null")
+    sold = usable.join(accepted.select("car_id").distinct(), "car_id", "left_semi")
+    cars = covering_dimension(inputs.car_dim(spark, tables_dir), marts.build_car_dim(sold), "car_id")
+    sellers = covering_dimension(inputs.seller_dim(spark, tables_dir), marts.build_seller_dim(accepted), "sales_person_id")
+    return cars, sellers
+
+
 def publish_clean_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fact brought up to date with every pending load, without the rows that would fail the checks.
 
@@ -124,11 +140,9 @@ def publish_clean_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     warehouse = _warehouse(spark, "clean-sales")
     judged = _judged_sales(spark, tables_dir, warehouse)
     warehouse.replace(judged.where("reason is not null"), "marts", "quarantine")
-    accepted = accepted_sales(judged)
+    accepted = _accepted_sales(judged, warehouse)
     build.fact_store(warehouse).replace(clean_fact(inputs.fact(spark, tables_dir), accepted))
-    usable = judged.where("reason is null")
-    cars = covering_dimension(inputs.car_dim(spark, tables_dir), marts.build_car_dim(usable), "car_id")
-    sellers = covering_dimension(inputs.seller_dim(spark, tables_dir), marts.build_seller_dim(usable), "sales_person_id")
+    cars, sellers = _covering_dimensions(spark, tables_dir, judged, accepted)
     warehouse.replace(cars.select(*CAR_DIM_SCHEMA.names), "marts", CAR_DIM_TABLE)
     warehouse.replace(sellers.select(*SELLER_DIM_SCHEMA.names), "marts", SELLER_DIM_TABLE)
     published = build.read_marts(warehouse)
@@ -136,6 +150,23 @@ def publish_clean_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return published[FACT_TABLE]
 
 
+def refresh_sales_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Totals by month, make and seller after the pending loads, kept current from the rows that change.
+
+    The totals of the published fact are stored first. Publishing the pending sales then takes the replaced
+    rows out of them and adds the accepted ones; the fact isn't totalled again.
+    """
+    warehouse = _warehouse(spark, "sales-totals")
+    store = build.fact_store(warehouse)
+    store.replace(inputs.fact(spark, tables_dir))
+    totals = SalesTotals(store, warehouse.path("marts", "sales_totals"))
+    totals.start(store.read())
+    judged = _judged_sales(spark, tables_dir, warehouse)
+    accepted = _accepted_sales(judged, warehouse)
+    totals.publish(accepted)
+    return totals.read(*_covering_dimensions(spark, tables_dir, judged, accepted))
+
+
 def commission_payout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each seller is owed once the pending loads are published: new sales and corrections."""
     judged = _judged_sales(spark, tables_dir, _warehouse(spark, "payout"))
@@ -253,6 +284,28 @@ UNION ALL
 SELECT sale_id, sales_person_id, car_id, sale_date, customer_name, sale_price, comm_rate, comm_earned, loaded_at
 FROM car_sales_fact WHERE sale_id IS NULL OR sale_id NOT IN (SELECT sale_id FROM accepted)
 """
+REFRESH_SALES_TOTALS_SQL = _ACCEPTED_SQL + """
+, fact AS (
+    SELECT sale_date, car_id, sales_person_id, sale_price, comm_earned FROM accepted
+    UNION ALL
+    SELECT sale_date, car_id, sales_person_id, sale_price, comm_earned
+    FROM car_sales_fact WHERE sale_id IS NULL OR sale_id NOT IN (SELECT sale_id FROM accepted)
+), cars AS (
+    SELECT car_id, car_make FROM car_dim
+    UNION ALL
+    SELECT car_id, min(car_make) FROM keyed
+    WHERE car_id IN (SELECT car_id FROM accepted) AND car_id NOT IN (SELECT car_id FROM car_dim) GROUP BY car_id
+), sellers AS (
+    SELECT sales_person_id, sales_person FROM seller_dim
+    UNION ALL
+    SELECT sales_person_id, min(sales_person) FROM accepted
+    WHERE sales_person_id NOT IN (SELECT sales_person_id FROM seller_dim) GROUP BY sales_person_id
+)
+SELECT date_trunc('month', sale_date)::DATE AS month, car_make, sales_person AS sales_person_name, count(*) AS units,
+       coalesce(sum(sale_price), 0)::DECIMAL(22,2) AS revenue, coalesce(sum(comm_earned), 0)::DECIMAL(20,2) AS commission
+FROM fact LEFT JOIN cars USING (car_id) LEFT JOIN sellers USING (sales_person_id)
+GROUP BY 1, 2, 3
+"""
 COMMISSION_PAYOUT_SQL = _ACCEPTED_SQL + """
 , old AS (
     SELECT sale_id, sum(coalesce(comm_earned, 0)) AS paid FROM car_sales_fact GROUP BY sale_id

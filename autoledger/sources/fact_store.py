@@ -207,6 +207,11 @@ class FactStore:
             months = months.unionByName(stored.select("sale_id", PARTITION).join(keys, "sale_id", "left_semi").select(PARTITION))
         return sorted(r[PARTITION] for r in months.distinct().collect())
 
+    def replaced_by(self, delta: DataFrame) -> DataFrame:
+        """The fact rows that an upsert of ``delta`` would replace; reads only the months that hold any."""
+        months = self._touched_months(with_sale_month(delta))
+        return self.read_months(months).join(delta.select("sale_id"), "sale_id", "left_semi")
+
     def stage_upsert(self, delta: DataFrame) -> str | None:
         """Write the new contents of the delta's months to a staging copy and mark it complete.
 

@@ -41,6 +41,7 @@ JOBS = [
     (marts.full_refresh_run, marts.FULL_REFRESH_RUN_SQL),
     (marts.publish_clean_sales, marts.PUBLISH_CLEAN_SALES_SQL),
     (marts.commission_payout, marts.COMMISSION_PAYOUT_SQL),
+    (marts.refresh_sales_totals, marts.REFRESH_SALES_TOTALS_SQL),
     (quality.quality_report, quality.QUALITY_REPORT_SQL),
     (quality.duplicate_sale_ids, quality.DUPLICATE_SALE_IDS_SQL),
     (quality.orphan_fact_keys, quality.ORPHAN_FACT_KEYS_SQL),
