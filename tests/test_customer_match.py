@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
+
 from autoledger.jobs.dashboard import match_customers
-from autoledger.operators.customer_match import matched_customers
+from autoledger.operators.customer_match import matched_customers, more_common_names
 
 
 def test_reordered_accented_and_mistyped_names_meet(spark):
@@ -40,3 +42,15 @@ def test_names_that_differ_in_a_digit_are_different_customers(spark):
     rows = [("Customer#000000012", 5), ("Customer#000000013", 1), ("Custmer#000000012", 1)]
     got = matched_customers(spark.createDataFrame(rows, "customer_name string, purchases long")).collect()
     assert {r.spelling for r in got} == {"Customer#000000012", "Custmer#000000012"}
+
+
+def test_texts_of_names_are_shuffled_once_and_as_numbers(spark, capsys):
+    names = spark.createDataFrame([(["jurgen", "velney"], 0), (["jurgen", "vellney"], 1)], "words array<string>, place long")
+    near = more_common_names(names)
+    near.explain("formatted")
+    plan = capsys.readouterr().out
+    shuffled = [part.split("\n")[1] for part in plan.split("\n\n") if re.match(r"\(\d+\) Exchange", part)]
+    assert [re.sub(r"#\d+L?", "", columns) for columns in shuffled] == [
+        "Input [2]: [words, place]", "Input [2]: [place, text]", "Input [2]: [place, max]"
+    ]
+    assert [tuple(r) for r in near.collect()] == [(0, 1)]
