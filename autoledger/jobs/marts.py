@@ -111,17 +111,11 @@ def full_refresh_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _judged_sales(spark: SparkSession, tables_dir: str, warehouse: Warehouse) -> DataFrame:
     """The pending sales with the reason why a row is set aside, stored once for all later steps."""
-    delta = pending_delta(inputs.keyed(spark, tables_dir), high_water_mark(inputs.fact(spark, tables_dir)))
+    delta = pending_delta(inputs.staged(spark, tables_dir), high_water_mark(inputs.fact(spark, tables_dir)))
     warehouse.replace(judge_pending(delta), "intermediate", "pending_sales")
     return warehouse.read("intermediate", "pending_sales")
 
 
-def _accepted_sales(judged: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """The sales to publish, stored once for all later steps."""
-    warehouse.replace(accepted_sales(judged), "intermediate", "accepted_sales")
-    return warehouse.read("intermediate", "accepted_sales")
-
-
 def _covering_dimensions(spark: SparkSession, tables_dir: str, judged: DataFrame, accepted: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Both published dimensions with the cars and sellers of the accepted sales that they lack."""
     usable = judged.where("reason is null")
@@ -139,8 +133,8 @@ def publish_clean_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     warehouse = _warehouse(spark, "clean-sales")
     judged = _judged_sales(spark, tables_dir, warehouse)
-    warehouse.replace(judged.where("reason is not null"), "marts", "quarantine")
-    accepted = _accepted_sales(judged, warehouse)
+    warehouse.replace(judged.where("reason is not null").drop("accepted"), "marts", "quarantine")
+    accepted = accepted_sales(judged)
     build.fact_store(warehouse).replace(clean_fact(inputs.fact(spark, tables_dir), accepted))
     cars, sellers = _covering_dimensions(spark, tables_dir, judged, accepted)
     warehouse.replace(cars.select(*CAR_DIM_SCHEMA.names), "marts", CAR_DIM_TABLE)
@@ -162,7 +156,7 @@ def refresh_sales_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     totals = SalesTotals(store, warehouse.path("marts", "sales_totals"))
     totals.start(store.read())
     judged = _judged_sales(spark, tables_dir, warehouse)
-    accepted = _accepted_sales(judged, warehouse)
+    accepted = accepted_sales(judged)
     totals.publish(accepted)
     return totals.read(*_covering_dimensions(spark, tables_dir, judged, accepted))
 

@@ -9,30 +9,40 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from autoledger.functions.keys import surrogate_key
 from autoledger.operators.incremental import upsert_by_key
+from autoledger.operators.staging import SALE_KEY, add_sales_keys
 from autoledger.schemas import FACT_COLUMNS
 
 NEEDED = ("sales_person", "customer_name", "car_make", "car_model", "car_year", "sale_price")
 
 
 def judge_pending(delta: DataFrame) -> DataFrame:
-    """``delta`` with ``reason``: ``incomplete``, ``conflicting`` or NULL for rows that may be published."""
+    """Staged pending rows with their keys, ``reason`` and ``accepted``.
+
+    ``reason`` is ``incomplete``, ``conflicting`` or NULL for rows that may be published. ``accepted`` marks
+    one of those per sale, of its latest load.
+    """
     incomplete = F.lit(False)
     for name in NEEDED:
         incomplete = incomplete | F.col(name).isNull()
-    # Only complete rows are compared, so rows that lack the same values never gather under one key.
+    # Only complete rows are compared, so rows that lack the same values never gather under one key. They are
+    # shuffled once, by sale, and get their long keys afterwards.
+    complete = add_sales_keys(delta.where(~incomplete).repartition(surrogate_key(*SALE_KEY)))
     row = F.struct(*FACT_COLUMNS)
-    same_sale = Window.partitionBy("sale_id", "loaded_at")
-    agree = F.min(row).over(same_sale).eqNullSafe(F.max(row).over(same_sale))
-    complete = delta.where(~incomplete).withColumn("reason", F.when(~agree, "conflicting"))
-    return complete.unionByName(delta.where(incomplete).withColumn("reason", F.lit("incomplete")))
+    same_sale = Window.partitionBy("sale_id")
+    same_load = Window.partitionBy("sale_id", "loaded_at")
+    agree = F.min(row).over(same_load).eqNullSafe(F.max(row).over(same_load))
+    complete = complete.withColumn("reason", F.when(~agree, "conflicting"))
+    latest = same_sale.orderBy(F.col("reason").asc_nulls_first(), F.col("loaded_at").desc_nulls_last(), F.desc("sales_person"))
+    complete = complete.withColumn("accepted", F.col("reason").isNull() & (F.row_number().over(latest) == 1))
+    set_aside = add_sales_keys(delta.where(incomplete)).withColumns({"reason": F.lit("incomplete"), "accepted": F.lit(False)})
+    return complete.unionByName(set_aside)
 
 
 def accepted_sales(judged: DataFrame) -> DataFrame:
     """One row per publishable ``sale_id``, of its latest load: the fact columns and the seller's name."""
-    row = F.struct("loaded_at", *[c for c in FACT_COLUMNS if c != "loaded_at"], "sales_person")
-    latest = judged.where("reason is null").groupBy("sale_id").agg(F.max(row).alias("row"))
-    return latest.select(*[F.col(f"row.{c}") for c in (*FACT_COLUMNS, "sales_person")])
+    return judged.where("accepted").select(*FACT_COLUMNS, "sales_person")
 
 
 def clean_fact(fact: DataFrame, accepted: DataFrame) -> DataFrame:

@@ -16,6 +16,9 @@ from autoledger.functions.nulls import null_if_token
 from autoledger.functions.numbers import safe_decimal, safe_int, safe_timestamp
 from autoledger.schemas import FACT_COLUMNS, KEYED_SCHEMA, STAGED_SCHEMA
 
+#: The staged values that name a sale.
+SALE_KEY = ("sale_date", "customer_name", "sale_price", "sales_person")
+
 
 def _text(name: str):
     return F.trim(null_if_token(name))
@@ -60,7 +63,7 @@ def add_sales_keys(staged: DataFrame) -> DataFrame:
     """
     return staged.withColumns(
         {
-            "sale_id": surrogate_key("sale_date", "customer_name", "sale_price", "sales_person"),
+            "sale_id": surrogate_key(*SALE_KEY),
             "sales_person_id": surrogate_key("sales_person"),
             "car_id": surrogate_key("car_make", "car_model", "car_year"),
         }

@@ -38,7 +38,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from autoledger.schemas import FACT_COLUMNS, FACT_SCHEMA
 from autoledger.sources.files import list_partition_values, path_exists, read_text_file, remove_own_path, write_text_file
-from autoledger.sources.tables import counted_write
+from autoledger.sources.tables import STORED, counted_write
 
 PARTITION = "sale_month"
 STORED_SCHEMA = StructType(list(FACT_SCHEMA.fields) + [StructField(PARTITION, StringType())])
@@ -108,7 +108,7 @@ class FactStore:
         """Full refresh: the fact becomes exactly ``rows``."""
 
         def write(d: DataFrame) -> None:
-            with_sale_month(d).write.mode("overwrite").partitionBy(PARTITION).parquet(self.path)
+            with_sale_month(d).write.mode("overwrite").options(**STORED).partitionBy(PARTITION).parquet(self.path)
 
         written = counted_write(rows, write)
         self._write_marks(month_marks(self._stored()))
@@ -170,6 +170,7 @@ class FactStore:
         staged = self.spark.read.schema(STORED_SCHEMA).parquet(staging)
         (
             staged.write.mode("overwrite")
+            .options(**STORED)
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(PARTITION)
             .parquet(self.path)
@@ -230,7 +231,7 @@ class FactStore:
             merged = with_sale_month(upsert_by_key(self.read_months(months), delta))
             staging = f"{self.path}_staging/{uuid.uuid4().hex}"
             self._staged_here.add(staging)
-            merged.write.mode("overwrite").partitionBy(PARTITION).parquet(staging)
+            merged.write.mode("overwrite").options(**STORED).partitionBy(PARTITION).parquet(staging)
         finally:
             delta.unpersist()
         write_text_file(self.spark, self._swap_marker, json.dumps({"staging": staging, "months": months}))
