@@ -63,6 +63,8 @@ class FactStore:
     path: str
     # Staging copies written by this object, the only ones it may delete once swapped in.
     _staged_here: set[str] = field(default_factory=set, repr=False)
+    # The delta that replaced_by looked up last and its months, so that its upsert need not look them up again.
+    _looked_up: tuple[DataFrame, list[str]] | None = field(default=None, repr=False)
 
     @property
     def _swap_marker(self) -> str:
@@ -110,6 +112,7 @@ class FactStore:
         def write(d: DataFrame) -> None:
             with_sale_month(d).write.mode("overwrite").options(**STORED).partitionBy(PARTITION).parquet(self.path)
 
+        self._looked_up = None
         written = counted_write(rows, write)
         self._write_marks(month_marks(self._stored()))
         return written
@@ -167,6 +170,7 @@ class FactStore:
         earlier, interrupted process is kept; only this object's own copies are
         deleted once swapped in.
         """
+        self._looked_up = None
         staged = self.spark.read.schema(STORED_SCHEMA).parquet(staging)
         (
             staged.write.mode("overwrite")
@@ -211,6 +215,7 @@ class FactStore:
     def replaced_by(self, delta: DataFrame) -> DataFrame:
         """The fact rows that an upsert of ``delta`` would replace; reads only the months that hold any."""
         months = self._touched_months(with_sale_month(delta))
+        self._looked_up = delta, months
         return self.read_months(months).join(delta.select("sale_id"), "sale_id", "left_semi")
 
     def stage_upsert(self, delta: DataFrame) -> str | None:
@@ -220,12 +225,14 @@ class FactStore:
         key. Returns the staging folder, or None for an empty delta. The fact
         itself is not touched until ``recover`` swaps the copy in.
         """
+        looked_up, self._looked_up = self._looked_up, None
+        known = looked_up[1] if looked_up and looked_up[0] is delta else None
         # The delta is read four times below: for repeated keys, months, keys and rows.
         delta = with_sale_month(delta).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             if has_repeated_keys(delta):
                 raise DuplicateDeltaKeys("the delta holds a sale_id more than once; nothing was written")
-            months = self._touched_months(delta)
+            months = self._touched_months(delta) if known is None else known
             if not months:
                 return None
             merged = with_sale_month(upsert_by_key(self.read_months(months), delta))

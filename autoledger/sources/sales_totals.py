@@ -82,7 +82,7 @@ class SalesTotals:
         spark, mark = self.store.spark, self.store.mark()
         sets = spark.read.schema(_SCHEMA).parquet(self.path)
         sets = sets.where((F.col("since") == _START) if mark is None else (F.col("since") < _set_name(mark)))
-        by_id = _sums(sets, _KEYS).where("units != 0 or revenue != 0 or commission != 0")
-        named = lookup_join(by_id, cars.select("car_id", "car_make"), "car_id")
+        # The sets are added up by name at once: by id there would be almost as many sums as rows to shuffle.
+        named = lookup_join(sets, cars.select("car_id", "car_make"), "car_id")
         named = lookup_join(named, sellers.select("sales_person_id", F.col("sales_person").alias("sales_person_name")), "sales_person_id")
         return _sums(named, ("month", "car_make", "sales_person_name")).where("units > 0")

@@ -79,3 +79,14 @@ def test_old_sales_move_to_the_make_once_the_car_is_known(spark, totals):
         for known in (cars.where("car_make != 'Ford'"), cars)
     ]
     assert makes == [["Honda", "None", "Toyota"], ["Ford", "Honda", "Toyota"]]
+
+
+def test_a_load_looks_up_its_months_once(spark, totals, monkeypatch):
+    loads = all_loads(spark)
+    totals.store.replace(fact_rows(loads[0]))
+    looked_up, look_up = [], FactStore._touched_months
+    monkeypatch.setattr(FactStore, "_touched_months", lambda store, delta: looked_up.append(1) or look_up(store, delta))
+    totals.publish(fact_rows(loads[1]))
+    totals.publish(fact_rows(loads[2]))
+    assert len(looked_up) == 2
+    assert read(totals, loads) == THIRD
