@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from functools import reduce
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -36,6 +36,9 @@ from autoledger.sources.files import (
 from autoledger.sources.tables import append_path, counted_write
 
 CSV_OPTIONS: dict[str, str] = {"header": "true", "escape": '"', "quote": '"', "encoding": "UTF-8"}
+_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",][^,]*+|)'
+#: A line that holds one whole record of the right width.
+WHOLE_RECORD = rf"^{_FIELD}(?:,{_FIELD}){{{len(CSV_COLUMNS) - 1}}}\z"
 # The raw table is partitioned by load and file, so the loads it holds are known from
 # the names of its folders and records alone (see ``raw_loads``).
 RAW_PARTITIONS = ("load_time", "file_name")
@@ -98,22 +101,56 @@ VALIDATION_SCHEMA = StructType(
 )
 
 
+def whole_line_files(spark: SparkSession, paths: list[str]) -> dict[str, int]:
+    """Lines that aren't blank of each file in which all of those are whole records, by base name.
+
+    A file starts outside quotes, so when every line read from there ends outside them, no record spans lines
+    and the lines can be checked in any order, on all cores.
+    """
+    if not paths:
+        return {}
+    line = F.col("value")
+    whole = line.rlike(WHOLE_RECORD) & ~line.startswith('\ufeff"')
+    lines = spark.read.text(paths).select(F.col("_metadata.file_name").alias("name"), "value").where(~line.rlike(r"^[ \t]*\z"))
+    counted = lines.groupBy("name").agg(F.count("*").alias("lines"), F.count_if(~whole).alias("others"))
+    return {r["name"]: r["lines"] for r in counted.where("others = 0").collect()}
+
+
 def validate_files(spark: SparkSession, folder: str, names: list[str]) -> list[FileCheck]:
     """Check each named file: header names and order, record width and quoting.
 
-    All files are read together as lines, and their records are put together and checked in the tasks. Only
-    the header line of each file is read on its own. ``records`` leaves out what follows a broken quote.
+    Files whose lines are all whole records are checked line by line. The lines of each other file, with a fault
+    or a line break inside quotes, pass one task in order. Only the header line of each file is read on its own.
+    ``records`` leaves out what follows a broken quote.
     """
     if not names:
         return []
     paths = {n: f"{folder.rstrip('/')}/{n}" for n in names}
-    lines = spark.read.text(list(paths.values())).select(
+    headed = {n for n in names if _header_of(spark, paths[n]) == list(CSV_COLUMNS)}
+    whole = whole_line_files(spark, [paths[n] for n in names if n in headed])
+    found = _read_in_order(spark, [paths[n] for n in names if n not in whole])
+    checks = []
+    for name in names:
+        if name in whole:
+            checks.append(FileCheck(name, whole[name] - 1, "ok"))
+            continue
+        r = found.get(name)
+        status = "header" if name not in headed else "malformed" if r and r.faults else "ok"
+        checks.append(FileCheck(name, r.records if r else 0, status, bool(r and r.broken_lines)))
+    return checks
+
+
+def _read_in_order(spark: SparkSession, paths: list[str]) -> dict[str, Row]:
+    """Records, faults and broken_lines of each file by base name; the lines of one file pass one task."""
+    if not paths:
+        return {}
+    lines = spark.read.text(paths).select(
         F.col("_metadata.file_name").alias("file_path"),
         F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id()).alias("line_id"),
         F.col("value").alias("line"),
     )
     # One row per file reaches the driver.
-    found = {
+    return {
         r.file_path: r
         for r in csv_records(lines, CSV_COLUMNS)
         .groupBy("file_path")
@@ -124,15 +161,6 @@ def validate_files(spark: SparkSession, folder: str, names: list[str]) -> list[F
         )
         .collect()
     }
-    checks = []
-    for name in names:
-        r = found.get(name)
-        if _header_of(spark, paths[name]) != list(CSV_COLUMNS):
-            status = "header"
-        else:
-            status = "malformed" if r and r.faults else "ok"
-        checks.append(FileCheck(name, r.records if r else 0, status, bool(r and r.broken_lines)))
-    return checks
 
 
 def validate_landing_files(spark: SparkSession, landing_dir: str, pattern: str = "*.csv") -> DataFrame:

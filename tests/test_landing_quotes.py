@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from autoledger.schemas import CSV_COLUMNS
-from autoledger.sources.landing import LandingFileError, ingest_month, read_raw, validate_landing_files
+from autoledger.sources.landing import LandingFileError, ingest_month, read_raw, validate_landing_files, whole_line_files
 from autoledger.streaming.ingest import start_landing_ingest
 
 HEADER = ",".join(CSV_COLUMNS)
@@ -50,3 +50,8 @@ def test_stream_loads_sound_files_together_and_sets_the_others_aside(spark, land
     assert raw.select("load_time").distinct().count() == 1
     rejects = {r.source_file for r in spark.read.parquet(f"{scratch}/rejects").collect()}
     assert rejects == {f"car_sales_data_2024_{m}.csv" for m in FILES} - set(sound)
+
+
+def test_files_of_whole_lines_are_known_without_reading_them_in_order(spark, landing):
+    paths = [f"{landing}/car_sales_data_2024_{month}.csv" for month in FILES]
+    assert whole_line_files(spark, paths) == {"car_sales_data_2024_1.csv": 3, "car_sales_data_2024_2.csv": 3}
