Fact stream: plan the loads of a batch in one pass over their rows

Symptom: stream_fact_upsert parsed every raw row of a batch twice to decide which loads to apply, and again twice when a stopped batch was restarted.
Evidence: at 0.1 GB it read 18,725,736 rows and took 1,230 CPU seconds a GB; two of its scans only counted the rows and files of each load.
Fix: replay_plan counts rows and repeated keys in one grouping; the stream asks only for the status of each load, so Spark leaves out the pass for the file names.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2661 -> 2534 s, shuffle 5.33 -> 5.33 GB, spill 0.00 -> 0.00 GB, read 9.30 -> 7.66 GB, longest task 46 -> 35 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 5146 -> 4206 s, shuffle 18.90 -> 18.90 GB, spill 7.09 -> 6.77 GB, read 28.27 -> 18.34 GB, longest task 65 -> 70 s, peak JVM execution memory of a task 872 -> 973 MB; with hot keys, at 1 GB of input CPU 1169 -> 1048 s, shuffle 3.10 -> 3.10 GB, spill 0.00 -> 0.00 GB, read 4.54 -> 2.96 GB, longest task 26 -> 26 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -80,15 +80,16 @@ def replay_plan(keyed: DataFrame, mark: dt.datetime | None, resumed: Collection[
     so the starting mark decides every skip. Loads at the times ``resumed`` count as later than the
     mark: some of their rows were applied before, and more of them have come.
     """
-    per_load = keyed.groupBy("loaded_at").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.sort_array(F.collect_set("source_file")).alias("source_files"),
-    )
-    repeated = (
-        keyed.groupBy("loaded_at", "sale_id").count().where(F.col("count") > 1)
-        .groupBy("loaded_at").agg(F.count(F.lit(1)).alias("repeated_keys"))
+    # One pass over the keys counts rows and repeats. The files are looked up by a text that also stands for a
+    # missing load time, so Spark leaves that second pass out where nobody asks for them.
+    load = F.coalesce(F.col("loaded_at").cast("string"), F.lit("")).alias("load")
+    repeated = F.count_if(F.col("loaded_at").isNotNull() & (F.col("count") > 1))
+    per_load = (
+        keyed.groupBy("loaded_at", "sale_id").count()
+        .groupBy("loaded_at").agg(F.sum("count").alias("rows"), repeated.alias("repeated_keys"))
     )
-    plan = per_load.join(repeated, on="loaded_at", how="left").fillna(0, ["repeated_keys"])
+    files = keyed.groupBy(load).agg(F.sort_array(F.collect_set("source_file")).alias("source_files"))
+    plan = per_load.withColumn("load", load).join(files, on="load", how="left").select("loaded_at", "rows", "source_files", "repeated_keys")
     later = after_mark(mark) | F.col("loaded_at").isin(sorted(resumed)) if resumed else after_mark(mark)
     eligible = F.col("loaded_at").isNotNull() & later
     # One row per load, so this ordered window stays small.

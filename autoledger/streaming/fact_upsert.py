@@ -62,9 +62,9 @@ def apply_loads(store: FactStore, batch: DataFrame, batch_id: int, checkpoint: s
     # A replayed batch starts from the loads that were applied before it first ran.
     before = {dt.datetime.fromisoformat(t) for t in last.get("before", []) + ([] if replayed else last.get("applied", []))}
     mark = store.mark()
-    plan = replay_plan(keyed, mark, before).persist()
+    plan = replay_plan(keyed, mark, before).select("loaded_at", "status").persist()
     try:
-        outcome = [tuple(r) for r in plan.select("loaded_at", "status").collect()]
+        outcome = [tuple(r) for r in plan.collect()]
         applied = {t for t, status in outcome if status == "applied"}
         if applied:
             winners, resumed = applied_winners(keyed, plan), sorted(applied & before)

@@ -1,10 +1,12 @@
-"""The fact stream when a load of several files reaches it in parts."""
+"""The fact stream when a load of several files reaches it in parts, and the plan of its loads, on made-up sales."""
 
 from __future__ import annotations
 
 import pytest
 from pyspark.sql.utils import StreamingQueryException
 
+from autoledger.operators.incremental import replay_plan
+from autoledger.operators.staging import key_sales
 from autoledger.schemas import FACT_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
 from autoledger.sources.fact_store import FactStore
 from autoledger.streaming.fact_upsert import start_fact_upsert
@@ -51,3 +53,21 @@ def test_a_key_repeated_across_the_parts_of_a_load_stops_the_stream(stream):
     for _ in range(2):  # a restart does not let it pass either
         with pytest.raises(StreamingQueryException, match="repeats a sale_id"):
             stream(JANUARY[:1], T1)
+
+
+def planned(spark):
+    """A plan of loads of which one has no time and one repeats a sale."""
+    sales = [(JANUARY[0], "b.csv", T1), (JANUARY[1], "a.csv", T1), (JANUARY[0], "c.csv", T2), (JANUARY[0], "c.csv", T2)]
+    sales += [(JANUARY[2], "d.csv", None), (JANUARY[2], "d.csv", None)]
+    rows = [(*sale, file, load_time) for sale, file, load_time in sales]
+    return replay_plan(key_sales(spark.createDataFrame(rows, RAW_SCHEMA)), None)
+
+
+def test_repeats_count_in_loads_that_have_a_time(spark):
+    found = [(r.rows, r.source_files, r.repeated_keys, r.status) for r in planned(spark).collect()]
+    assert found == [(2, ["d.csv"], 0, "skipped"), (2, ["a.csv", "b.csv"], 0, "applied"), (2, ["c.csv"], 1, "stopped")]
+
+
+def test_the_status_of_loads_takes_one_pass_over_their_rows(spark, capsys):
+    planned(spark).select("loaded_at", "status").explain()
+    assert capsys.readouterr().out.count("Scan ExistingRDD") == 1
