@@ -116,11 +116,10 @@ def _judged_sales(spark: SparkSession, tables_dir: str, warehouse: Warehouse) ->
     return warehouse.read("intermediate", "pending_sales")
 
 
-def _covering_dimensions(spark: SparkSession, tables_dir: str, judged: DataFrame, accepted: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _covering_dimensions(spark: SparkSession, tables_dir: str, judged: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Both published dimensions with the cars and sellers of the accepted sales that they lack."""
-    usable = judged.where("reason is null")
-    sold = usable.join(accepted.select("car_id").distinct(), "car_id", "left_semi")
-    cars = covering_dimension(inputs.car_dim(spark, tables_dir), marts.build_car_dim(sold), "car_id")
+    accepted = judged.where("accepted")
+    cars = covering_dimension(inputs.car_dim(spark, tables_dir), marts.build_car_dim(accepted), "car_id")
     sellers = covering_dimension(inputs.seller_dim(spark, tables_dir), marts.build_seller_dim(accepted), "sales_person_id")
     return cars, sellers
 
@@ -136,7 +135,7 @@ def publish_clean_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     warehouse.replace(judged.where("reason is not null").drop("accepted"), "marts", "quarantine")
     accepted = accepted_sales(judged)
     build.fact_store(warehouse).replace(clean_fact(inputs.fact(spark, tables_dir), accepted))
-    cars, sellers = _covering_dimensions(spark, tables_dir, judged, accepted)
+    cars, sellers = _covering_dimensions(spark, tables_dir, judged)
     warehouse.replace(cars.select(*CAR_DIM_SCHEMA.names), "marts", CAR_DIM_TABLE)
     warehouse.replace(sellers.select(*SELLER_DIM_SCHEMA.names), "marts", SELLER_DIM_TABLE)
     published = build.read_marts(warehouse)
@@ -156,9 +155,8 @@ def refresh_sales_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     totals = SalesTotals(store, warehouse.path("marts", "sales_totals"))
     totals.start(store.read())
     judged = _judged_sales(spark, tables_dir, warehouse)
-    accepted = accepted_sales(judged)
-    totals.publish(accepted)
-    return totals.read(*_covering_dimensions(spark, tables_dir, judged, accepted))
+    totals.publish(accepted_sales(judged))
+    return totals.read(*_covering_dimensions(spark, tables_dir, judged))
 
 
 def commission_payout(spark: SparkSession, tables_dir: str) -> DataFrame:
