@@ -124,6 +124,14 @@ def _covering_dimensions(spark: SparkSession, tables_dir: str, judged: DataFrame
     return cars, sellers
 
 
+def _publish_dimensions(spark: SparkSession, tables_dir: str, warehouse: Warehouse, judged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The covering dimensions, stored once for all later steps."""
+    cars, sellers = _covering_dimensions(spark, tables_dir, judged)
+    warehouse.replace(cars.select(*CAR_DIM_SCHEMA.names), "marts", CAR_DIM_TABLE)
+    warehouse.replace(sellers.select(*SELLER_DIM_SCHEMA.names), "marts", SELLER_DIM_TABLE)
+    return warehouse.read("marts", CAR_DIM_TABLE, CAR_DIM_SCHEMA), warehouse.read("marts", SELLER_DIM_TABLE, SELLER_DIM_SCHEMA)
+
+
 def publish_clean_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fact brought up to date with every pending load, without the rows that would fail the checks.
 
@@ -135,9 +143,7 @@ def publish_clean_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     warehouse.replace(judged.where("reason is not null").drop("accepted"), "marts", "quarantine")
     accepted = accepted_sales(judged)
     build.fact_store(warehouse).replace(clean_fact(inputs.fact(spark, tables_dir), accepted))
-    cars, sellers = _covering_dimensions(spark, tables_dir, judged)
-    warehouse.replace(cars.select(*CAR_DIM_SCHEMA.names), "marts", CAR_DIM_TABLE)
-    warehouse.replace(sellers.select(*SELLER_DIM_SCHEMA.names), "marts", SELLER_DIM_TABLE)
+    _publish_dimensions(spark, tables_dir, warehouse, judged)
     published = build.read_marts(warehouse)
     build.publish_wide_table(warehouse, published[FACT_TABLE], published[CAR_DIM_TABLE], published[SELLER_DIM_TABLE])
     return published[FACT_TABLE]
@@ -156,7 +162,7 @@ def refresh_sales_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     totals.start(store.read())
     judged = _judged_sales(spark, tables_dir, warehouse)
     totals.publish(accepted_sales(judged))
-    return totals.read(*_covering_dimensions(spark, tables_dir, judged))
+    return totals.read(*_publish_dimensions(spark, tables_dir, warehouse, judged))
 
 
 def commission_payout(spark: SparkSession, tables_dir: str) -> DataFrame:

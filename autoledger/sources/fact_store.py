@@ -227,8 +227,10 @@ class FactStore:
         """
         looked_up, self._looked_up = self._looked_up, None
         known = looked_up[1] if looked_up and looked_up[0] is delta else None
-        # The delta is read four times below: for repeated keys, months, keys and rows.
-        delta = with_sale_month(delta).persist(StorageLevel.MEMORY_AND_DISK)
+        # The delta is read four times below: for repeated keys, months, keys and rows. A caller may hold it already.
+        held, delta = delta.is_cached, with_sale_month(delta)
+        if not held:
+            delta.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             if has_repeated_keys(delta):
                 raise DuplicateDeltaKeys("the delta holds a sale_id more than once; nothing was written")
@@ -240,7 +242,8 @@ class FactStore:
             self._staged_here.add(staging)
             merged.write.mode("overwrite").options(**STORED).partitionBy(PARTITION).parquet(staging)
         finally:
-            delta.unpersist()
+            if not held:
+                delta.unpersist()
         write_text_file(self.spark, self._swap_marker, json.dumps({"staging": staging, "months": months}))
         return staging
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,12 +71,17 @@ class SalesTotals:
         mark = self.store.mark()
         if not path_exists(self.store.spark, f"{self.path}/_SUCCESS"):
             self.start(self.store.read())
-        if mark is None:
-            self.start(upsert_by_key(self.store.read(), sales))
-        else:
-            changes = _signed(sales.select(*FACT_COLUMNS), 1).unionByName(_signed(self.store.replaced_by(sales), -1))
-            replace_path(_sums(changes, _KEYS), f"{self.path}/since={_set_name(mark)}")
-        return self.store.upsert(sales)
+        # Both the changes and the upsert read the sales several times.
+        sales = sales.select(*FACT_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            if mark is None:
+                self.start(upsert_by_key(self.store.read(), sales))
+            else:
+                changes = _signed(sales, 1).unionByName(_signed(self.store.replaced_by(sales), -1))
+                replace_path(_sums(changes, _KEYS), f"{self.path}/since={_set_name(mark)}")
+            return self.store.upsert(sales)
+        finally:
+            sales.unpersist()
 
     def read(self, cars: DataFrame, sellers: DataFrame) -> DataFrame:
         """Units, revenue and commission by month, make and seller name, where any sale is left."""

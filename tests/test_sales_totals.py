@@ -90,3 +90,20 @@ def test_a_load_looks_up_its_months_once(spark, totals, monkeypatch):
     totals.publish(fact_rows(loads[2]))
     assert len(looked_up) == 2
     assert read(totals, loads) == THIRD
+
+
+def test_a_load_reads_its_sales_once(spark, totals):
+    loads = all_loads(spark)
+    totals.store.replace(fact_rows(loads[0]))
+    totals.start(totals.store.read())
+    read_rows = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read_rows.add(batch.num_rows)
+            yield batch
+
+    sales = fact_rows(loads[1])
+    totals.publish(sales.mapInArrow(counted, sales.schema))
+    assert read_rows.value == 2
+    assert read(totals, loads) == SECOND
